@@ -56,8 +56,7 @@ def lookup(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
     ``right_rows`` is the right side's exact row count when known (for a numbered
     dimension it comes free from the numbering); it decides whether to broadcast.
     """
-    cols = [c for c in columns if c != right_key]
-    probe = right.select(F.col(right_key).alias("__lookup_key"), *cols)
+    probe = right.select(F.col(right_key).alias("__lookup_key"), *columns)
     if fits_broadcast(probe, right_rows):
         probe = F.broadcast(probe)
     joined = left.join(probe, left[left_key] == probe["__lookup_key"], "left")

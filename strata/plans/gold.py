@@ -102,15 +102,18 @@ def build_dim_product(silver_tables: dict[str, DataFrame]):
 
 def fact_from_dimensions(sales: DataFrame, dim_product: DataFrame, dim_customer: DataFrame,
                          product_rows: int | None = None, customer_rows: int | None = None,
-                         product_columns: Sequence[str] = (), customer_columns: Sequence[str] = ()) -> DataFrame:
+                         product_columns: Sequence[str] = (), customer_columns: Sequence[str] = (),
+                         product_key: bool = True, customer_key: bool = True) -> DataFrame:
     """Cleaned sales lines with natural keys swapped for surrogate keys of the given dimensions."""
-    with_product = lookup(sales, dim_product, "sls_prd_key", "product_number",
-                          ["product_key", *product_columns], right_rows=product_rows)
-    with_customer = lookup(with_product, dim_customer, "sls_cust_id", "customer_id",
-                           ["customer_key", *customer_columns], right_rows=customer_rows)
+    p_cols = (["product_key"] if product_key else []) + list(product_columns)
+    c_cols = (["customer_key"] if customer_key else []) + list(customer_columns)
+    with_product = lookup(sales, dim_product, "sls_prd_key", "product_number", p_cols, right_rows=product_rows)
+    with_customer = lookup(with_product, dim_customer, "sls_cust_id", "customer_id", c_cols,
+                           right_rows=customer_rows)
+    keys = (["product_key"] if product_key else []) + (["customer_key"] if customer_key else [])
     return with_customer.select(
         F.col("sls_ord_num").alias("order_number"),
-        "product_key", "customer_key",
+        *keys,
         F.col("sls_order_dt").alias("order_date"),
         F.col("sls_ship_dt").alias("ship_date"),
         F.col("sls_due_dt").alias("due_date"),
@@ -163,37 +166,34 @@ class Star:
     def product_rows(self) -> int:
         return self._products()[1]
 
-    def fact(self, product_columns: Sequence[str] = (), customer_columns: Sequence[str] = ()) -> DataFrame:
-        """The sales fact, optionally carrying dimension attributes looked up in the same joins."""
-        return fact_from_dimensions(self.sales, self.dim_product, self.dim_customer,
-                                    self.product_rows, self.customer_rows,
-                                    product_columns, customer_columns)
-
-    def attribute_fact(self, product_columns: Sequence[str] = (), customer_columns: Sequence[str] = ()) -> DataFrame:
-        """Fact rows carrying dimension attributes, for reports that never use a surrogate key.
-
-        Lines meet the same dimension rows as in the fact (open product versions by
-        number, customers by id), so row multiplicities, sums and counts equal those of
-        the fact; only the numbering of the dimensions is skipped.
-        """
+    def _product_side(self, keyed: bool):
+        if keyed:
+            return self.dim_product, self.product_rows
         categories = self.tables["px_cat_g1v2"]
-        products = product_attributes(self.tables["prd_info"], categories, category_rows=categories.count())
-        customers = customer_attributes(self.tables["cust_info"], self.tables["cust_az12"], self.tables["loc_a101"])
-        with_product = lookup(self.sales, products, "sls_prd_key", "product_number", list(product_columns),
-                              right_rows=products.count())
-        with_customer = lookup(with_product, customers, "sls_cust_id", "customer_id", list(customer_columns),
-                               right_rows=customers.count())
-        return with_customer.select(
-            F.col("sls_ord_num").alias("order_number"),
-            F.col("sls_order_dt").alias("order_date"),
-            F.col("sls_ship_dt").alias("ship_date"),
-            F.col("sls_due_dt").alias("due_date"),
-            F.col("sls_sales").alias("sales_amount"),
-            F.col("sls_quantity").alias("quantity"),
-            F.col("sls_price").alias("unit_price"),
-            F.col("is_valid_date_sequence").alias("dwh_valid_date_sequence"),
-            *product_columns, *customer_columns,
-        )
+        attrs = product_attributes(self.tables["prd_info"], categories, category_rows=categories.count())
+        return attrs, attrs.count()
+
+    def _customer_side(self, keyed: bool):
+        if keyed:
+            return self.dim_customer, self.customer_rows
+        attrs = customer_attributes(self.tables["cust_info"], self.tables["cust_az12"], self.tables["loc_a101"])
+        return attrs, attrs.count()
+
+    def fact(self, product_columns: Sequence[str] = (), customer_columns: Sequence[str] = (),
+             product_keys: bool = True, customer_keys: bool = True) -> DataFrame:
+        """The sales fact, optionally carrying dimension attributes looked up in the same joins.
+
+        With ``product_keys`` or ``customer_keys`` off, that dimension is joined without
+        numbering and its key column is left out. Lines meet the same dimension rows
+        either way (open product versions by number, customers by id), so row counts,
+        sums and attribute groupings are those of the fact; reports that never read a
+        surrogate key skip the numbering.
+        """
+        products, p_rows = self._product_side(product_keys)
+        customers, c_rows = self._customer_side(customer_keys)
+        return fact_from_dimensions(self.sales, products, customers, p_rows, c_rows,
+                                    product_columns, customer_columns,
+                                    product_key=product_keys, customer_key=customer_keys)
 
 
 def build_star(spark: SparkSession, root: str, as_of: dt.date = silver.DEFAULT_AS_OF) -> Star:

@@ -166,7 +166,10 @@ def with_steps(final: str, *steps: str) -> str:
     if not names:
         return final
     ctes = ",\n".join(f"{n} AS ({STEPS[n]})" for n in names)
-    return f"WITH {ctes}\n{final}"
+    body = final.lstrip()
+    if body[:5].upper() == "WITH ":
+        return f"WITH {ctes},\n{body[5:]}"
+    return f"WITH {ctes}\n{body}"
 
 
 def step(name: str) -> str:
@@ -181,3 +184,228 @@ SELECT p.category_name, p.product_line, CAST(sum(f.sales_amount) AS BIGINT) AS r
 FROM fact_sales f LEFT JOIN dim_product p ON p.product_key = f.product_key
 GROUP BY 1, 2
 """, "fact_sales")
+
+
+def _fact_with(columns: str) -> str:
+    """Fact rows joined to both dimensions on their surrogate keys."""
+    return f"""SELECT f.*, {columns} FROM fact_sales f
+LEFT JOIN dim_product p ON p.product_key = f.product_key
+LEFT JOIN dim_customer c ON c.customer_key = f.customer_key"""
+
+
+YEARLY_CATEGORY_GROWTH_SQL = with_steps(f"""
+WITH y AS (SELECT category_name, CAST(year(order_date) AS INT) AS order_year,
+             CAST(coalesce(sum(sales_amount), 0) AS BIGINT) AS revenue
+           FROM ({_fact_with('p.category_name')}) x WHERE order_date IS NOT NULL GROUP BY 1, 2)
+SELECT a.category_name, a.order_year, a.revenue, b.revenue AS prev_revenue, a.revenue - b.revenue AS yoy_change
+FROM y a LEFT JOIN y b ON a.category_name IS NOT DISTINCT FROM b.category_name AND b.order_year = a.order_year - 1
+""", "fact_sales")
+
+_PRODUCT_REVENUE = f"""
+SELECT product_key, any_value(category_name) AS category_name, any_value(product_name) AS product_name,
+  any_value(product_number) AS product_number,
+  CAST(coalesce(sum(sales_amount), 0) AS BIGINT) AS revenue, CAST(count(*) AS BIGINT) AS lines
+FROM ({_fact_with('p.category_name, p.product_name, p.product_number')}) x
+WHERE product_key IS NOT NULL GROUP BY product_key
+"""
+
+PRODUCT_SHARE_OF_CATEGORY_SQL = with_steps(f"""
+WITH pr AS ({_PRODUCT_REVENUE})
+SELECT product_key, category_name, revenue, CAST(sum(revenue) OVER (PARTITION BY category_name) AS BIGINT)
+  AS category_revenue,
+  CASE WHEN sum(revenue) OVER (PARTITION BY category_name) <> 0
+       THEN revenue / CAST(sum(revenue) OVER (PARTITION BY category_name) AS DOUBLE) END AS share
+FROM pr
+""", "fact_sales")
+
+ABC_PRODUCT_CLASSIFICATION_SQL = with_steps(f"""
+WITH pr AS ({_PRODUCT_REVENUE}),
+c AS (SELECT product_key, revenue,
+        CASE WHEN sum(revenue) OVER () <> 0 THEN
+          sum(revenue) OVER (ORDER BY revenue DESC, product_key ASC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+          / CAST(sum(revenue) OVER () AS DOUBLE) END AS cumulative_share FROM pr)
+SELECT product_key, revenue, cumulative_share,
+  CASE WHEN cumulative_share <= 0.8 THEN 'A' WHEN cumulative_share <= 0.95 THEN 'B' ELSE 'C' END AS abc_class
+FROM c
+""", "fact_sales")
+
+TOP_PRODUCTS_BY_REVENUE_SQL = with_steps(f"""
+WITH pr AS ({_PRODUCT_REVENUE})
+SELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY revenue DESC, product_key) AS INT) AS rank,
+  product_key, product_number, product_name, revenue, lines FROM pr) t WHERE rank <= 10
+""", "fact_sales")
+
+TOP_PRODUCTS_PER_CATEGORY_SQL = with_steps(f"""
+WITH pr AS ({_PRODUCT_REVENUE})
+SELECT * FROM (SELECT category_name,
+  CAST(row_number() OVER (PARTITION BY category_name ORDER BY revenue DESC, product_key) AS INT) AS rank,
+  product_key, product_name, revenue FROM pr) t WHERE rank <= 3
+""", "fact_sales")
+
+TOP_CUSTOMERS_BY_REVENUE_SQL = with_steps(f"""
+WITH cr AS (SELECT customer_key, any_value(customer_number) AS customer_number, any_value(country) AS country,
+    CAST(coalesce(sum(sales_amount), 0) AS BIGINT) AS revenue, CAST(count(DISTINCT order_number) AS BIGINT) AS orders
+  FROM ({_fact_with('c.customer_number, c.country')}) x WHERE customer_key IS NOT NULL GROUP BY customer_key)
+SELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY revenue DESC, customer_key) AS INT) AS rank,
+  customer_key, customer_number, country, revenue, orders FROM cr) t WHERE rank <= 10
+""", "fact_sales")
+
+SALES_BY_COUNTRY_SQL = with_steps(f"""
+SELECT country, CAST(count(DISTINCT customer_key) AS BIGINT) AS customers,
+  CAST(count(DISTINCT order_number) AS BIGINT) AS orders, CAST(count(*) AS BIGINT) AS lines,
+  CAST(coalesce(sum(sales_amount), 0) AS BIGINT) AS revenue
+FROM ({_fact_with('c.country')}) x GROUP BY country
+""", "fact_sales")
+
+SALES_BY_GENDER_MARITAL_SQL = with_steps(f"""
+SELECT gender, marital_status, CAST(count(DISTINCT customer_key) AS BIGINT) AS customers,
+  CAST(count(*) AS BIGINT) AS lines, CAST(coalesce(sum(sales_amount), 0) AS BIGINT) AS revenue
+FROM ({_fact_with('c.gender, c.marital_status')}) x GROUP BY 1, 2
+""", "fact_sales")
+
+SALES_BY_AGE_BAND_SQL = with_steps(f"""
+WITH a AS (SELECT *, 2025 - year(birth_date) - CASE WHEN 101 < month(birth_date) * 100 + day(birth_date)
+             THEN 1 ELSE 0 END AS age FROM ({_fact_with('c.birth_date')}) x)
+SELECT CASE WHEN birth_date IS NULL THEN 'unknown' WHEN age < 18 THEN 'under 18' WHEN age < 30 THEN '18-29'
+  WHEN age < 40 THEN '30-39' WHEN age < 50 THEN '40-49' WHEN age < 60 THEN '50-59' WHEN age < 70 THEN '60-69'
+  ELSE '70+' END AS age_band,
+  CAST(count(DISTINCT customer_key) AS BIGINT) AS customers, CAST(count(*) AS BIGINT) AS lines,
+  CAST(coalesce(sum(sales_amount), 0) AS BIGINT) AS revenue
+FROM a GROUP BY 1
+""", "fact_sales")
+
+REVENUE_ROLLUP_CATEGORY_SQL = with_steps(f"""
+SELECT CAST(bit_count(CAST(grouping(category_name, subcategory_name, product_line) AS INTEGER)) AS INT) AS level,
+  category_name, subcategory_name, product_line, CAST(count(*) AS BIGINT) AS lines,
+  CAST(coalesce(sum(sales_amount), 0) AS BIGINT) AS revenue
+FROM ({_fact_with('p.category_name, p.subcategory_name, p.product_line')}) x
+GROUP BY ROLLUP (category_name, subcategory_name, product_line)
+""", "fact_sales")
+
+REVENUE_PIVOT_LINE_YEAR_SQL = with_steps(f"""
+SELECT product_line,
+""" + ",\n".join(
+    f"  CAST(coalesce(sum(CASE WHEN year(order_date) = {y} THEN sales_amount END), 0) AS BIGINT) AS revenue_{y}"
+    for y in range(2019, 2025)) + f"""
+FROM ({_fact_with('p.product_line')}) x GROUP BY product_line
+""", "fact_sales")
+
+_MONTHLY = """
+SELECT date_trunc('month', order_date) AS order_month, CAST(count(*) AS BIGINT) AS lines,
+  CAST(coalesce(sum(sales_amount), 0) AS BIGINT) AS revenue
+FROM fact_sales WHERE order_date IS NOT NULL GROUP BY 1
+"""
+
+MONTHLY_REVENUE_RUNNING_TOTAL_SQL = with_steps(f"""
+WITH m AS ({_MONTHLY})
+SELECT CAST(order_month AS DATE) AS order_month, lines, revenue,
+  CAST(sum(revenue) OVER (ORDER BY order_month) AS BIGINT) AS running_revenue FROM m
+""", "fact_sales")
+
+MONTHLY_GROWTH_SQL = with_steps(f"""
+WITH m AS ({_MONTHLY})
+SELECT CAST(a.order_month AS DATE) AS order_month, a.revenue, b.revenue AS prev_revenue,
+  CASE WHEN b.revenue <> 0 THEN (a.revenue - b.revenue) / CAST(b.revenue AS DOUBLE) END AS growth
+FROM m a LEFT JOIN m b ON b.order_month = a.order_month - INTERVAL 1 MONTH
+""", "fact_sales")
+
+CUSTOMER_COHORT_RETENTION_SQL = with_steps("""
+WITH a AS (SELECT DISTINCT customer_key, CAST(date_trunc('month', order_date) AS DATE) AS month FROM fact_sales
+           WHERE customer_key IS NOT NULL AND order_date IS NOT NULL),
+c AS (SELECT *, min(month) OVER (PARTITION BY customer_key) AS cohort_month FROM a),
+g AS (SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INT) AS months_since,
+        CAST(count(*) AS BIGINT) AS active_customers FROM c GROUP BY 1, 2)
+SELECT g.cohort_month, g.months_since, g.active_customers, s.active_customers AS cohort_size,
+  g.active_customers / CAST(s.active_customers AS DOUBLE) AS retention
+FROM g JOIN g s ON s.cohort_month = g.cohort_month AND s.months_since = 0
+""", "fact_sales")
+
+REPEAT_PURCHASE_RATE_SQL = with_steps("""
+WITH c AS (SELECT customer_key, CAST(year(min(order_date)) AS INT) AS first_year,
+             count(DISTINCT order_number) AS orders FROM fact_sales
+           WHERE customer_key IS NOT NULL AND order_date IS NOT NULL GROUP BY 1)
+SELECT first_year, CAST(count(*) AS BIGINT) AS customers,
+  CAST(count(*) FILTER (WHERE orders >= 2) AS BIGINT) AS repeat_customers,
+  count(*) FILTER (WHERE orders >= 2) / CAST(count(*) AS DOUBLE) AS rate
+FROM c GROUP BY 1
+""", "fact_sales")
+
+CUSTOMERS_WITHOUT_SALES_SQL = with_steps("""
+SELECT customer_key, customer_id, customer_number, country, create_date FROM dim_customer d
+WHERE NOT EXISTS (SELECT 1 FROM fact_sales f WHERE f.customer_key = d.customer_key)
+""", "fact_sales")
+
+PRODUCTS_NEVER_SOLD_SQL = with_steps("""
+SELECT product_key, product_number, product_name, category_name, start_date FROM dim_product d
+WHERE NOT EXISTS (SELECT 1 FROM fact_sales f WHERE f.product_key = d.product_key)
+""", "fact_sales")
+
+CATEGORY_MARGIN_SQL = with_steps(f"""
+SELECT category_name, CAST(count(*) AS BIGINT) AS lines, CAST(coalesce(sum(sales_amount), 0) AS BIGINT) AS revenue,
+  CAST(coalesce(sum(CAST(unit_cost AS BIGINT) * quantity), 0) AS BIGINT) AS cost,
+  CAST(coalesce(sum(sales_amount), 0) - coalesce(sum(CAST(unit_cost AS BIGINT) * quantity), 0) AS BIGINT) AS margin
+FROM ({_fact_with('p.category_name, p.unit_cost')}) x WHERE product_key IS NOT NULL GROUP BY 1
+""", "fact_sales")
+
+RFM_SCORES_SQL = with_steps("""
+WITH b AS (SELECT customer_key, CAST(DATE '2025-01-01' - max(order_date) AS INT) AS recency_days,
+             CAST(count(DISTINCT order_number) AS BIGINT) AS frequency,
+             CAST(coalesce(sum(sales_amount), 0) AS BIGINT) AS monetary
+           FROM fact_sales WHERE customer_key IS NOT NULL AND order_date IS NOT NULL GROUP BY 1),
+r AS (SELECT *, count(*) OVER () AS n,
+        row_number() OVER (ORDER BY recency_days DESC, customer_key) AS rr,
+        row_number() OVER (ORDER BY frequency, customer_key) AS fr,
+        row_number() OVER (ORDER BY monetary, customer_key) AS mr FROM b)
+SELECT customer_key, recency_days, frequency, monetary,
+  CAST(1 + floor(5 * (rr - 1) / n) AS INT) AS r_score, CAST(1 + floor(5 * (fr - 1) / n) AS INT) AS f_score,
+  CAST(1 + floor(5 * (mr - 1) / n) AS INT) AS m_score
+FROM r
+""", "fact_sales")
+
+REPORT_CUSTOMERS_SQL = with_steps("""
+SELECT d.customer_key, d.customer_number, d.country,
+  CAST(count(DISTINCT f.order_number) AS BIGINT) AS orders, CAST(count(DISTINCT f.product_key) AS BIGINT) AS products,
+  CAST(count(f.customer_key) AS BIGINT) AS lines, CAST(coalesce(sum(f.quantity), 0) AS BIGINT) AS total_quantity,
+  CAST(coalesce(sum(f.sales_amount), 0) AS BIGINT) AS revenue,
+  min(f.order_date) AS first_order_date, max(f.order_date) AS last_order_date
+FROM dim_customer d LEFT JOIN fact_sales f ON f.customer_key = d.customer_key
+GROUP BY d.customer_key, d.customer_number, d.country
+""", "fact_sales")
+
+REPORT_SALES_MONTHLY_SQL = with_steps("""
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS order_month,
+  CAST(count(DISTINCT order_number) AS BIGINT) AS orders, CAST(count(DISTINCT customer_key) AS BIGINT) AS customers,
+  CAST(count(*) AS BIGINT) AS lines, CAST(sum(quantity) AS BIGINT) AS total_quantity,
+  CAST(sum(sales_amount) AS BIGINT) AS revenue
+FROM fact_sales GROUP BY 1
+""", "fact_sales")
+
+ORDER_TOTALS_SQL = with_steps("""
+SELECT sls_ord_num, CAST(count(*) AS BIGINT) AS lines, CAST(count(DISTINCT sls_prd_key) AS BIGINT) AS distinct_products,
+  CAST(sum(sls_quantity) AS BIGINT) AS units, CAST(sum(sls_sales) AS BIGINT) AS amount,
+  min(sls_order_dt) AS order_date, max(sls_ship_dt) AS last_ship_date,
+  CAST(count(DISTINCT sls_cust_id) AS BIGINT) AS customers
+FROM silver_sales GROUP BY 1
+""", "silver_sales")
+
+BASKET_SIZE_DISTRIBUTION_SQL = with_steps("""
+WITH o AS (SELECT sls_ord_num, count(DISTINCT sls_prd_key) AS distinct_products FROM silver_sales GROUP BY 1)
+SELECT CAST(distinct_products AS BIGINT) AS distinct_products, CAST(count(*) AS BIGINT) AS orders,
+  count(*) / CAST((SELECT count(*) FROM o) AS DOUBLE) AS share
+FROM o GROUP BY 1
+""", "silver_sales")
+
+SHIPPING_LEAD_TIMES_SQL = with_steps("""
+SELECT CAST(date_trunc('month', sls_order_dt) AS DATE) AS order_month, CAST(count(*) AS BIGINT) AS lines,
+  avg(sls_ship_dt - sls_order_dt) AS avg_days_to_ship, CAST(max(sls_ship_dt - sls_order_dt) AS INT) AS max_days_to_ship,
+  CAST(count(*) FILTER (WHERE sls_ship_dt > sls_due_dt) AS BIGINT) AS late_lines,
+  CAST(count(*) FILTER (WHERE NOT is_valid_date_sequence) AS BIGINT) AS invalid_sequence_lines
+FROM silver_sales WHERE sls_order_dt IS NOT NULL GROUP BY 1
+""", "silver_sales")
+
+LATE_ARRIVING_LINES_SQL = with_steps("""
+SELECT CAST(date_trunc('month', sls_extract_ts) AS DATE) AS extract_month, CAST(count(*) AS BIGINT) AS lines,
+  CAST(count(*) FILTER (WHERE CAST(sls_extract_ts AS DATE) - sls_ship_dt > 30) AS BIGINT) AS late_lines,
+  CAST(max(CAST(sls_extract_ts AS DATE) - sls_ship_dt) AS INT) AS max_lateness_days
+FROM silver_sales WHERE sls_ship_dt IS NOT NULL GROUP BY 1
+""", "silver_sales")

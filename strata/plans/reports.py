@@ -1,24 +1,379 @@
 """Business reports over the gold star.
 
-Every report is one aggregation over the sales fact (or the cleaned sales lines) plus
-lookups of dimension attributes. Aggregates are partial-then-final, so a hot product or
-customer is combined inside each map task before the shuffle.
+Every report is an aggregation over the sales fact (or the cleaned sales lines) plus
+dimension attributes looked up in the fact's own joins. Aggregates are partial-then-
+final, so a hot product or customer is combined inside each map task before the
+shuffle. Reports that never read a surrogate key skip dimension numbering.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from strata.functions import rules
+from strata.operators.ordering import position, running_sum, top_k, top_k_per_group
 from strata.plans.gold import build_star
+from strata.plans.silver import DEFAULT_AS_OF, silver_sales
+
+# Upper age bounds (exclusive) and names of the customer age bands.
+AGE_BANDS = [(18, "under 18"), (30, "18-29"), (40, "30-39"), (50, "40-49"), (60, "50-59"), (70, "60-69")]
+OLDEST_BAND = "70+"
+PIVOT_YEARS = [2019, 2020, 2021, 2022, 2023, 2024]
+
+
+def _revenue(col: str = "sales_amount") -> Column:
+    """Sum of amounts ignoring NULLs, 0 when there are none, as BIGINT."""
+    return F.coalesce(F.sum(col), F.lit(0)).cast("long")
+
+
+def _lines() -> Column:
+    return F.count(F.lit(1)).cast("long")
+
+
+def _month(c: str) -> Column:
+    return F.trunc(F.col(c), "month")
+
+
+def _ratio(num: Column, den: Column) -> Column:
+    return F.when(den != 0, num.cast("double") / den.cast("double"))
 
 
 def revenue_by_category_line(spark: SparkSession, root: str) -> DataFrame:
     """Total repaired sales amount and line count per product category and product line.
 
     Lines whose product has no open version (or is unknown) fall in the group where both
-    category and line are NULL.
+    category and line are NULL. ``revenue`` is NULL when every amount in a group is.
     """
-    lines = build_star(spark, root).attribute_fact(["category_name", "product_line"])
+    lines = build_star(spark, root).fact(["category_name", "product_line"], product_keys=False, customer_keys=False)
     return (lines.groupBy("category_name", "product_line")
-            .agg(F.sum("sales_amount").cast("long").alias("revenue"), F.count(F.lit(1)).alias("lines")))
+            .agg(F.sum("sales_amount").cast("long").alias("revenue"), _lines().alias("lines")))
+
+
+def yearly_category_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per category and order year, with the change against the category's previous year."""
+    fact = build_star(spark, root).fact(["category_name"], product_keys=False, customer_keys=False)
+    yearly = (fact.where(F.col("order_date").isNotNull())
+              .groupBy("category_name", F.year("order_date").alias("order_year"))
+              .agg(_revenue().alias("revenue")))
+    prev = yearly.select(F.col("category_name").alias("__c"), (F.col("order_year") + 1).alias("__y"),
+                         F.col("revenue").alias("prev_revenue"))
+    joined = yearly.join(prev, yearly["category_name"].eqNullSafe(prev["__c"]) & (yearly["order_year"] == prev["__y"]),
+                         "left")
+    return joined.select("category_name", F.col("order_year").cast("int"), "revenue", "prev_revenue",
+                         (F.col("revenue") - F.col("prev_revenue")).alias("yoy_change"))
+
+
+def _product_revenue(spark: SparkSession, root: str, product_columns=()) -> DataFrame:
+    """Revenue and lines per product surrogate key (lines without a product are left out)."""
+    star = build_star(spark, root)
+    fact = star.fact(list(product_columns), customer_keys=False)
+    return (fact.where(F.col("product_key").isNotNull())
+            .groupBy("product_key", *product_columns)
+            .agg(_revenue().alias("revenue"), _lines().alias("lines")))
+
+
+def product_share_of_category(spark: SparkSession, root: str) -> DataFrame:
+    """Each sold product's revenue and its share of its category's revenue."""
+    per_product = _product_revenue(spark, root, ["category_name"])
+    per_category = (per_product.groupBy("category_name").agg(F.sum("revenue").cast("long").alias("category_revenue"))
+                    .withColumnRenamed("category_name", "__cat"))
+    joined = per_product.join(F.broadcast(per_category),
+                              per_product["category_name"].eqNullSafe(per_category["__cat"]))
+    return joined.select("product_key", "category_name", "revenue", "category_revenue",
+                         _ratio(F.col("revenue"), F.col("category_revenue")).alias("share"))
+
+
+def abc_product_classification(spark: SparkSession, root: str) -> DataFrame:
+    """Class A, B or C for each sold product by its cumulative share of total revenue."""
+    per_product = _product_revenue(spark, root).select("product_key", "revenue")
+    total = per_product.agg(F.sum("revenue").cast("long").alias("__total"))
+    ordered = running_sum(per_product, "revenue", "__cum",
+                          [F.col("revenue").desc(), F.col("product_key").asc()])
+    share = F.when(F.col("__total") != 0, F.col("__cum").cast("double") / F.col("__total").cast("double"))
+    out = ordered.crossJoin(total).withColumn("cumulative_share", share)
+    return out.select("product_key", "revenue", "cumulative_share",
+                      F.when(F.col("cumulative_share") <= 0.8, "A")
+                      .when(F.col("cumulative_share") <= 0.95, "B").otherwise("C").alias("abc_class"))
+
+
+def top_products_by_revenue(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` products with the highest revenue, ties by product key."""
+    per_product = _product_revenue(spark, root, ["product_number", "product_name"])
+    top = top_k(per_product, k, [F.col("revenue").desc(), F.col("product_key").asc()])
+    return top.select("rank", "product_key", "product_number", "product_name", "revenue", "lines")
+
+
+def top_products_per_category(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """The ``k`` highest-revenue products within each category (NULL category is a group)."""
+    per_product = _product_revenue(spark, root, ["category_name", "product_name"])
+    top = top_k_per_group(per_product, ["category_name"], k, [F.col("revenue").desc(), F.col("product_key").asc()])
+    return top.select("category_name", "rank", "product_key", "product_name", "revenue")
+
+
+def _customer_fact(spark: SparkSession, root: str, customer_columns=()) -> DataFrame:
+    return build_star(spark, root).fact(customer_columns=list(customer_columns), product_keys=False)
+
+
+def top_customers_by_revenue(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` customers with the highest revenue, with their country and order count."""
+    fact = _customer_fact(spark, root, ["customer_number", "country"])
+    per_customer = (fact.where(F.col("customer_key").isNotNull())
+                    .groupBy("customer_key", "customer_number", "country")
+                    .agg(_revenue().alias("revenue"), F.countDistinct("order_number").alias("orders")))
+    top = top_k(per_customer, k, [F.col("revenue").desc(), F.col("customer_key").asc()])
+    return top.select("rank", "customer_key", "customer_number", "country", "revenue", "orders")
+
+
+def sales_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue, orders, lines and buying customers per customer country (exact text)."""
+    fact = _customer_fact(spark, root, ["country"])
+    return fact.groupBy("country").agg(
+        F.countDistinct("customer_key").alias("customers"),
+        F.countDistinct("order_number").alias("orders"),
+        _lines().alias("lines"), _revenue().alias("revenue"))
+
+
+def sales_by_gender_marital(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue, lines and buying customers per gender and marital status."""
+    fact = _customer_fact(spark, root, ["gender", "marital_status"])
+    return fact.groupBy("gender", "marital_status").agg(
+        F.countDistinct("customer_key").alias("customers"), _lines().alias("lines"), _revenue().alias("revenue"))
+
+
+def age_band(birth: Column, as_of: dt.date) -> Column:
+    """The age band of a birth date at ``as_of``; 'unknown' without a birth date."""
+    age = rules.age_years(birth, as_of)
+    expr = F.when(birth.isNull(), F.lit("unknown"))
+    for upper, name in AGE_BANDS:
+        expr = expr.when(age < upper, F.lit(name))
+    return expr.otherwise(F.lit(OLDEST_BAND))
+
+
+def sales_by_age_band(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Revenue, lines and buying customers per customer age band at ``as_of``."""
+    fact = _customer_fact(spark, root, ["birth_date"])
+    return (fact.withColumn("age_band", age_band(F.col("birth_date"), as_of))
+            .groupBy("age_band").agg(F.countDistinct("customer_key").alias("customers"),
+                                     _lines().alias("lines"), _revenue().alias("revenue")))
+
+
+def revenue_rollup_category(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue by category, subcategory and line with subtotals at each level and a grand total.
+
+    ``level`` counts the rolled-up columns (0 = detail, 3 = grand total), so a subtotal's
+    NULL is told apart from a data NULL.
+    """
+    fact = build_star(spark, root).fact(["category_name", "subcategory_name", "product_line"],
+                                        product_keys=False, customer_keys=False)
+    rolled = (fact.rollup("category_name", "subcategory_name", "product_line")
+              .agg(F.grouping_id().alias("__gid"), _lines().alias("lines"), _revenue().alias("revenue")))
+    level = F.bit_count(F.col("__gid")).cast("int")
+    return rolled.select(level.alias("level"), "category_name", "subcategory_name", "product_line",
+                         "lines", "revenue")
+
+
+def revenue_pivot_line_year(spark: SparkSession, root: str, years=tuple(PIVOT_YEARS)) -> DataFrame:
+    """Revenue per product line with one column per order year; other years count nowhere."""
+    fact = build_star(spark, root).fact(["product_line"], product_keys=False, customer_keys=False)
+    year = F.year("order_date")
+    cols = [F.coalesce(F.sum(F.when(year == y, F.col("sales_amount"))), F.lit(0)).cast("long").alias(f"revenue_{y}")
+            for y in years]
+    return fact.groupBy("product_line").agg(*cols)
+
+
+def _monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    fact = build_star(spark, root).fact(product_keys=False, customer_keys=False)
+    return (fact.where(F.col("order_date").isNotNull())
+            .groupBy(_month("order_date").alias("order_month"))
+            .agg(_lines().alias("lines"), _revenue().alias("revenue")))
+
+
+def monthly_revenue_running_total(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly revenue and its running total from the first month of sales."""
+    monthly = _monthly_revenue(spark, root)
+    out = running_sum(monthly, "revenue", "running_revenue", [F.col("order_month").asc()])
+    return out.select("order_month", "lines", "revenue", F.col("running_revenue").cast("long"))
+
+
+def monthly_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Month-over-month revenue growth; no previous month with sales gives NULL growth."""
+    monthly = _monthly_revenue(spark, root)
+    prev = monthly.select(F.add_months("order_month", 1).alias("__m"), F.col("revenue").alias("prev_revenue"))
+    joined = monthly.join(prev, monthly["order_month"] == prev["__m"], "left")
+    growth = F.when(F.col("prev_revenue") != 0,
+                    (F.col("revenue") - F.col("prev_revenue")).cast("double") / F.col("prev_revenue").cast("double"))
+    return joined.select("order_month", "revenue", "prev_revenue", growth.alias("growth"))
+
+
+def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Customers of each first-order month that buy in each later month, and the share of the cohort."""
+    fact = _customer_fact(spark, root)
+    active = (fact.where(F.col("customer_key").isNotNull() & F.col("order_date").isNotNull())
+              .select("customer_key", _month("order_date").alias("month")).distinct())
+    with_cohort = active.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_key")))
+    since = (F.months_between("month", "cohort_month")).cast("int")
+    counts = (with_cohort.groupBy("cohort_month", since.alias("months_since"))
+              .agg(F.count(F.lit(1)).alias("active_customers")))
+    sizes = counts.where(F.col("months_since") == 0).select(
+        F.col("cohort_month").alias("__cm"), F.col("active_customers").alias("cohort_size"))
+    joined = counts.join(sizes, counts["cohort_month"] == sizes["__cm"])
+    return joined.select("cohort_month", "months_since", "active_customers", "cohort_size",
+                         _ratio(F.col("active_customers"), F.col("cohort_size")).alias("retention"))
+
+
+def repeat_purchase_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Per first-order year, the share of customers who placed at least two orders."""
+    fact = _customer_fact(spark, root)
+    per_customer = (fact.where(F.col("customer_key").isNotNull() & F.col("order_date").isNotNull())
+                    .groupBy("customer_key")
+                    .agg(F.year(F.min("order_date")).alias("first_year"),
+                         F.countDistinct("order_number").alias("orders")))
+    agg = per_customer.groupBy("first_year").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count(F.when(F.col("orders") >= 2, 1)).alias("repeat_customers"))
+    return agg.select(F.col("first_year").cast("int"), "customers", "repeat_customers",
+                      _ratio(F.col("repeat_customers"), F.col("customers")).alias("rate"))
+
+
+def customers_without_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Customers of the dimension that appear in no sales line.
+
+    A dimension row's key occurs in the fact exactly when its customer id occurs among
+    the sales lines, so the anti-join runs against the cleaned lines directly.
+    """
+    star = build_star(spark, root)
+    sold = star.sales.select(F.col("sls_cust_id").alias("customer_id")).where(F.col("customer_id").isNotNull()).distinct()
+    return (star.dim_customer.join(sold, "customer_id", "left_anti")
+            .select("customer_key", "customer_id", "customer_number", "country", "create_date"))
+
+
+def products_never_sold(spark: SparkSession, root: str) -> DataFrame:
+    """Current products of the dimension that appear in no sales line."""
+    star = build_star(spark, root)
+    sold = star.sales.select(F.col("sls_prd_key").alias("product_number")).distinct()
+    return (star.dim_product.join(sold, "product_number", "left_anti")
+            .select("product_key", "product_number", "product_name", "category_name", "start_date"))
+
+
+def category_margin(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue, cost of goods at current unit cost, and margin per product category."""
+    fact = build_star(spark, root).fact(["product_id", "category_name", "unit_cost"],
+                                        product_keys=False, customer_keys=False)
+    cost = F.col("unit_cost").cast("long") * F.col("quantity").cast("long")
+    agg = (fact.where(F.col("product_id").isNotNull())
+           .groupBy("category_name")
+           .agg(_lines().alias("lines"), _revenue().alias("revenue"),
+                F.coalesce(F.sum(cost), F.lit(0)).cast("long").alias("cost")))
+    return agg.select("category_name", "lines", "revenue", "cost", (F.col("revenue") - F.col("cost")).alias("margin"))
+
+
+def rfm_inputs(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Recency in days, frequency and monetary value per buying customer key."""
+    fact = _customer_fact(spark, root)
+    return (fact.where(F.col("customer_key").isNotNull() & F.col("order_date").isNotNull())
+            .groupBy("customer_key")
+            .agg(F.datediff(F.lit(as_of), F.max("order_date")).alias("recency_days"),
+                 F.countDistinct("order_number").alias("frequency"),
+                 _revenue().alias("monetary")))
+
+
+def _score(pos: str, n: int) -> Column:
+    return (F.lit(1) + F.floor(F.lit(5) * (F.col(pos) - 1) / F.lit(max(n, 1)))).cast("int")
+
+
+def rfm_scores(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Recency, frequency and monetary scores 1..5 per buying customer; 5 is best."""
+    base = rfm_inputs(spark, root, as_of).checkpoint(eager=True)
+    key = F.col("customer_key").asc()
+    r, n = position(base, "__r", [F.col("recency_days").desc(), key])
+    f, _ = position(base.select("customer_key", "frequency"), "__f", [F.col("frequency").asc(), key])
+    m, _ = position(base.select("customer_key", "monetary"), "__m", [F.col("monetary").asc(), key])
+    joined = (r.join(f.select("customer_key", "__f"), "customer_key")
+              .join(m.select("customer_key", "__m"), "customer_key"))
+    return joined.select("customer_key", F.col("recency_days").cast("int"), "frequency", "monetary",
+                         _score("__r", n).alias("r_score"), _score("__f", n).alias("f_score"),
+                         _score("__m", n).alias("m_score"))
+
+
+def report_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer of the dimension: orders, products, lines, quantity, revenue, first and last order."""
+    star = build_star(spark, root)
+    fact = star.fact()
+    per_customer = (fact.where(F.col("customer_key").isNotNull()).groupBy("customer_key").agg(
+        F.countDistinct("order_number").alias("orders"),
+        F.countDistinct("product_key").alias("products"),
+        _lines().alias("lines"),
+        F.sum(F.col("quantity").cast("long")).alias("total_quantity"),
+        F.sum("sales_amount").alias("revenue"),
+        F.min("order_date").alias("first_order_date"),
+        F.max("order_date").alias("last_order_date")))
+    joined = star.dim_customer.join(per_customer, "customer_key", "left")
+    zero = F.lit(0).cast("long")
+    return joined.select("customer_key", "customer_number", "country",
+                         F.coalesce("orders", zero).alias("orders"), F.coalesce("products", zero).alias("products"),
+                         F.coalesce("lines", zero).alias("lines"),
+                         F.coalesce("total_quantity", zero).cast("long").alias("total_quantity"),
+                         F.coalesce("revenue", zero).cast("long").alias("revenue"),
+                         "first_order_date", "last_order_date")
+
+
+def report_sales_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Per month of order date (NULL dates form one row): orders, customers, lines, quantity, revenue."""
+    fact = _customer_fact(spark, root)
+    return fact.groupBy(_month("order_date").alias("order_month")).agg(
+        F.countDistinct("order_number").alias("orders"),
+        F.countDistinct("customer_key").alias("customers"),
+        _lines().alias("lines"),
+        F.sum(F.col("quantity").cast("long")).cast("long").alias("total_quantity"),
+        F.sum("sales_amount").cast("long").alias("revenue"))
+
+
+def order_totals_from(sales: DataFrame) -> DataFrame:
+    """Order headers from cleaned sales lines: one row per order number."""
+    return sales.groupBy("sls_ord_num").agg(
+        _lines().alias("lines"),
+        F.countDistinct("sls_prd_key").alias("distinct_products"),
+        F.sum(F.col("sls_quantity").cast("long")).cast("long").alias("units"),
+        F.sum("sls_sales").cast("long").alias("amount"),
+        F.min("sls_order_dt").alias("order_date"),
+        F.max("sls_ship_dt").alias("last_ship_date"),
+        F.countDistinct("sls_cust_id").alias("customers"))
+
+
+def order_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Order headers: lines, distinct products, units, amount, dates and customers per order."""
+    return order_totals_from(silver_sales(spark, root))
+
+
+def basket_size_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """How many orders have each number of distinct products, and their share of all orders."""
+    orders = order_totals(spark, root)
+    dist = orders.groupBy("distinct_products").agg(F.count(F.lit(1)).alias("orders"))
+    total = orders.agg(F.count(F.lit(1)).alias("__all"))
+    return (dist.crossJoin(total)
+            .select("distinct_products", "orders", _ratio(F.col("orders"), F.col("__all")).alias("share")))
+
+
+def shipping_lead_times(spark: SparkSession, root: str) -> DataFrame:
+    """Per order month: average and longest days to ship, late lines and bad date sequences."""
+    sales = silver_sales(spark, root).where(F.col("sls_order_dt").isNotNull())
+    days = F.datediff("sls_ship_dt", "sls_order_dt")
+    return sales.groupBy(_month("sls_order_dt").alias("order_month")).agg(
+        _lines().alias("lines"),
+        F.avg(days).alias("avg_days_to_ship"),
+        F.max(days).alias("max_days_to_ship"),
+        F.count(F.when(F.col("sls_ship_dt") > F.col("sls_due_dt"), 1)).alias("late_lines"),
+        F.count(F.when(~F.col("is_valid_date_sequence"), 1)).alias("invalid_sequence_lines"))
+
+
+def late_arriving_lines(spark: SparkSession, root: str, late_days: int = 30) -> DataFrame:
+    """Per extraction month, lines that arrived more than ``late_days`` after shipping."""
+    sales = silver_sales(spark, root).where(F.col("sls_ship_dt").isNotNull())
+    lateness = F.datediff(F.to_date("sls_extract_ts"), F.col("sls_ship_dt"))
+    return sales.groupBy(F.trunc(F.to_date("sls_extract_ts"), "month").alias("extract_month")).agg(
+        _lines().alias("lines"),
+        F.count(F.when(lateness > late_days, 1)).alias("late_lines"),
+        F.max(lateness).cast("int").alias("max_lateness_days"))

@@ -409,3 +409,171 @@ SELECT CAST(date_trunc('month', sls_extract_ts) AS DATE) AS extract_month, CAST(
   CAST(max(CAST(sls_extract_ts AS DATE) - sls_ship_dt) AS INT) AS max_lateness_days
 FROM silver_sales WHERE sls_ship_dt IS NOT NULL GROUP BY 1
 """, "silver_sales")
+
+
+# --- profiles and audits ---------------------------------------------------------------
+
+# Columns of the sales lines with their Spark type names, for the per-column profiles.
+_SALES_COLUMNS = [("sls_ord_num", "string"), ("sls_prd_key", "string"), ("sls_cust_id", "bigint"),
+                  ("sls_order_dt", "int"), ("sls_ship_dt", "int"), ("sls_due_dt", "int"), ("sls_sales", "int"),
+                  ("sls_quantity", "int"), ("sls_price", "int"), ("sls_extract_ts", "timestamp_ntz")]
+
+
+def _profile_select(c: str, t: str, distinct: bool) -> str:
+    numeric = t in ("int", "bigint")
+    text = t == "string"
+    mean = f"avg({c})" if numeric else "CAST(NULL AS DOUBLE)"
+    sd = f"stddev_samp({c})" if numeric else "CAST(NULL AS DOUBLE)"
+    mn = f"CAST(min({c}) AS VARCHAR)" if (numeric or text) else "CAST(NULL AS VARCHAR)"
+    mx = f"CAST(max({c}) AS VARCHAR)" if (numeric or text) else "CAST(NULL AS VARCHAR)"
+    if distinct:
+        return (f"SELECT '{c}' AS column_name, '{t}' AS data_type, CAST(count(*) AS BIGINT) AS row_count, "
+                f"CAST(count(*) - count({c}) AS BIGINT) AS null_count, "
+                f"CAST(count(DISTINCT {c}) AS BIGINT) AS distinct_count, "
+                f"{mean} AS mean, {sd} AS stddev, {mn} AS min_value, {mx} AS max_value FROM sales_details")
+    return (f"SELECT '{c}' AS column_name, CAST(count({c}) AS BIGINT) AS cnt, {mean} AS mean, {sd} AS stddev, "
+            f"{mn} AS min_value, {mx} AS max_value FROM sales_details")
+
+
+SUMMARY_STATS_SQL = "\nUNION ALL\n".join(
+    _profile_select(c, t, False) for c, t in _SALES_COLUMNS if t != "timestamp_ntz")
+
+TABLE_PROFILE_SQL = "\nUNION ALL\n".join(_profile_select(c, t, True) for c, t in _SALES_COLUMNS)
+
+NULL_COUNTS_SQL = """
+SELECT CAST(count(*) - count(CID) AS BIGINT) AS CID, CAST(count(*) - count(BDATE) AS BIGINT) AS BDATE,
+  CAST(count(*) - count(GEN) AS BIGINT) AS GEN FROM cust_az12
+"""
+
+DUPLICATE_KEYS_SQL = """
+SELECT cst_id, CAST(count(*) AS BIGINT) AS occurrences FROM cust_info GROUP BY cst_id HAVING count(*) > 1
+"""
+
+DISTINCT_ROWS_SQL = "SELECT DISTINCT * FROM sales_details"
+
+DISTINCT_SAMPLE_SQL = """
+SELECT DISTINCT CID, CNTRY FROM loc_a101 ORDER BY CID ASC NULLS FIRST, CNTRY ASC NULLS FIRST LIMIT 20
+"""
+
+SNAKE_CASE_COLUMNS_SQL = "SELECT ID AS id, CAT AS cat, SUBCAT AS subcat, MAINTENANCE AS maintenance FROM px_cat_g1v2"
+
+LOAD_METADATA_STAMP_SQL = with_steps(
+    "SELECT *, DATE '2025-01-01' AS dwh_load_date FROM silver_customers", "silver_customers")
+
+NATURAL_KEY_GATE_SQL = with_steps("""
+SELECT 'customer_id' AS "check", CAST(cst_id AS VARCHAR) AS key_value, CAST(count(*) AS BIGINT) AS occurrences
+  FROM silver_customers WHERE cst_id IS NOT NULL GROUP BY 2 HAVING count(*) > 1
+UNION ALL SELECT 'demographics_cid', CID, count(*) FROM silver_demographics WHERE CID IS NOT NULL
+  GROUP BY 2 HAVING count(*) > 1
+UNION ALL SELECT 'location_cid', CID, count(*) FROM silver_locations WHERE CID IS NOT NULL
+  GROUP BY 2 HAVING count(*) > 1
+UNION ALL SELECT 'open_product_number', prd_key, count(*) FROM silver_products
+  WHERE prd_key IS NOT NULL AND prd_end_dt IS NULL GROUP BY 2 HAVING count(*) > 1
+UNION ALL SELECT 'category_id', ID, count(*) FROM px_cat_g1v2 WHERE ID IS NOT NULL GROUP BY 2 HAVING count(*) > 1
+""", "silver_customers", "silver_demographics", "silver_locations", "silver_products")
+
+CUSTOMER_DEDUP_AUDIT_SQL = with_steps("""
+WITH d AS (SELECT DISTINCT * FROM cust_info WHERE cst_id IS NOT NULL),
+r AS (SELECT cst_id, CAST(count(*) AS BIGINT) AS raw_rows FROM cust_info WHERE cst_id IS NOT NULL GROUP BY 1
+      HAVING count(*) >= 2),
+m AS (SELECT cst_id, CAST(count(*) AS BIGINT) AS distinct_rows, max(cst_create_date) AS maxd FROM d GROUP BY 1),
+t AS (SELECT d.cst_id, count(*) AS at_max FROM d JOIN m ON m.cst_id = d.cst_id AND d.cst_create_date = m.maxd
+      GROUP BY 1)
+SELECT r.cst_id, r.raw_rows, m.distinct_rows, s.cst_create_date AS kept_create_date,
+  CASE WHEN m.maxd IS NULL THEN m.distinct_rows >= 2 ELSE coalesce(t.at_max, 0) >= 2 END AS tied
+FROM r JOIN m ON m.cst_id = r.cst_id LEFT JOIN t ON t.cst_id = r.cst_id
+JOIN silver_customers s ON s.cst_id = r.cst_id
+""", "silver_customers")
+
+COUNTRY_MAPPING_AUDIT_SQL = """
+SELECT CNTRY AS raw_country,
+  CASE WHEN CNTRY IS NULL OR trim(CNTRY, ' ') = '' THEN 'Unknown'
+       WHEN upper(trim(CNTRY, ' ')) IN ('US', 'UNITED STATES') THEN 'USA'
+       WHEN upper(trim(CNTRY, ' ')) = 'DE' THEN 'Germany' ELSE trim(CNTRY, ' ') END AS standardized,
+  CAST(count(*) AS BIGINT) AS rows
+FROM loc_a101 GROUP BY CNTRY
+"""
+
+GENDER_SOURCE_CONFLICTS_SQL = with_steps("""
+SELECT c.cst_gndr AS crm_gender, d.GEN AS erp_gender,
+  coalesce(nullif(c.cst_gndr, 'Unknown'), nullif(d.GEN, 'Unknown'), 'Unknown') AS resolved,
+  CAST(count(*) AS BIGINT) AS customers
+FROM silver_customers c LEFT JOIN silver_demographics d ON d.CID = c.cst_key GROUP BY 1, 2
+""", "silver_customers", "silver_demographics")
+
+REPAIR_AUDIT_SQL = """
+WITH s AS (
+  SELECT sls_sales AS raw_amount, sls_price AS raw_price, sls_order_dt, sls_ship_dt, sls_due_dt,
+    coalesce(abs(CAST(sls_price AS BIGINT)) * CAST(sls_quantity AS BIGINT),
+             CASE WHEN sls_sales > 0 THEN CAST(sls_sales AS BIGINT) END) AS amount, sls_quantity,
+    CASE WHEN sls_order_dt BETWEEN 10000101 AND 99991231
+         THEN CAST(try_strptime(CAST(sls_order_dt AS VARCHAR), '%Y%m%d') AS DATE) END AS o,
+    CASE WHEN sls_ship_dt BETWEEN 10000101 AND 99991231
+         THEN CAST(try_strptime(CAST(sls_ship_dt AS VARCHAR), '%Y%m%d') AS DATE) END AS sh,
+    CASE WHEN sls_due_dt BETWEEN 10000101 AND 99991231
+         THEN CAST(try_strptime(CAST(sls_due_dt AS VARCHAR), '%Y%m%d') AS DATE) END AS du
+  FROM sales_details),
+p AS (SELECT *, CASE WHEN raw_price > 0 THEN raw_price * 1.0 WHEN sls_quantity > 0 THEN abs(amount) * 1.0
+      / sls_quantity END AS price FROM s),
+f AS (SELECT
+  count(*) FILTER (WHERE amount IS NOT NULL AND raw_amount IS NOT NULL AND amount <> raw_amount) AS amount_replaced,
+  count(*) FILTER (WHERE raw_amount IS NULL AND amount IS NOT NULL) AS amount_filled,
+  count(*) FILTER (WHERE raw_amount IS NOT NULL AND amount IS NULL) AS amount_nulled,
+  count(*) FILTER (WHERE (raw_price IS NULL OR raw_price <= 0) AND price IS NOT NULL) AS price_derived,
+  count(*) FILTER (WHERE price IS NULL) AS price_nulled,
+  count(*) FILTER (WHERE sls_order_dt IS NOT NULL AND o IS NULL) AS order_date_unparsed,
+  count(*) FILTER (WHERE sls_ship_dt IS NOT NULL AND sh IS NULL) AS ship_date_unparsed,
+  count(*) FILTER (WHERE sls_due_dt IS NOT NULL AND du IS NULL) AS due_date_unparsed,
+  count(*) FILTER (WHERE NOT coalesce(o <= sh AND sh <= du, false)) AS bad_date_sequence,
+  count(*) AS total FROM p)
+SELECT repair, CAST(lines AS BIGINT) AS lines, lines / CAST(total AS DOUBLE) AS share
+FROM (UNPIVOT f ON amount_replaced, amount_filled, amount_nulled, price_derived, price_nulled,
+      order_date_unparsed, ship_date_unparsed, due_date_unparsed, bad_date_sequence
+      INTO NAME repair VALUE lines) u
+WHERE lines > 0
+"""
+
+ORPHAN_KEYS_REPORT_SQL = with_steps("""
+WITH pk AS (SELECT prd_key, bool_or(prd_end_dt IS NULL) AS has_open FROM silver_products
+            WHERE prd_key IS NOT NULL GROUP BY 1),
+pr AS (SELECT 'product' AS key_kind,
+         CASE WHEN s.sls_prd_key IS NULL THEN 'null_key' WHEN pk.prd_key IS NULL THEN 'unknown'
+              WHEN NOT pk.has_open THEN 'no_open_version' END AS reason, s.sls_sales
+       FROM silver_sales s LEFT JOIN pk ON pk.prd_key = s.sls_prd_key),
+cr AS (SELECT 'customer' AS key_kind,
+         CASE WHEN s.sls_cust_id IS NULL THEN 'null_key'
+              WHEN NOT EXISTS (SELECT 1 FROM silver_customers c WHERE c.cst_id = s.sls_cust_id) THEN 'unknown'
+         END AS reason, s.sls_sales
+       FROM silver_sales s)
+SELECT key_kind, reason, CAST(count(*) AS BIGINT) AS lines, CAST(coalesce(sum(sls_sales), 0) AS BIGINT) AS revenue
+FROM (SELECT * FROM pr UNION ALL SELECT * FROM cr) x WHERE reason IS NOT NULL GROUP BY 1, 2
+""", "silver_sales", "silver_products", "silver_customers")
+
+CATEGORY_COVERAGE_GAPS_SQL = with_steps("""
+WITH g AS (SELECT * FROM silver_products p WHERE cat_id IS NOT NULL
+           AND NOT EXISTS (SELECT 1 FROM px_cat_g1v2 k WHERE k.ID = p.cat_id)),
+k AS (SELECT DISTINCT cat_id, prd_key FROM g WHERE prd_key IS NOT NULL)
+SELECT c.cat_id, c.product_versions, c.products,
+  CAST((SELECT count(*) FROM silver_sales s JOIN k ON k.prd_key = s.sls_prd_key WHERE k.cat_id = c.cat_id)
+       AS BIGINT) AS sales_lines
+FROM (SELECT cat_id, CAST(count(*) AS BIGINT) AS product_versions,
+        CAST(count(DISTINCT prd_key) AS BIGINT) AS products FROM g GROUP BY 1) c
+""", "silver_products", "silver_sales")
+
+SOURCE_QUALITY_SCORECARD_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS rows,
+  CAST(count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS BIGINT) AS repeated_rows,
+  CAST(count(*) - count({k}) AS BIGINT) AS null_keys,
+  CAST((SELECT count(*) FROM (SELECT {k} FROM {t} WHERE {k} IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+       AS BIGINT) AS duplicate_key_values,
+  CAST({' + '.join(f"count(*) FILTER (WHERE {c} IS NOT NULL AND trim({c}, ' ') = '')" for c in texts)} AS BIGINT)
+    AS blank_text_cells
+FROM {t}"""
+    for t, k, texts in [
+        ("cust_info", "cst_id", ["cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr"]),
+        ("prd_info", "prd_id", ["prd_key", "prd_nm", "prd_line"]),
+        ("sales_details", "sls_ord_num", ["sls_ord_num", "sls_prd_key"]),
+        ("cust_az12", "CID", ["CID", "GEN"]),
+        ("loc_a101", "CID", ["CID", "CNTRY"]),
+        ("px_cat_g1v2", "ID", ["ID", "CAT", "SUBCAT", "MAINTENANCE"]),
+    ])

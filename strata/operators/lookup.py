@@ -61,3 +61,20 @@ def lookup(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
         probe = F.broadcast(probe)
     joined = left.join(probe, left[left_key] == probe["__lookup_key"], "left")
     return joined.drop("__lookup_key")
+
+
+def range_lookup(left: DataFrame, right: DataFrame, left_key: str, right_key: str, point: str,
+                 range_from: str, range_to: str, columns: Sequence[str], right_rows: int | None = None) -> DataFrame:
+    """Left-join ``columns`` of the ``right`` row whose key matches and whose range holds ``point``.
+
+    The range is ``range_from <= point <= range_to`` with a NULL ``range_to`` open-ended.
+    The join is an equi-join on the key with the range as a residual condition, so each
+    left row is compared only with the versions of its own key.
+    """
+    probe = right.select(F.col(right_key).alias("__lookup_key"), F.col(range_from).alias("__from"),
+                         F.col(range_to).alias("__to"), *columns)
+    if fits_broadcast(probe, right_rows):
+        probe = F.broadcast(probe)
+    cond = ((left[left_key] == probe["__lookup_key"]) & (probe["__from"] <= left[point])
+            & (probe["__to"].isNull() | (left[point] <= probe["__to"])))
+    return left.join(probe, cond, "left").drop("__lookup_key", "__from", "__to")

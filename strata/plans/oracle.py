@@ -577,3 +577,45 @@ FROM {t}"""
         ("loc_a101", "CID", ["CID", "CNTRY"]),
         ("px_cat_g1v2", "ID", ["ID", "CAT", "SUBCAT", "MAINTENANCE"]),
     ])
+
+
+# --- product history ------------------------------------------------------------------
+
+_HISTORY = """
+SELECT prd_id, prd_key AS product_number,
+  CAST(row_number() OVER w AS INT) AS version_no, prd_start_dt AS valid_from,
+  CAST(lead(prd_start_dt) OVER w - 1 AS DATE) AS valid_to, lead(prd_id) OVER w IS NULL AS is_current, prd_cost
+FROM silver_products WHERE prd_key IS NOT NULL AND prd_start_dt IS NOT NULL
+WINDOW w AS (PARTITION BY prd_key ORDER BY prd_start_dt, prd_id)
+"""
+
+PRODUCT_VERSION_HISTORY_SQL = with_steps(_HISTORY, "silver_products")
+
+PRODUCT_COST_CHANGES_SQL = with_steps("""
+SELECT prd_id, product_number, prd_start_dt, prev_cost, prd_cost, CAST(prd_cost - prev_cost AS INT) AS change,
+  CASE WHEN prev_cost <> 0 THEN (prd_cost - prev_cost) / CAST(prev_cost AS DOUBLE) END AS pct_change
+FROM (SELECT prd_id, prd_key AS product_number, prd_start_dt, prd_cost,
+        lag(prd_cost) OVER (PARTITION BY prd_key ORDER BY prd_start_dt, prd_id) AS prev_cost
+      FROM silver_products WHERE prd_key IS NOT NULL AND prd_start_dt IS NOT NULL) t
+WHERE prev_cost IS NOT NULL
+""", "silver_products")
+
+FACT_SALES_POINT_IN_TIME_SQL = with_steps(f"""
+WITH h AS ({_HISTORY})
+SELECT s.sls_ord_num, s.sls_prd_key, s.sls_order_dt, s.sls_quantity, s.sls_sales, h.prd_id, h.prd_cost AS unit_cost,
+  s.sls_sales - CAST(h.prd_cost AS BIGINT) * s.sls_quantity AS margin
+FROM silver_sales s LEFT JOIN h ON h.product_number = s.sls_prd_key AND h.valid_from <= s.sls_order_dt
+  AND (h.valid_to IS NULL OR s.sls_order_dt <= h.valid_to)
+""", "silver_products", "silver_sales")
+
+
+# --- market baskets -----------------------------------------------------------------------
+
+PRODUCT_PAIRS_BOUGHT_TOGETHER_SQL = with_steps("""
+WITH b AS (SELECT DISTINCT order_number, product_key FROM fact_sales
+           WHERE order_number IS NOT NULL AND product_key IS NOT NULL)
+SELECT a.product_key AS product_a, c.product_key AS product_b, CAST(count(*) AS BIGINT) AS orders,
+  count(*) / CAST((SELECT count(DISTINCT order_number) FROM fact_sales) AS DOUBLE) AS support
+FROM b a JOIN b c ON a.order_number = c.order_number AND a.product_key < c.product_key
+GROUP BY 1, 2 HAVING count(*) >= 2
+""", "fact_sales")

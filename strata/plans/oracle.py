@@ -619,3 +619,15 @@ SELECT a.product_key AS product_a, c.product_key AS product_b, CAST(count(*) AS
 FROM b a JOIN b c ON a.order_number = c.order_number AND a.product_key < c.product_key
 GROUP BY 1, 2 HAVING count(*) >= 2
 """, "fact_sales")
+
+
+# --- merges ---------------------------------------------------------------------------------
+
+UPSERT_SALES_LINES_SQL = """
+SELECT sls_ord_num, sls_prd_key, sls_cust_id, sls_order_dt, sls_ship_dt, sls_due_dt, sls_sales, sls_quantity,
+  sls_price, sls_extract_ts
+FROM (SELECT *, row_number() OVER (PARTITION BY sls_ord_num, sls_prd_key ORDER BY sls_extract_ts DESC NULLS LAST,
+        sls_cust_id NULLS LAST, sls_order_dt NULLS LAST, sls_ship_dt NULLS LAST, sls_due_dt NULLS LAST,
+        sls_sales NULLS LAST, sls_quantity NULLS LAST, sls_price NULLS LAST) AS rn FROM sales_details) t
+WHERE rn = 1
+"""

@@ -631,3 +631,57 @@ FROM (SELECT *, row_number() OVER (PARTITION BY sls_ord_num, sls_prd_key ORDER B
         sls_sales NULLS LAST, sls_quantity NULLS LAST, sls_price NULLS LAST) AS rn FROM sales_details) t
 WHERE rn = 1
 """
+
+
+# --- catalog views, loads and streams -------------------------------------------------------
+
+CATALOG_DIM_CUSTOMERS_SQL = with_steps("""
+SELECT customer_key, customer_id, customer_number, first_name, last_name, country, marital_status,
+  CASE WHEN gender = 'Unknown' THEN 'n/a' ELSE gender END AS gender, birth_date AS birthdate, create_date
+FROM dim_customer
+""", "dim_customer")
+
+CATALOG_DIM_PRODUCTS_SQL = with_steps("""
+SELECT product_key, product_id, product_number, product_name, category_id, category_name AS category,
+  subcategory_name AS subcategory, requires_maintenance AS maintenance_required, unit_cost AS cost, product_line,
+  start_date
+FROM dim_product
+""", "dim_product")
+
+CATALOG_FACT_SALES_SQL = with_steps("""
+SELECT order_number, product_key, customer_key, order_date, ship_date AS shipping_date, due_date, sales_amount,
+  quantity, unit_price AS price
+FROM fact_sales
+""", "fact_sales")
+
+_BRONZE = [("source_crm_cust_info", "cust_info"), ("source_crm_prd_info", "prd_info"),
+           ("source_crm_sales_details", "sales_details"), ("source_erp_cust_az12", "cust_az12"),
+           ("source_erp_loc_a101", "loc_a101"), ("source_erp_px_cat_g1v2", "px_cat_g1v2")]
+_SILVER = [("source_crm_cust_info", "silver_customers"), ("source_crm_prd_info", "silver_products"),
+           ("source_crm_sales_details", "silver_sales"), ("source_erp_cust_az12", "silver_demographics"),
+           ("source_erp_loc_a101", "silver_locations"), ("source_erp_px_cat_g1v2", "px_cat_g1v2")]
+_GOLD = [("dim_customer", "dim_customer"), ("dim_product", "dim_product"), ("fact_sales", "fact_sales")]
+
+
+def _status_rows(pairs, layer=None):
+    lead = f"'{layer}' AS layer, " if layer else ""
+    return "\nUNION ALL\n".join(
+        f"SELECT {lead}'{name}' AS table_name, 'ok' AS status, CAST(count(*) AS BIGINT) AS rows_written, "
+        f"CAST(NULL AS VARCHAR) AS error FROM {src}" for name, src in pairs)
+
+
+LOAD_BRONZE_SQL = _status_rows(_BRONZE)
+LOAD_SILVER_SQL = with_steps(_status_rows(_SILVER), "silver_customers", "silver_products", "silver_sales",
+                             "silver_demographics", "silver_locations")
+LOAD_GOLD_SQL = with_steps(_status_rows(_GOLD), "fact_sales")
+FULL_REFRESH_LOAD_SQL = with_steps(
+    "\nUNION ALL\n".join([_status_rows(_BRONZE, "bronze"), _status_rows(_SILVER, "silver"), _status_rows(_GOLD, "gold")]),
+    "fact_sales", "silver_products", "silver_sales")
+
+STREAM_SALES_INGEST_SQL = step("silver_sales")
+
+STREAM_MONTHLY_REVENUE_SQL = with_steps("""
+SELECT CAST(date_trunc('month', sls_order_dt) AS DATE) AS order_month, CAST(count(*) AS BIGINT) AS lines,
+  CAST(sum(sls_sales) AS BIGINT) AS revenue
+FROM silver_sales GROUP BY 1
+""", "silver_sales")

@@ -52,7 +52,7 @@ def _text(c: Column) -> Column:
     return c.cast("string")
 
 
-def _column_stats(df: DataFrame, with_distinct: bool, skip_types=()) -> tuple[list[Column], list]:
+def _column_stats(df: DataFrame, skip_types=()) -> tuple[list[Column], list]:
     """Aggregate expressions per profiled column and, per column, how to read them back."""
     aggs: list[Column] = [F.count(F.lit(1)).alias("__rows")]
     plan = []
@@ -62,8 +62,6 @@ def _column_stats(df: DataFrame, with_distinct: bool, skip_types=()) -> tuple[li
         c = F.col(f"`{f.name}`")
         numeric, text = is_numeric(f.dataType), is_text(f.dataType)
         aggs.append(F.count(c).alias(f"__n{i}"))
-        if with_distinct:
-            aggs.append(F.count_distinct(c).alias(f"__d{i}"))
         if numeric:
             aggs.append(F.avg(c.cast("double")).alias(f"__avg{i}"))
             aggs.append(F.stddev_samp(c.cast("double")).alias(f"__sd{i}"))
@@ -90,7 +88,6 @@ def _profile_struct(i: int, f: T.StructField, numeric: bool, text: bool, fields:
         "null_count": (F.col("__rows") - F.col(f"__n{i}")).cast("long"),
         "non_null_count": F.col(f"__n{i}").cast("long"),
         "cnt": F.col(f"__n{i}").cast("long"),
-        "distinct_count": F.col(f"__d{i}").cast("long") if f"__d{i}" in fields else F.lit(None).cast("long"),
         "mean": F.col(f"__avg{i}") if numeric else _null_double(),
         "stddev": F.col(f"__sd{i}") if numeric else _null_double(),
         "min_value": _text(F.col(f"__min{i}")) if (numeric or text) else _null_string(),
@@ -105,21 +102,48 @@ def _unpivot(agg_row: DataFrame, plan, columns: Sequence[str]) -> DataFrame:
     return agg_row.select(F.inline(F.array(*structs))).select(*columns)
 
 
+def _distinct_key(c: Column, t: T.DataType) -> Column:
+    """A text form of a value that is equal exactly when the values are equal."""
+    if isinstance(t, (T.FloatType, T.DoubleType)):
+        c = F.when(c == 0, F.lit(0.0)).otherwise(c.cast("double"))
+    return c.cast("string")
+
+
+def distinct_counts(df: DataFrame) -> DataFrame:
+    """Exact distinct non-NULL values per column, as rows (column_name, distinct_count).
+
+    The table is unpivoted to (column, value) pairs and counted with two hash
+    aggregations; the first is applied inside each task before the shuffle, so repeated
+    values never travel. This avoids the row expansion and sort-based aggregation that
+    several ``count(DISTINCT ...)`` in one aggregate would plan.
+    """
+    pairs = F.array(*[F.struct(F.lit(f.name).alias("k"), _distinct_key(F.col(f"`{f.name}`"), f.dataType).alias("v"))
+                      for f in df.schema.fields])
+    values = df.select(F.inline(pairs)).where(F.col("v").isNotNull()).distinct()
+    counts = values.groupBy("k").agg(F.count(F.lit(1)).cast("long").alias("distinct_count"))
+    return counts.withColumnRenamed("k", "column_name")
+
+
 def summary_stats(df: DataFrame) -> DataFrame:
     """Per numeric or text column: non-NULL count, mean, sample stddev, min and max as text.
 
     Date, timestamp and boolean columns are skipped.
     """
     skip = (T.DateType, T.TimestampType, T.TimestampNTZType, T.BooleanType)
-    aggs, plan = _column_stats(df, with_distinct=False, skip_types=skip)
+    aggs, plan = _column_stats(df, skip_types=skip)
     return _unpivot(df.agg(*aggs), plan, ["column_name", "cnt", "mean", "stddev", "min_value", "max_value"])
 
 
 def table_profile(df: DataFrame) -> DataFrame:
     """One row per column: type, row and NULL counts, exact distinct count, statistics."""
-    aggs, plan = _column_stats(df, with_distinct=True)
-    return _unpivot(df.agg(*aggs), plan, ["column_name", "data_type", "row_count", "null_count", "distinct_count",
-                                           "mean", "stddev", "min_value", "max_value"])
+    aggs, plan = _column_stats(df)
+    stats = _unpivot(df.agg(*aggs), plan, ["column_name", "data_type", "row_count", "null_count",
+                                            "mean", "stddev", "min_value", "max_value"])
+    # Both sides have one row per column, so the join is tiny.
+    joined = stats.join(F.broadcast(distinct_counts(df)), "column_name", "left")
+    return joined.select("column_name", "data_type", "row_count", "null_count",
+                         F.coalesce("distinct_count", F.lit(0)).cast("long").alias("distinct_count"),
+                         "mean", "stddev", "min_value", "max_value")
 
 
 def quality_profile(df: DataFrame, key: str | None = None) -> DataFrame:
@@ -128,7 +152,7 @@ def quality_profile(df: DataFrame, key: str | None = None) -> DataFrame:
     ``duplicate_keys`` is filled on the ``key`` column only: the number of distinct key
     values (NULL counts as one) that occur in more than one row.
     """
-    aggs, plan = _column_stats(df, with_distinct=False)
+    aggs, plan = _column_stats(df)
     cols = ["column_name", "data_type", "row_count", "null_count", "non_null_count", "mean", "stddev",
             "min_value", "max_value"]
     prof = _unpivot(df.agg(*aggs), plan, cols)

@@ -58,8 +58,9 @@ def misra_gries(batches: Iterator[pd.DataFrame], column: str, k: int) -> Iterato
         if len(counters) > k:
             cut = sorted(counters.values(), reverse=True)[k]
             counters = {key: n - cut for key, n in counters.items() if n > cut}
-    yield pd.DataFrame({column: list(counters.keys()), "count": list(counters.values())},
-                       columns=[column, "count"]).astype({"count": "int64"})
+    if counters:
+        yield pd.DataFrame({column: pd.Series(list(counters.keys()), dtype=object),
+                            "count": pd.Series(list(counters.values()), dtype="int64")})
 
 
 def heavy_hitters(df: DataFrame, column: str, threshold: float) -> DataFrame:

@@ -154,3 +154,10 @@ def test_trend_forecast_extends_a_line(spark):
     assert out[("A", dt.date(2025, 1, 1))] == 230
     assert out[("A", dt.date(2025, 2, 1))] == 240
     assert ("B", dt.date(2025, 2, 1)) in out
+
+
+def test_heavy_hitters_with_empty_partitions(spark):
+    # Made-up keys spread over more partitions than rows, so most partitions are empty.
+    df = spark.createDataFrame([("a",), ("a",), ("b",)], "sls_prd_key string").repartition(16)
+    got = {r["sls_prd_key"]: r["approx_lines"] for r in sketches.heavy_hitters(df, "sls_prd_key", 0.4).collect()}
+    assert got == {"a": 2}

@@ -3,10 +3,9 @@
 ``row_number()`` over an unpartitioned window moves every row into one task. Here the
 rows are range-partitioned on the sort order and sorted within each partition, then
 checkpointed so the partition layout is fixed (range bounds are sampled and could move
-if the plan were run again). Per-partition row counts form a table with one row per
-partition; its running sum gives each partition's first key. That table's size is
-bounded by the partition count, so it is broadcast. Each row's key is its partition's
-offset plus its position within the partition.
+if the plan were run again). One row count per partition is collected; their running sum
+gives each partition's first key, held as a literal array whose length is the partition
+count. Each row's key is its partition's offset plus its position within the partition.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.session import ensure_checkpoint_dir
@@ -30,25 +29,30 @@ class Keyed:
     rows: int
 
 
+def partition_offsets(staged: DataFrame) -> tuple[list[int], int]:
+    """Rows before each partition of ``staged`` (in partition order) and the total.
+
+    One count per partition is collected, so the driver receives a list whose length is
+    the partition count, independent of the data size.
+    """
+    counts = dict(staged.groupBy(F.spark_partition_id().alias("p")).count().collect())
+    n = max(counts) + 1 if counts else 0
+    offsets, running = [], 0
+    for p in range(n):
+        offsets.append(running)
+        running += counts.get(p, 0)
+    return offsets, running
+
+
 def dense_key(df: DataFrame, name: str, order: Sequence[Column], partitions: int | None = None) -> Keyed:
     """Prepend column ``name`` numbering the rows 1..N without gaps in ``order``."""
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     staged = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
-    located = (staged
-               .withColumn("__pid", F.spark_partition_id())
-               .withColumn("__pos", F.monotonically_increasing_id()
-                           - F.shiftleft(F.col("__pid").cast("long"), _POSITION_BITS)))
-    counts = staged.groupBy(F.spark_partition_id().alias("__pid")).agg(F.count(F.lit(1)).alias("__n"))
-    # One row per partition: small by construction, so the running sum and the collect are cheap.
-    offsets = counts.withColumn(
-        "__offset",
-        F.coalesce(F.sum("__n").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)),
-    ).checkpoint(eager=True)
-    total = offsets.agg(F.sum("__n")).first()[0] or 0
-    numbered = (located.join(F.broadcast(offsets.select("__pid", "__offset")), "__pid")
-                .withColumn(name, (F.col("__offset") + F.col("__pos") + 1).cast("long"))
-                .drop("__pid", "__pos", "__offset"))
-    return Keyed(numbered.select(name, *df.columns), int(total))
+    offsets, total = partition_offsets(staged)
+    pid = F.spark_partition_id()
+    position = F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), _POSITION_BITS)
+    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), pid + 1)
+    numbered = staged.select((offset + position + 1).cast("long").alias(name), *df.columns)
+    return Keyed(numbered, int(total))

@@ -28,7 +28,9 @@ def running_sum(df: DataFrame, value: str, name: str, order: Sequence[Column],
     """Add ``name`` = sum of ``value`` over this row and every earlier row in ``order``.
 
     ``order`` must be a total order (include a unique tie-breaker), so the running sum
-    is well defined.
+    is well defined. Each partition's total is collected (one number per partition) and
+    turned into a literal offset array; the in-partition running sum is a window over
+    the partition's rows in their stored order.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
@@ -37,17 +39,15 @@ def running_sum(df: DataFrame, value: str, name: str, order: Sequence[Column],
               .withColumn("__pid", F.spark_partition_id())
               .withColumn("__pos", F.monotonically_increasing_id())
               .checkpoint(eager=True))
-    totals = (staged.groupBy("__pid").agg(F.sum(value).alias("__part_sum"))
-              .withColumn("__offset", F.coalesce(
-                  F.sum("__part_sum").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)),
-                  F.lit(0)))
-              .select("__pid", "__offset"))
+    sums = dict(staged.groupBy("__pid").agg(F.sum(value)).collect())
+    offsets, acc = [], 0
+    for p in range(max(sums) + 1 if sums else 0):
+        offsets.append(acc)
+        acc += sums.get(p) or 0
+    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("__pid") + 1)
     within = Window.partitionBy("__pid").orderBy("__pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = (staged.withColumn("__local", F.sum(value).over(within))
-           .join(F.broadcast(totals), "__pid")
-           .withColumn(name, F.col("__offset") + F.coalesce(F.col("__local"), F.lit(0)))
-           .drop("__pid", "__pos", "__local", "__offset"))
-    return out
+    return (staged.withColumn(name, offset + F.coalesce(F.sum(value).over(within), F.lit(0)))
+            .drop("__pid", "__pos"))
 
 
 def top_k(df: DataFrame, k: int, order: Sequence[Column], rank_name: str = "rank") -> DataFrame:

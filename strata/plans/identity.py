@@ -5,7 +5,8 @@ row links its customer id to its number. Clusters are the connected components o
 graph, found with iterated minimum-label propagation plus pointer jumping: each round
 every node takes the smallest label among itself and its neighbours, then the label of
 its label. Rounds repeat until no label changes, so chains of any length are followed to
-the end; the labels table is checkpointed every round to keep the plan short.
+the end; the labels table is checkpointed every round to keep the plan short. Nodes are
+numbered first, so every round aggregates long ids with hash aggregation.
 """
 
 from __future__ import annotations
@@ -16,26 +17,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.rules import normalise_customer_number
+from strata.operators.keys import dense_key
 from strata.session import ensure_checkpoint_dir
 from strata.sources.tables import read_sources
 
 _NUMBER, _ID = "N:", "I:"
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Label every node with the smallest node of its connected component.
-
-    ``nodes`` has one string column ``node``; ``edges`` has ``src`` and ``dst``. Returns
-    ``node`` and ``component``.
-    """
-    ensure_checkpoint_dir(nodes.sparkSession)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    adjacency = both.where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
-    labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint(eager=True)
+def _propagate(adjacency: DataFrame, labels: DataFrame) -> DataFrame:
+    """Iterate minimum-label propagation and pointer jumping on long ids until stable."""
     while True:
         offered = (adjacency.join(labels.withColumnRenamed("node", "dst"), "dst")
                    .select(F.col("src").alias("node"), "label"))
-        proposed = (labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label")))
+        proposed = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
         parent = proposed.select(F.col("node").alias("label"), F.col("label").alias("grand"))
         jumped = (proposed.join(parent, "label", "left")
                   .select("node", F.least(F.col("label"), F.coalesce("grand", "label")).alias("label"))
@@ -44,7 +38,30 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
                    .where(F.col("label") != F.col("old")).limit(1).count())
         labels = jumped
         if changed == 0:
-            return labels.withColumnRenamed("label", "component")
+            return labels
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Label every node with the smallest node of its connected component.
+
+    ``nodes`` has one string column ``node``; ``edges`` has ``src`` and ``dst``. Returns
+    ``node``, ``node_id`` and ``component_id``, where ids number the nodes 1..N in
+    ascending text order, so the smallest id of a component is its smallest node and
+    the propagation aggregates long values only.
+    """
+    ensure_checkpoint_dir(nodes.sparkSession)
+    all_nodes = (nodes.select("node").unionByName(edges.select(F.col("src").alias("node")))
+                 .unionByName(edges.select(F.col("dst").alias("node"))).where(F.col("node").isNotNull()).distinct())
+    ids = dense_key(all_nodes, "node_id", [F.col("node").asc()]).df.checkpoint(eager=True)
+    src_ids = ids.select(F.col("node").alias("src"), F.col("node_id").alias("s"))
+    dst_ids = ids.select(F.col("node").alias("dst"), F.col("node_id").alias("d"))
+    pairs = edges.join(src_ids, "src").join(dst_ids, "dst").select("s", "d")
+    both = pairs.select(F.col("s").alias("src"), F.col("d").alias("dst")).unionByName(
+        pairs.select(F.col("d").alias("src"), F.col("s").alias("dst")))
+    adjacency = both.where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
+    labels = _propagate(adjacency, ids.select(F.col("node_id").alias("node"), F.col("node_id").alias("label")))
+    return (ids.join(labels.select(F.col("node").alias("node_id"), F.col("label").alias("component_id")), "node_id")
+            .select("node", "node_id", "component_id"))
 
 
 def identity_clusters_from(cust_info: DataFrame, cust_az12: DataFrame, loc_a101: DataFrame) -> DataFrame:
@@ -62,13 +79,18 @@ def identity_clusters_from(cust_info: DataFrame, cust_az12: DataFrame, loc_a101:
              .where(F.col("dst").isNotNull()))
     comp = connected_components(nodes, edges)
     is_number = F.col("node").startswith(_NUMBER)
-    sizes = comp.groupBy("component").agg(
-        F.min(F.when(is_number, F.col("node").substr(F.lit(len(_NUMBER) + 1), F.lit(2**31 - 1)))).alias("cluster_key"),
+    number = F.col("node").substr(F.lit(len(_NUMBER) + 1), F.lit(2**31 - 1))
+    # Node ids follow text order and every number shares one prefix, so the smallest
+    # number id of a component names its smallest customer number.
+    sizes = comp.groupBy("component_id").agg(
+        F.min(F.when(is_number, F.col("node_id"))).alias("__key_id"),
         F.count(F.when(~is_number, 1)).alias("cluster_ids"),
         F.count(F.when(is_number, 1)).alias("cluster_numbers"))
-    return (comp.where(is_number).join(sizes, "component")
-            .select(F.col("node").substr(F.lit(len(_NUMBER) + 1), F.lit(2**31 - 1)).alias("customer_number"),
-                    "cluster_key", F.col("cluster_ids").cast("long"), F.col("cluster_numbers").cast("long")))
+    names = comp.where(is_number).select(F.col("node_id").alias("__key_id"), number.alias("cluster_key"))
+    numbers = comp.where(is_number).select(number.alias("customer_number"), "component_id")
+    return (numbers.join(sizes, "component_id").join(names, "__key_id")
+            .select("customer_number", "cluster_key", F.col("cluster_ids").cast("long"),
+                    F.col("cluster_numbers").cast("long")))
 
 
 def customer_identity_clusters(spark: SparkSession, root: str) -> DataFrame:

@@ -100,7 +100,9 @@ def test_connected_components_long_chain(spark):
     chain = [(f"n{i:04d}", f"n{i + 1:04d}") for i in range(299)]
     edges = spark.createDataFrame(chain + [("x1", "x2")], "src string, dst string")
     nodes = spark.createDataFrame([(f"n{i:04d}",) for i in range(300)] + [("x1",), ("x2",), ("z",)], "node string")
-    comp = {r["node"]: r["component"] for r in identity.connected_components(nodes, edges).collect()}
+    rows = identity.connected_components(nodes, edges).collect()
+    name = {r["node_id"]: r["node"] for r in rows}
+    comp = {r["node"]: name[r["component_id"]] for r in rows}
     assert set(comp[f"n{i:04d}"] for i in range(300)) == {"n0000"}
     assert comp["x1"] == comp["x2"] == "x1"
     assert comp["z"] == "z"

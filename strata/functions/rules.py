@@ -38,12 +38,18 @@ def is_blank(c: Column | str) -> Column:
     return c.isNull() | (F.trim(c) == F.lit(""))
 
 
-def decode_prefix(c: Column | str, mapping: Mapping[str, str], default: str = UNKNOWN) -> Column:
-    """Decode by the leading characters of the upper-cased value; the value is not trimmed."""
+def decode_prefix(c: Column | str, mapping: Mapping[str, str], default: str = UNKNOWN,
+                  trim: bool = False) -> Column:
+    """Decode by the leading characters of the upper-cased value.
+
+    The value is matched untrimmed by default, so ``' M'`` is not ``'M'``; ``trim=True``
+    removes surrounding spaces first.
+    """
     c = _col(c)
+    key = F.upper(F.trim(c)) if trim else F.upper(c)
     expr = F.when(is_blank(c), F.lit(default))
     for prefix, value in mapping.items():
-        expr = expr.when(F.upper(c).startswith(prefix), F.lit(value))
+        expr = expr.when(key.startswith(prefix), F.lit(value))
     return expr.otherwise(F.lit(default))
 
 
@@ -89,15 +95,34 @@ def strip_chars(c: Column | str, chars: str) -> Column:
     return F.translate(_col(c), chars, "")
 
 
-def in_order(*cols: Column | str) -> Column:
-    """True when every column is non-NULL and each is <= the next; otherwise false."""
+def in_order(*cols: Column | str, open_ended_ok: bool = False) -> Column:
+    """True when every column is non-NULL and each is <= the next; otherwise false.
+
+    With ``open_ended_ok`` a NULL last column counts as an open end, so an open
+    version range is valid.
+    """
     cs = [_col(c) for c in cols]
+    if open_ended_ok:
+        *head, last = cs
+        return F.when(last.isNull(), in_order(*head) if len(head) > 1 else head[0].isNotNull()) \
+            .otherwise(in_order(*cs))
     cond = cs[0] <= cs[1]
     for a, b in zip(cs[1:], cs[2:]):
         cond = cond & (a <= b)
     return F.coalesce(cond, F.lit(False))
 
 
+def fill_null(c: Column | str, value) -> Column:
+    """``value`` where the column is NULL; other values, negatives included, pass."""
+    return F.coalesce(_col(c), F.lit(value))
+
+
+def as_date(c: Column | str, strict: bool = True) -> Column:
+    """Cast to a date; ``strict=False`` turns malformed text into NULL instead of an error."""
+    c = _col(c)
+    return c.cast("date") if strict else c.try_cast("date")
+
+
 def is_open(end: Column | str) -> Column:
     """True when a version's end date is NULL."""
     return _col(end).isNull()

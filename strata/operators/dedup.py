@@ -36,3 +36,13 @@ def tie_break(df: DataFrame, exclude: Sequence[str], nulls_last: bool = True) ->
     """Ascending sort on every column not in ``exclude``, to make a choice deterministic."""
     cols = [c for c in df.columns if c not in set(exclude)]
     return [F.col(c).asc_nulls_last() if nulls_last else F.col(c).asc_nulls_first() for c in cols]
+
+
+def current_rows(df: DataFrame, end: str) -> DataFrame:
+    """Keep rows whose end date is NULL (the open, current versions)."""
+    return df.where(F.col(end).isNull())
+
+
+def project(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Select, order and rename columns: ``{new_name: old_name}`` in output order."""
+    return df.select(*[F.col(old).alias(new) for new, old in mapping.items()])

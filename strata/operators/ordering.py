@@ -70,3 +70,9 @@ def top_k_per_group(df: DataFrame, groups: Sequence[str], k: int, order: Sequenc
     """
     w = Window.partitionBy(*groups).orderBy(*order)
     return df.withColumn(rank_name, F.row_number().over(w).cast("int")).where(F.col(rank_name) <= k)
+
+
+def newest_first(df: DataFrame, c: str, n: int | None = None, tie_break: Sequence[str] = ()) -> DataFrame:
+    """Rows by ``c`` descending with NULLs last, then ``tie_break`` ascending; the first ``n``."""
+    out = df.orderBy(F.col(c).desc_nulls_last(), *[F.col(t).asc_nulls_last() for t in tie_break])
+    return out.limit(n) if n is not None else out

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -54,20 +55,30 @@ def _status_frame(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(rows, STATUS_SCHEMA)
 
 
-def run_bronze(spark: SparkSession, source_root: str, warehouse: str, fmt: str = "parquet",
-               out_fmt: str = "parquet") -> list[tuple]:
-    """Land every source unchanged; return (table_name, status, rows_written, error) tuples."""
+def publish(tables: dict[str, Callable[[], DataFrame]], warehouse: str, layer: str,
+            fmt: str = "parquet") -> list[tuple]:
+    """Write each table of a layer in full, isolating failures.
+
+    ``tables`` maps a table name to a function building its DataFrame, so a failure while
+    reading or planning a table is caught like a failure while writing it. Returns one
+    (table_name, status, rows_written, error) tuple per table, in order.
+    """
     out = []
-    for source in schemas.SOURCES:
-        name = schemas.bronze_name(source)
+    for name, build in tables.items():
         try:
-            df = read_source(spark, source_root, source, fmt)
-            out.append(_ok(name, write_table(df, table_path(warehouse, "bronze", name), out_fmt)))
-        except Exception as err:  # a failing source must not stop the others
+            out.append(_ok(name, write_table(build(), table_path(warehouse, layer, name), fmt)))
+        except Exception as err:  # one failing table must not stop the others
             out.append(_failed(name, err))
     return out
 
 
+def run_bronze(spark: SparkSession, source_root: str, warehouse: str, fmt: str = "parquet",
+               out_fmt: str = "parquet") -> list[tuple]:
+    """Land every source unchanged; return (table_name, status, rows_written, error) tuples."""
+    builders = {schemas.bronze_name(s): (lambda s=s: read_source(spark, source_root, s, fmt)) for s in schemas.SOURCES}
+    return publish(builders, warehouse, "bronze", out_fmt)
+
+
 def run_silver(spark: SparkSession, warehouse: str, as_of: dt.date = silver.DEFAULT_AS_OF,
                fmt: str = "parquet") -> list[tuple]:
     """Clean every bronze table into the silver table of the same name."""
@@ -79,15 +90,12 @@ def run_silver(spark: SparkSession, warehouse: str, as_of: dt.date = silver.DEFA
         "loc_a101": silver.clean_locations,
         "px_cat_g1v2": lambda df: df,
     }
-    out = []
-    for source, clean in cleaners.items():
-        name = schemas.bronze_name(source)
-        try:
-            bronze = read_table(spark, table_path(warehouse, "bronze", name), fmt)
-            out.append(_ok(name, write_table(clean(bronze), table_path(warehouse, "silver", name), fmt)))
-        except Exception as err:
-            out.append(_failed(name, err))
-    return out
+    builders = {
+        schemas.bronze_name(source): (lambda source=source, clean=clean: clean(
+            read_table(spark, table_path(warehouse, "bronze", schemas.bronze_name(source)), fmt)))
+        for source, clean in cleaners.items()
+    }
+    return publish(builders, warehouse, "silver", fmt)
 
 
 def _silver_tables(spark: SparkSession, warehouse: str, fmt: str) -> dict[str, DataFrame]:

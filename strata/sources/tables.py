@@ -62,3 +62,69 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "ove
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
     return int(obs.get.get("rows", 0))
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read a headed CSV; with no schema the types are inferred (an extra pass over the file)."""
+    if schema is not None:
+        return read_with_schema(spark, path, schema, "csv")
+    return (spark.read.option("header", True).option("inferSchema", True)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .option("escape", '"').csv(path))
+
+
+def ingest_manifest(spark: SparkSession, root: str, manifest: dict[str, list[str]], fmt: str = "csv",
+                    schemas_by_entity: dict[str, T.StructType] | None = None) -> dict[str, DataFrame]:
+    """Map each ``<root>/<system>/<entity>.<fmt>`` to a table ``<system>_<entity>`` (lower case).
+
+    Rows are unchanged; declared schemas are used where given, else CSV types are inferred.
+    """
+    out = {}
+    for system, entities in manifest.items():
+        for entity in entities:
+            path = f"{root.rstrip('/')}/{system}/{entity}.{fmt}"
+            schema = (schemas_by_entity or {}).get(entity.lower())
+            if fmt == "csv":
+                df = read_csv(spark, path, schema)
+            else:
+                df = read_with_schema(spark, path, schema, fmt) if schema else spark.read.format(fmt).load(path)
+            out[f"{system}_{entity}".lower()] = df
+    return out
+
+
+def read_layer(spark: SparkSession, warehouse: str, layer: str, names, fmt: str = "parquet") -> dict[str, DataFrame]:
+    """Open the named tables of a layer lazily; a missing table raises at once."""
+    return {n: spark.read.format(fmt).load(f"{warehouse.rstrip('/')}/{layer}/{n}") for n in names}
+
+
+def promote(spark: SparkSession, warehouse: str, name: str, from_layer: str, to_layer: str,
+            fmt: str = "parquet") -> int:
+    """Copy a table unchanged from one layer to the next; returns the rows written."""
+    src = read_layer(spark, warehouse, from_layer, [name], fmt)[name]
+    return write_table(src, f"{warehouse.rstrip('/')}/{to_layer}/{name}", fmt)
+
+
+def sql(spark: SparkSession, text: str, **frames: DataFrame) -> DataFrame:
+    """Run Spark SQL where ``{name}`` placeholders refer to the given DataFrames."""
+    return spark.sql(text, **frames)
+
+
+def enforce_schema(df: DataFrame, schema: T.StructType, reject_column: str = "reject_reason"):
+    """Split text rows into rows that convert to ``schema`` and rejected rows with a reason.
+
+    ``df`` holds the columns of ``schema`` as text. A non-empty value that does not
+    convert rejects its row; the reason names the first such column. Returns
+    ``(good, rejected)``; ``rejected`` keeps the original text and adds ``reject_column``.
+    """
+    typed = {f.name: F.col(f.name).try_cast(f.dataType) for f in schema.fields}
+    reason = None
+    for f in schema.fields:
+        bad = F.col(f.name).isNotNull() & (F.trim(F.col(f.name)) != "") & typed[f.name].isNull()
+        expr = F.lit(f"bad_value:{f.name}")
+        reason = F.when(bad, expr) if reason is None else reason.when(bad, expr)
+    checked = df.withColumn(reject_column, reason)
+    good = checked.where(F.col(reject_column).isNull()).select(
+        *[F.when(F.trim(F.col(f.name)) == "", F.lit(None).cast(f.dataType)).otherwise(typed[f.name]).alias(f.name)
+          for f in schema.fields])
+    rejected = checked.where(F.col(reject_column).isNotNull())
+    return good, rejected

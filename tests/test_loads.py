@@ -74,3 +74,11 @@ def test_gold_load_reports_a_failed_dimension(spark, sf0001):
     rows = {r[0]: r for r in loads.run_gold(spark, wh)}
     assert rows["dim_product"][1] == "failed"
     assert rows["fact_sales"][1] == "failed"
+
+
+def test_gold_gate_refuses_duplicate_natural_keys(spark, sf0001):
+    wh = tempfile.mkdtemp(prefix="strata-test-wh-")
+    loads.run_bronze(spark, sf0001, wh)
+    loads.run_silver(spark, wh)
+    rows = loads.run_gold(spark, wh, require_unique_keys=True)
+    assert all(r[1] == "failed" and "natural key" in r[3] for r in rows)

@@ -80,5 +80,9 @@ def test_gold_gate_refuses_duplicate_natural_keys(spark, sf0001):
     wh = tempfile.mkdtemp(prefix="strata-test-wh-")
     loads.run_bronze(spark, sf0001, wh)
     loads.run_silver(spark, wh)
+    # Append a made-up second location row for an existing customer number.
+    path = loads.table_path(wh, "silver", "source_erp_loc_a101")
+    one = read_table(spark, path).limit(1).collect()[0]
+    spark.createDataFrame([(one["CID"], "Elsewhere")], "CID string, CNTRY string").write.mode("append").parquet(path)
     rows = loads.run_gold(spark, wh, require_unique_keys=True)
     assert all(r[1] == "failed" and "natural key" in r[3] for r in rows)

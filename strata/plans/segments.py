@@ -1,10 +1,11 @@
 """Behavioural customer segments: k-means on recency, frequency and spend.
 
-Features are standardised over all buying customers. Lloyd's algorithm runs as Spark
-aggregations: each round assigns every customer to its nearest centroid with a column
-expression over the k centroids (k small literals) and recomputes centroids with one
-``groupBy``; only k centroid rows reach the driver. Rounds repeat until the centroids
-stop moving, so the final assignment is consistent with the final centroids.
+Features are standardised over all buying customers. Spark ML's k-means provides the
+starting centroids; exact Lloyd rounds then run as Spark aggregations: each round assigns
+every customer to its nearest centroid (the k centroids travel as a broadcast one-row
+table) and recomputes the centroids with one global conditional aggregate, so only k
+centroids reach the driver. Rounds repeat until the centroids stop moving, so the final
+assignment is consistent with the final centroids.
 """
 
 from __future__ import annotations
@@ -40,23 +41,52 @@ def standardised_features(rfm: DataFrame) -> DataFrame:
 
 
 def _sq_dist(center) -> Column:
-    return reduce(lambda a, b: a + b, [(F.col(c) - F.lit(float(v))) ** 2 for c, v in zip(FEATURES, center)])
+    """Squared distance to a centroid given as numbers or as a sequence of columns."""
+    return reduce(lambda a, b: a + b, [(F.col(c) - (v if isinstance(v, Column) else F.lit(float(v)))) ** 2
+                                       for c, v in zip(FEATURES, center)])
+
+
+def _center_columns(i: int) -> list[Column]:
+    return [F.col(f"__c{i}_{c}") for c in FEATURES]
 
 
 def _assign(points: DataFrame, centers: list[tuple]) -> DataFrame:
-    dists = [_sq_dist(c) for c in centers]
+    """Nearest centroid per point; ties go to the lower segment number.
+
+    The centroids arrive as a broadcast one-row table rather than literals, so every
+    round runs the same generated code instead of compiling new code.
+    """
+    spark = points.sparkSession
+    names = [f"__c{i}_{c}" for i in range(len(centers)) for c in FEATURES]
+    row = spark.createDataFrame([tuple(float(v) for center in centers for v in center)],
+                                ", ".join(f"{n} double" for n in names))
+    dists = [_sq_dist(_center_columns(i)) for i in range(len(centers))]
     best = F.lit(0)
     best_d = dists[0]
     for i, d in enumerate(dists[1:], start=1):
         best = F.when(d < best_d, F.lit(i)).otherwise(best)
         best_d = F.least(best_d, d)
-    return points.withColumn("segment", best.cast("int"))
+    return points.crossJoin(F.broadcast(row)).select(*points.columns, best.cast("int").alias("segment"))
+
+
+def _sums_by_segment(assigned: DataFrame, k: int, segment: Column) -> list:
+    """Member count and feature sums of each segment, from one global aggregate.
+
+    Conditional sums keep the round to a single pass with a one-row result per task,
+    instead of a keyed shuffle for k groups.
+    """
+    aggs = []
+    for i in range(k):
+        inside = segment == i
+        aggs.append(F.count(F.when(inside, 1)).alias(f"n{i}"))
+        aggs += [F.sum(F.when(inside, F.col(c))).alias(f"{c}_{i}") for c in FEATURES]
+    row = assigned.agg(*aggs).first()
+    return [(row[f"n{i}"], tuple(row[f"{c}_{i}"] for c in FEATURES)) for i in range(k)]
 
 
 def _centroids(assigned: DataFrame, k: int, previous: list[tuple]) -> list[tuple]:
-    rows = assigned.groupBy("segment").agg(*[F.avg(c).alias(c) for c in FEATURES]).collect()
-    found = {r["segment"]: tuple(r[c] for c in FEATURES) for r in rows}
-    centers = [found.get(i) for i in range(k)]
+    sums = _sums_by_segment(assigned, k, F.col("segment"))
+    centers = [tuple(v / n for v in total) if n else None for n, total in sums]
     if any(c is None for c in centers):
         # An empty segment restarts at the customer farthest from its own centroid.
         own = F.lit(0.0)
@@ -68,14 +98,14 @@ def _centroids(assigned: DataFrame, k: int, previous: list[tuple]) -> list[tuple
 
 
 def _initial_centers(points: DataFrame, k: int) -> list[tuple]:
-    """Means of the k quantile bands of x3 (spend), then of x2 where bands coincide."""
-    qs = [(i + 0.5) / k for i in range(k)]
-    marks = points.agg(F.percentile_approx("x3", qs, 10000).alias("q")).first()["q"]
-    centers = []
+    """Feature means of the k equal-count bands of x3 (spend); distinct points if bands tie."""
+    qs = [(i + 1) / k for i in range(k - 1)]
+    marks = points.agg(F.percentile_approx("x3", qs, 10000).alias("q")).first()["q"] if k > 1 else []
+    band = F.lit(0)
     for m in marks:
-        row = (points.orderBy(F.abs(F.col("x3") - F.lit(float(m))), F.col("customer_key"))
-               .select(*FEATURES).first())
-        centers.append(tuple(row))
+        band = band + F.when(F.col("x3") > F.lit(float(m)), 1).otherwise(0)
+    sums = _sums_by_segment(points, k, band)
+    centers = [tuple(v / n for v in total) for n, total in sums if n]
     distinct = list(dict.fromkeys(centers))
     if len(distinct) < k:
         extra = (points.select(*FEATURES).distinct().orderBy(*[F.col(c).desc() for c in FEATURES])
@@ -88,10 +118,27 @@ def _initial_centers(points: DataFrame, k: int) -> list[tuple]:
     return distinct[:k]
 
 
-def kmeans(points: DataFrame, k: int = 4) -> DataFrame:
-    """Assign each point (columns ``customer_key`` and ``FEATURES``) to one of ``k`` segments."""
+def _warm_start(points: DataFrame, k: int, seed: int) -> list[tuple]:
+    """Centroids from Spark ML's k-means (k-means|| start), used as the starting point."""
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import VectorAssembler
+
+    vectors = VectorAssembler(inputCols=FEATURES, outputCol="__v").transform(points)
+    model = KMeans(k=k, seed=seed, maxIter=200, tol=1e-9, featuresCol="__v").fit(vectors)
+    return list(dict.fromkeys(tuple(float(x) for x in c) for c in model.clusterCenters()))
+
+
+def kmeans(points: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
+    """Assign each point (columns ``customer_key`` and ``FEATURES``) to one of ``k`` segments.
+
+    Spark ML's k-means gives a near-converged start; exact Lloyd rounds then continue
+    until the centroids stop moving, so the returned assignment is a fixed point: every
+    point is nearest to the mean of its own segment.
+    """
     points = points.checkpoint(eager=True)
-    centers = _initial_centers(points, k)
+    centers = _warm_start(points, k, seed)
+    if len(centers) < k:
+        centers = _initial_centers(points, k)
     k = len(centers)
     for _ in range(_MAX_ROUNDS):
         assigned = _assign(points, centers)

@@ -125,6 +125,17 @@ def fact_from_dimensions(sales: DataFrame, dim_product: DataFrame, dim_customer:
     )
 
 
+def multiplying_rows(dim: DataFrame, key: str) -> DataFrame:
+    """Rows of ``dim`` whose non-NULL ``key`` occurs more than once.
+
+    A left lookup against these rows multiplies exactly the lines that a lookup against
+    the whole of ``dim`` multiplies, and leaves every other line single.
+    """
+    repeated = (dim.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+                .where(F.col("__n") > 1).select(key))
+    return dim.join(repeated, key, "left_semi")
+
+
 class Star:
     """The star over one set of cleaned sources; each dimension is numbered on first use.
 
@@ -166,17 +177,21 @@ class Star:
     def product_rows(self) -> int:
         return self._products()[1]
 
-    def _product_side(self, keyed: bool):
+    def _product_side(self, keyed: bool, columns: Sequence[str] = ()):
         if keyed:
             return self.dim_product, self.product_rows
         categories = self.tables["px_cat_g1v2"]
         attrs = product_attributes(self.tables["prd_info"], categories, category_rows=categories.count())
+        if not columns:
+            attrs = multiplying_rows(attrs, "product_number")
         return attrs, attrs.count()
 
-    def _customer_side(self, keyed: bool):
+    def _customer_side(self, keyed: bool, columns: Sequence[str] = ()):
         if keyed:
             return self.dim_customer, self.customer_rows
         attrs = customer_attributes(self.tables["cust_info"], self.tables["cust_az12"], self.tables["loc_a101"])
+        if not columns:
+            attrs = multiplying_rows(attrs, "customer_id")
         return attrs, attrs.count()
 
     def fact(self, product_columns: Sequence[str] = (), customer_columns: Sequence[str] = (),
@@ -187,10 +202,13 @@ class Star:
         numbering and its key column is left out. Lines meet the same dimension rows
         either way (open product versions by number, customers by id), so row counts,
         sums and attribute groupings are those of the fact; reports that never read a
-        surrogate key skip the numbering.
+        surrogate key skip the numbering. When no attribute of a dimension is read
+        either, only its rows whose natural key repeats are joined: a line matching one
+        row or none stays one line, so the result is unchanged, and the repeated rows
+        form a small table that can be broadcast even when the dimension cannot.
         """
-        products, p_rows = self._product_side(product_keys)
-        customers, c_rows = self._customer_side(customer_keys)
+        products, p_rows = self._product_side(product_keys, product_columns)
+        customers, c_rows = self._customer_side(customer_keys, customer_columns)
         return fact_from_dimensions(self.sales, products, customers, p_rows, c_rows,
                                     product_columns, customer_columns,
                                     product_key=product_keys, customer_key=customer_keys)

@@ -19,7 +19,7 @@ scheduled runs; a long-running deployment uses a processing-time trigger instead
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.plans.silver import clean_sales
@@ -71,13 +71,27 @@ def monthly_revenue_stream(spark: SparkSession, source: str, table: str, checkpo
     return _run(writer.start(), available_now)
 
 
+def utc_instant(wall_clock: Column) -> Column:
+    """The instant at which a time-zone-less wall-clock time is read as UTC.
+
+    Watermarks need a TIMESTAMP; formatting the wall clock as text and parsing it with an
+    explicit UTC offset keeps the result independent of the session time zone.
+    """
+    text = F.date_format(wall_clock, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+    return F.to_timestamp(F.concat(text, F.lit("Z")), "yyyy-MM-dd'T'HH:mm:ss.SSSSSSX")
+
+
+def utc_day(instant: Column) -> Column:
+    """The UTC calendar day of an instant, from epoch seconds (no session time zone)."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds(instant) / 86400).cast("int"))
+
+
 def windowed_revenue_of(cleaned: DataFrame, watermark: str = "3 days") -> DataFrame:
     """Revenue and lines per extraction day, finalised once the watermark passes the day."""
-    ts = F.col("sls_extract_ts").cast("timestamp")
-    return (cleaned.withColumn("__ts", ts).withWatermark("__ts", watermark)
+    return (cleaned.withColumn("__ts", utc_instant(F.col("sls_extract_ts"))).withWatermark("__ts", watermark)
             .groupBy(F.window("__ts", "1 day").alias("w"))
             .agg(F.count(F.lit(1)).alias("lines"), F.sum("sls_sales").cast("long").alias("revenue"))
-            .select(F.to_date(F.col("w.start")).alias("extract_day"), "lines", "revenue"))
+            .select(utc_day(F.col("w.start")).alias("extract_day"), "lines", "revenue"))
 
 
 def windowed_revenue_stream(spark: SparkSession, source: str, sink: str, checkpoint: str, watermark: str = "3 days",

@@ -60,3 +60,18 @@ def test_windowed_revenue_emits_final_days(spark, sf001):
     for day, v in got.items():
         assert v == batch[day]
         assert (latest - day).days >= 3
+
+
+def test_day_windows_ignore_the_session_time_zone(spark):
+    import datetime as dt
+
+    rows = [(dt.datetime(2024, 1, 1, 0, 30),), (dt.datetime(2024, 1, 1, 23, 59, 59, 999999),)]
+    df = spark.createDataFrame(rows, "t timestamp_ntz")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/New_York", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            days = [r[0] for r in df.select(sales.utc_day(sales.utc_instant(F.col("t")))).collect()]
+            assert days == [dt.date(2024, 1, 1), dt.date(2024, 1, 1)], zone
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

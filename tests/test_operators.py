@@ -93,3 +93,14 @@ def test_range_lookup_picks_the_valid_version(spark):
     got = sorted((r["d"] or dt.date(1, 1, 1), r["v"]) for r in out)
     assert got == [(dt.date(1, 1, 1), None), (dt.date(2024, 1, 1), None), (dt.date(2024, 1, 5), 1),
                    (dt.date(2024, 3, 1), 2)]
+
+
+def test_core_plans_stay_in_the_jvm(spark, sf001):
+    from strata.plans import gold, reports, silver
+
+    star = gold.build_star(spark, sf001)
+    for df in (silver.silver_sales(spark, sf001), silver.silver_customers(spark, sf001), star.fact(),
+               reports.revenue_by_category_line(spark, sf001), reports.sales_by_country(spark, sf001)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        for python_node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
+            assert python_node not in plan

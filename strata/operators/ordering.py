@@ -25,7 +25,13 @@ def position(df: DataFrame, name: str, order: Sequence[Column]) -> tuple[DataFra
 
 def running_sum(df: DataFrame, value: str, name: str, order: Sequence[Column],
                 partitions: int | None = None) -> DataFrame:
-    """Add ``name`` = sum of ``value`` over this row and every earlier row in ``order``.
+    """Add ``name`` = sum of ``value`` over this row and every earlier row in ``order``."""
+    return running_sum_and_total(df, value, name, order, partitions)[0]
+
+
+def running_sum_and_total(df: DataFrame, value: str, name: str, order: Sequence[Column],
+                          partitions: int | None = None) -> tuple[DataFrame, int]:
+    """A running sum as in ``running_sum``, and the sum of ``value`` over all rows.
 
     ``order`` must be a total order (include a unique tie-breaker), so the running sum
     is well defined. Each partition's total is collected (one number per partition) and
@@ -46,8 +52,8 @@ def running_sum(df: DataFrame, value: str, name: str, order: Sequence[Column],
         acc += sums.get(p) or 0
     offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("__pid") + 1)
     within = Window.partitionBy("__pid").orderBy("__pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (staged.withColumn(name, offset + F.coalesce(F.sum(value).over(within), F.lit(0)))
-            .drop("__pid", "__pos"))
+    out = staged.withColumn(name, offset + F.coalesce(F.sum(value).over(within), F.lit(0))).drop("__pid", "__pos")
+    return out, acc
 
 
 def top_k(df: DataFrame, k: int, order: Sequence[Column], rank_name: str = "rank") -> DataFrame:

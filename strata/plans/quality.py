@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions import rules
@@ -85,26 +85,29 @@ def gold_quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 # --- raw-source scorecard --------------------------------------------------------------
 
-def _blank_cells(df: DataFrame) -> Column:
-    text = [f.name for f in df.schema.fields if profile.is_text(f.dataType)]
-    terms = [F.count(F.when(F.col(c).isNotNull() & (F.trim(F.col(c)) == ""), 1)) for c in text]
-    return reduce(lambda a, b: a + b, terms, F.lit(0)).cast("long")
-
-
 def scorecard_row(name: str, df: DataFrame) -> DataFrame:
-    """One quality row for a raw table keyed on its first column."""
+    """One quality row for a raw table keyed on its first column.
+
+    Counting whole-row groups gives rows, distinct rows, NULL keys and blank cells in one
+    pass; duplicated key values need a second grouping on the key.
+    """
     key = df.columns[0]
-    basics = df.agg(F.count(F.lit(1)).alias("rows"),
-                    F.count(F.when(F.col(key).isNull(), 1)).alias("null_keys"),
-                    _blank_cells(df).alias("blank_text_cells"))
-    distinct = df.distinct().agg(F.count(F.lit(1)).alias("__distinct"))
-    dup_keys = (df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-                .where(F.col("__n") > 1).agg(F.count(F.lit(1)).alias("duplicate_key_values")))
-    row = basics.crossJoin(distinct).crossJoin(dup_keys)
-    return row.select(F.lit(name).alias("table_name"), F.col("rows").cast("long"),
-                      (F.col("rows") - F.col("__distinct")).cast("long").alias("repeated_rows"),
-                      F.col("null_keys").cast("long"), F.col("duplicate_key_values").cast("long"),
-                      "blank_text_cells")
+    text = [f.name for f in df.schema.fields if profile.is_text(f.dataType)]
+    blanks = reduce(lambda a, b: a + b,
+                    [F.when(F.col(c).isNotNull() & (F.trim(F.col(c)) == ""), 1).otherwise(0) for c in text], F.lit(0))
+    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+    basics = groups.agg(F.sum("__n").alias("rows"), F.count(F.lit(1)).alias("__distinct"),
+                        F.sum(F.when(F.col(key).isNull(), F.col("__n"))).alias("null_keys"),
+                        F.sum(blanks * F.col("__n")).alias("blank_text_cells"))
+    dup_keys = (df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__k"))
+                .where(F.col("__k") > 1).agg(F.count(F.lit(1)).alias("duplicate_key_values")))
+    row = basics.crossJoin(dup_keys)
+    zero = F.lit(0).cast("long")
+    return row.select(F.lit(name).alias("table_name"), F.coalesce(F.col("rows"), zero).cast("long").alias("rows"),
+                      F.coalesce(F.col("rows") - F.col("__distinct"), zero).cast("long").alias("repeated_rows"),
+                      F.coalesce(F.col("null_keys"), zero).cast("long").alias("null_keys"),
+                      F.col("duplicate_key_values").cast("long"),
+                      F.coalesce(F.col("blank_text_cells"), zero).cast("long").alias("blank_text_cells"))
 
 
 def source_quality_scorecard(spark: SparkSession, root: str) -> DataFrame:

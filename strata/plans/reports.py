@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions import rules
-from strata.operators.ordering import position, running_sum, top_k, top_k_per_group
+from strata.operators.ordering import position, running_sum, running_sum_and_total, top_k, top_k_per_group
 from strata.plans.gold import build_star
 from strata.plans.silver import DEFAULT_AS_OF, silver_sales
 
@@ -55,9 +55,10 @@ def revenue_by_category_line(spark: SparkSession, root: str) -> DataFrame:
 def yearly_category_growth(spark: SparkSession, root: str) -> DataFrame:
     """Revenue per category and order year, with the change against the category's previous year."""
     fact = build_star(spark, root).fact(["category_name"], product_keys=False, customer_keys=False)
+    # Small (categories x years); checkpointed so the self-join does not read the fact twice.
     yearly = (fact.where(F.col("order_date").isNotNull())
               .groupBy("category_name", F.year("order_date").alias("order_year"))
-              .agg(_revenue().alias("revenue")))
+              .agg(_revenue().alias("revenue"))).checkpoint(eager=True)
     prev = yearly.select(F.col("category_name").alias("__c"), (F.col("order_year") + 1).alias("__y"),
                          F.col("revenue").alias("prev_revenue"))
     joined = yearly.join(prev, yearly["category_name"].eqNullSafe(prev["__c"]) & (yearly["order_year"] == prev["__y"]),
@@ -78,22 +79,20 @@ def _product_revenue(spark: SparkSession, root: str, product_columns=()) -> Data
 def product_share_of_category(spark: SparkSession, root: str) -> DataFrame:
     """Each sold product's revenue and its share of its category's revenue."""
     per_product = _product_revenue(spark, root, ["category_name"])
-    per_category = (per_product.groupBy("category_name").agg(F.sum("revenue").cast("long").alias("category_revenue"))
-                    .withColumnRenamed("category_name", "__cat"))
-    joined = per_product.join(F.broadcast(per_category),
-                              per_product["category_name"].eqNullSafe(per_category["__cat"]))
-    return joined.select("product_key", "category_name", "revenue", "category_revenue",
-                         _ratio(F.col("revenue"), F.col("category_revenue")).alias("share"))
+    # One row per sold product: the window holds product rows, never sales lines.
+    category_revenue = F.sum("revenue").over(Window.partitionBy("category_name")).cast("long")
+    with_total = per_product.withColumn("category_revenue", category_revenue)
+    return with_total.select("product_key", "category_name", "revenue", "category_revenue",
+                             _ratio(F.col("revenue"), F.col("category_revenue")).alias("share"))
 
 
 def abc_product_classification(spark: SparkSession, root: str) -> DataFrame:
     """Class A, B or C for each sold product by its cumulative share of total revenue."""
     per_product = _product_revenue(spark, root).select("product_key", "revenue")
-    total = per_product.agg(F.sum("revenue").cast("long").alias("__total"))
-    ordered = running_sum(per_product, "revenue", "__cum",
-                          [F.col("revenue").desc(), F.col("product_key").asc()])
-    share = F.when(F.col("__total") != 0, F.col("__cum").cast("double") / F.col("__total").cast("double"))
-    out = ordered.crossJoin(total).withColumn("cumulative_share", share)
+    ordered, total = running_sum_and_total(per_product, "revenue", "__cum",
+                                           [F.col("revenue").desc(), F.col("product_key").asc()])
+    share = F.when(F.lit(total) != 0, F.col("__cum").cast("double") / F.lit(float(total)))
+    out = ordered.withColumn("cumulative_share", share)
     return out.select("product_key", "revenue", "cumulative_share",
                       F.when(F.col("cumulative_share") <= 0.8, "A")
                       .when(F.col("cumulative_share") <= 0.95, "B").otherwise("C").alias("abc_class"))
@@ -200,7 +199,8 @@ def monthly_revenue_running_total(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_growth(spark: SparkSession, root: str) -> DataFrame:
     """Month-over-month revenue growth; no previous month with sales gives NULL growth."""
-    monthly = _monthly_revenue(spark, root)
+    # Small (one row per month); checkpointed so the self-join does not read the fact twice.
+    monthly = _monthly_revenue(spark, root).checkpoint(eager=True)
     prev = monthly.select(F.add_months("order_month", 1).alias("__m"), F.col("revenue").alias("prev_revenue"))
     joined = monthly.join(prev, monthly["order_month"] == prev["__m"], "left")
     growth = F.when(F.col("prev_revenue") != 0,
@@ -216,7 +216,7 @@ def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     with_cohort = active.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_key")))
     since = (F.months_between("month", "cohort_month")).cast("int")
     counts = (with_cohort.groupBy("cohort_month", since.alias("months_since"))
-              .agg(F.count(F.lit(1)).alias("active_customers")))
+              .agg(F.count(F.lit(1)).alias("active_customers"))).checkpoint(eager=True)
     sizes = counts.where(F.col("months_since") == 0).select(
         F.col("cohort_month").alias("__cm"), F.col("active_customers").alias("cohort_size"))
     joined = counts.join(sizes, counts["cohort_month"] == sizes["__cm"])
@@ -352,9 +352,9 @@ def basket_size_distribution(spark: SparkSession, root: str) -> DataFrame:
     """How many orders have each number of distinct products, and their share of all orders."""
     orders = order_totals(spark, root)
     dist = orders.groupBy("distinct_products").agg(F.count(F.lit(1)).alias("orders"))
-    total = orders.agg(F.count(F.lit(1)).alias("__all"))
-    return (dist.crossJoin(total)
-            .select("distinct_products", "orders", _ratio(F.col("orders"), F.col("__all")).alias("share")))
+    # Every order has exactly one basket size, so the total is the sum over sizes.
+    all_orders = F.sum("orders").over(Window.partitionBy())
+    return dist.select("distinct_products", "orders", _ratio(F.col("orders"), all_orders).alias("share"))
 
 
 def shipping_lead_times(spark: SparkSession, root: str) -> DataFrame:

@@ -24,7 +24,7 @@ from strata.plans import silver
 from strata.session import work_dir
 from strata.sources import deliveries
 from strata.sources.schemas import EXTRACT_LINES, SALES_DETAILS
-from strata.sources.tables import read_source, read_with_schema
+from strata.sources.tables import commit_version, current_version, read_current, read_source, read_with_schema
 
 LEDGER_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()),
                               T.StructField("applied_at", T.TimestampType())])
@@ -183,3 +183,35 @@ def customer_state(raw: DataFrame) -> DataFrame:
     """The initial customer state: cleaned CRM customers with empty row origins."""
     return silver.clean_customers(raw).withColumns({
         "file_name": F.lit(None).cast("string"), "line_no": F.lit(None).cast("long")})
+
+
+def merge_sales_batch(spark: SparkSession, table_dir: str, batch: DataFrame) -> int:
+    """Merge a batch of raw sales lines into the latest-version table at ``table_dir``.
+
+    The merged result is written as a new committed version; returns its number.
+    Applying a batch twice, or batches in any order, leaves the same rows.
+    """
+    current = read_current(spark, table_dir, SALES_DETAILS)
+    return commit_version(spark, table_dir, merge_sales_lines(current, batch.select(*SALES_DETAILS.fieldNames())))
+
+
+CUSTOMER_STATE_SCHEMA = T.StructType([
+    T.StructField("cst_id", T.LongType()), T.StructField("cst_key", T.StringType()),
+    T.StructField("cst_firstname", T.StringType()), T.StructField("cst_lastname", T.StringType()),
+    T.StructField("cst_marital_status", T.StringType()), T.StructField("cst_gndr", T.StringType()),
+    T.StructField("cst_create_date", T.DateType()), T.StructField("file_name", T.StringType()),
+    T.StructField("line_no", T.LongType())])
+
+
+def merge_customer_delivery(spark: SparkSession, table_dir: str, delivered: DataFrame,
+                            raw: DataFrame | None = None) -> int:
+    """Merge delivered customer lines into the customer table at ``table_dir`` by ``cst_id``.
+
+    The first merge starts from the cleaned CRM extract ``raw``. The table keeps each
+    row's origin (file and line), so re-applying a delivery changes nothing.
+    """
+    if current_version(spark, table_dir) is None and raw is not None:
+        state = customer_state(raw)
+    else:
+        state = read_current(spark, table_dir, CUSTOMER_STATE_SCHEMA)
+    return commit_version(spark, table_dir, merge_customer_batch(state, delivered))

@@ -128,3 +128,39 @@ def enforce_schema(df: DataFrame, schema: T.StructType, reject_column: str = "re
           for f in schema.fields])
     rejected = checked.where(F.col(reject_column).isNotNull())
     return good, rejected
+
+
+def _path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def current_version(spark: SparkSession, table_dir: str) -> int | None:
+    """The newest committed version of a versioned table, or None before the first commit."""
+    log = f"{table_dir.rstrip('/')}/_versions"
+    if not _path_exists(spark, log):
+        return None
+    return spark.read.schema("version long").parquet(log).agg(F.max("version")).first()[0]
+
+
+def read_current(spark: SparkSession, table_dir: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
+    """The newest committed version of a versioned table (empty with ``schema`` before any)."""
+    v = current_version(spark, table_dir)
+    if v is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).format(fmt).load(f"{table_dir.rstrip('/')}/v{v:08d}")
+
+
+def commit_version(spark: SparkSession, table_dir: str, df: DataFrame, fmt: str = "parquet") -> int:
+    """Write ``df`` as the next version of a versioned table and commit it.
+
+    The data goes to a new folder first; the version number is then appended to the
+    table's commit log in one small write. Readers see only committed versions, so a stop
+    between the two steps leaves the previous version current, and a rerun overwrites the
+    unfinished folder.
+    """
+    v = (current_version(spark, table_dir) or 0) + 1
+    df.write.format(fmt).mode("overwrite").save(f"{table_dir.rstrip('/')}/v{v:08d}")
+    spark.createDataFrame([(v,)], "version long").write.mode("append").parquet(f"{table_dir.rstrip('/')}/_versions")
+    return v

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from strata.plans import increments, oracle, silver
 from strata.sources import deliveries
-from strata.sources.tables import read_source
+from strata.sources.schemas import SALES_DETAILS
+from strata.sources.tables import current_version, read_current, read_source
 from tests.conftest import assert_same_rows, duck_rows, normalise
 
 SALES_TYPES = ["s", "s", "i", "i", "i", "i", "i", "i", "i"]
@@ -165,3 +166,29 @@ def test_upsert_sales_lines_matches_sql_and_batching(spark, sf001):
     b = raw.where(F.abs(F.hash("sls_ord_num")) % 3 != 0)
     step = increments.merge_sales_lines(increments.merge_sales_lines(b), a, a)
     assert _bag(step) == _bag(whole)
+
+
+def test_table_merges_are_idempotent_and_order_free(spark, sf001):
+    raw = read_source(spark, sf001, "sales_details")
+    a = raw.where(F.abs(F.hash("sls_prd_key")) % 2 == 0)
+    b = raw.where(F.abs(F.hash("sls_prd_key")) % 2 == 1)
+    forward, backward = (tempfile.mkdtemp(prefix="strata-test-merge-") for _ in range(2))
+    for batch in (a, b, a):
+        increments.merge_sales_batch(spark, forward, batch)
+    for batch in (b, a):
+        increments.merge_sales_batch(spark, backward, batch)
+    expected = _bag(increments.merge_sales_lines(raw))
+    assert _bag(read_current(spark, forward, SALES_DETAILS)) == expected
+    assert _bag(read_current(spark, backward, SALES_DETAILS)) == expected
+    assert current_version(spark, forward) == 3
+
+    cust_raw = read_source(spark, sf001, "cust_info")
+    delivered = deliveries.accepted_customers(
+        deliveries.parse_deliveries(increments.read_extract_lines(spark, sf001)))
+    files = sorted(r[0] for r in delivered.select("file_name").distinct().collect())
+    table = tempfile.mkdtemp(prefix="strata-test-merge-")
+    for f in files + files[-2:]:
+        increments.merge_customer_delivery(spark, table, delivered.where(F.col("file_name") == f), raw=cust_raw)
+    cols = increments.upsert_customers(spark, sf001).columns
+    got = read_current(spark, table, increments.CUSTOMER_STATE_SCHEMA).select(*cols)
+    assert _bag(got) == _bag(increments.upsert_customers(spark, sf001))

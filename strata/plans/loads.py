@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -35,6 +36,8 @@ STATUS_SCHEMA = T.StructType([
 LAYER_STATUS_SCHEMA = T.StructType([T.StructField("layer", T.StringType())] + STATUS_SCHEMA.fields)
 
 BRONZE_TABLES = [schemas.bronze_name(s) for s in schemas.SOURCES]
+# Tables of one layer written at the same time.
+PUBLISH_PARALLELISM = 4
 GOLD_TABLES = ["dim_customer", "dim_product", "fact_sales"]
 
 
@@ -55,21 +58,29 @@ def _status_frame(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(rows, STATUS_SCHEMA)
 
 
+def _write_one(name: str, build: Callable[[], DataFrame], warehouse: str, layer: str, fmt: str) -> tuple:
+    try:
+        return _ok(name, write_table(build(), table_path(warehouse, layer, name), fmt))
+    except Exception as err:  # one failing table must not stop the others
+        return _failed(name, err)
+
+
 def publish(tables: dict[str, Callable[[], DataFrame]], warehouse: str, layer: str,
-            fmt: str = "parquet") -> list[tuple]:
+            fmt: str = "parquet", parallelism: int = PUBLISH_PARALLELISM) -> list[tuple]:
     """Write each table of a layer in full, isolating failures.
 
     ``tables`` maps a table name to a function building its DataFrame, so a failure while
-    reading or planning a table is caught like a failure while writing it. Returns one
-    (table_name, status, rows_written, error) tuple per table, in order.
+    reading or planning a table is caught like a failure while writing it. The tables of
+    a layer are independent, so up to ``parallelism`` of them are written as concurrent
+    Spark jobs. Returns one (table_name, status, rows_written, error) tuple per table, in
+    the order given.
     """
-    out = []
-    for name, build in tables.items():
-        try:
-            out.append(_ok(name, write_table(build(), table_path(warehouse, layer, name), fmt)))
-        except Exception as err:  # one failing table must not stop the others
-            out.append(_failed(name, err))
-    return out
+    items = list(tables.items())
+    if parallelism <= 1 or len(items) <= 1:
+        return [_write_one(n, b, warehouse, layer, fmt) for n, b in items]
+    with ThreadPoolExecutor(max_workers=min(parallelism, len(items))) as pool:
+        futures = [pool.submit(_write_one, n, b, warehouse, layer, fmt) for n, b in items]
+        return [f.result() for f in futures]
 
 
 def run_bronze(spark: SparkSession, source_root: str, warehouse: str, fmt: str = "parquet",
@@ -117,13 +128,12 @@ def run_gold(spark: SparkSession, warehouse: str, fmt: str = "parquet", require_
         dups = natural_key_gate_from(tables).limit(1).count()
         if dups:
             return [_failed(t, "natural key gate found duplicate keys") for t in GOLD_TABLES]
-    out = {}
-    for name, build in (("dim_customer", build_dim_customer), ("dim_product", build_dim_product)):
-        try:
-            dim, _ = build(tables)
-            out[name] = _ok(name, write_table(dim, table_path(warehouse, "gold", name), fmt))
-        except Exception as err:
-            out[name] = _failed(name, err)
+    def dimension(build):
+        return lambda: build(tables)[0]
+
+    dims = publish({"dim_customer": dimension(build_dim_customer), "dim_product": dimension(build_dim_product)},
+                   warehouse, "gold", fmt)
+    out = {r[0]: r for r in dims}
     if all(out[d][1] == "ok" for d in ("dim_customer", "dim_product")):
         try:
             dim_c = read_table(spark, table_path(warehouse, "gold", "dim_customer"), fmt)

@@ -1,20 +1,46 @@
 """Product version history: rebuilt validity ranges and point-in-time lookups.
 
 Raw end dates are unreliable (many close before they open), so each version's range is
-rebuilt from the start of the next version of the same product. Sales can then be
+rebuilt from the start of the next version of the same product. Versions are numbered in
+one global order, so "the next version" is the row at the next position: an equi-join on a
+unique position instead of a window over each product, which would put all versions of a
+very large product into one task. Sales can then be
 resolved to the version valid on their order date instead of the current one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.operators.keys import dense_key
 from strata.operators.lookup import range_lookup
 from strata.plans import silver
 from strata.sources.tables import read_sources
 
 
+def _positioned_versions(products: DataFrame) -> DataFrame:
+    """Kept versions with a global position and their product's first and last positions.
+
+    Positions number all versions 1..N in (product number, start, id) order without a
+    single-task window, so a product's versions occupy consecutive positions. First and
+    last positions come from a hash aggregate per product (partial, then final), so a
+    product with very many versions is never gathered into one task.
+    """
+    kept = products.where(F.col("prd_key").isNotNull() & F.col("prd_start_dt").isNotNull())
+    order = [F.col("prd_key").asc(), F.col("prd_start_dt").asc(), F.col("prd_id").asc()]
+    numbered = dense_key(kept.select("prd_id", "prd_key", "prd_start_dt", "prd_cost"), "__pos", order).df
+    bounds = numbered.groupBy("prd_key").agg(F.min("__pos").alias("__first"), F.max("__pos").alias("__last"))
+    return numbered.join(bounds, "prd_key")
+
+
+def _neighbour(positioned: DataFrame, step: int, columns) -> DataFrame:
+    """Attach ``columns`` of the row ``step`` positions away (an equi-join on a unique key)."""
+    other = positioned.select((F.col("__pos") - step).alias("__pos"),
+                              *[F.col(c).alias(f"__n_{c}") for c in columns])
+    return positioned.join(other, "__pos", "left")
+
+
 def version_history_from(products: DataFrame) -> DataFrame:
     """Versions per product number with ``valid_from``, ``valid_to``, number and current flag.
 
@@ -22,15 +48,15 @@ def version_history_from(products: DataFrame) -> DataFrame:
     the next one starts, the last one without end. Two versions starting on one day give
     the earlier id an empty range.
     """
-    kept = products.where(F.col("prd_key").isNotNull() & F.col("prd_start_dt").isNotNull())
-    w = Window.partitionBy("prd_key").orderBy("prd_start_dt", "prd_id")
-    next_start = F.lead("prd_start_dt").over(w)
-    return kept.select(
+    positioned = _positioned_versions(products)
+    with_next = _neighbour(positioned, 1, ["prd_start_dt"])
+    is_last = F.col("__pos") == F.col("__last")
+    return with_next.select(
         "prd_id", F.col("prd_key").alias("product_number"),
-        F.row_number().over(w).cast("int").alias("version_no"),
+        (F.col("__pos") - F.col("__first") + 1).cast("int").alias("version_no"),
         F.col("prd_start_dt").alias("valid_from"),
-        F.date_sub(next_start, 1).alias("valid_to"),
-        F.lead("prd_id").over(w).isNull().alias("is_current"),
+        F.when(~is_last, F.date_sub(F.col("__n_prd_start_dt"), 1)).alias("valid_to"),
+        is_last.alias("is_current"),
         "prd_cost",
     )
 
@@ -42,14 +68,14 @@ def product_version_history(spark: SparkSession, root: str) -> DataFrame:
 
 def cost_changes_from(products: DataFrame) -> DataFrame:
     """Cost change of each version against the version before it of the same product."""
-    kept = products.where(F.col("prd_key").isNotNull() & F.col("prd_start_dt").isNotNull())
-    w = Window.partitionBy("prd_key").orderBy("prd_start_dt", "prd_id")
-    with_prev = kept.withColumn("prev_cost", F.lag("prd_cost").over(w)).where(F.col("prev_cost").isNotNull())
-    change = (F.col("prd_cost") - F.col("prev_cost")).cast("int")
+    positioned = _positioned_versions(products)
+    with_prev = _neighbour(positioned, -1, ["prd_cost"]).where(F.col("__pos") > F.col("__first"))
+    change = (F.col("prd_cost") - F.col("__n_prd_cost")).cast("int")
     return with_prev.select(
-        "prd_id", F.col("prd_key").alias("product_number"), "prd_start_dt", "prev_cost", "prd_cost",
-        change.alias("change"),
-        F.when(F.col("prev_cost") != 0, change.cast("double") / F.col("prev_cost").cast("double")).alias("pct_change"))
+        "prd_id", F.col("prd_key").alias("product_number"), "prd_start_dt",
+        F.col("__n_prd_cost").alias("prev_cost"), "prd_cost", change.alias("change"),
+        F.when(F.col("__n_prd_cost") != 0, change.cast("double") / F.col("__n_prd_cost").cast("double"))
+        .alias("pct_change"))
 
 
 def product_cost_changes(spark: SparkSession, root: str) -> DataFrame:

@@ -104,3 +104,25 @@ def test_core_plans_stay_in_the_jvm(spark, sf001):
         plan = df._jdf.queryExecution().executedPlan().toString()
         for python_node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
             assert python_node not in plan
+
+
+def test_version_history_with_a_large_product_and_same_day_starts(spark):
+    from strata.plans.history import cost_changes_from, version_history_from
+
+    # Made-up versions: product A has 400 versions, two of B start on the same day.
+    rows = [(i, "A", dt.date(2020, 1, 1) + dt.timedelta(days=i), i % 7) for i in range(400)]
+    rows += [(1000, "B", dt.date(2021, 1, 1), 5), (1001, "B", dt.date(2021, 1, 1), 0),
+             (1002, "B", dt.date(2021, 3, 1), 4), (1003, None, dt.date(2021, 1, 1), 1),
+             (1004, "C", None, 1)]
+    df = spark.createDataFrame(rows, "prd_id long, prd_key string, prd_start_dt date, prd_cost int").repartition(5)
+    hist = {r["prd_id"]: r for r in version_history_from(df).collect()}
+    assert set(hist) == set(range(400)) | {1000, 1001, 1002}
+    assert hist[0]["version_no"] == 1 and hist[399]["version_no"] == 400 and hist[399]["is_current"]
+    assert hist[10]["valid_to"] == dt.date(2020, 1, 11)
+    assert hist[1000]["valid_to"] == dt.date(2020, 12, 31)
+    assert hist[1001]["valid_to"] == dt.date(2021, 2, 28) and not hist[1001]["is_current"]
+    assert hist[1002]["valid_to"] is None and hist[1002]["version_no"] == 3
+    changes = {r["prd_id"]: (r["prev_cost"], r["change"], r["pct_change"]) for r in cost_changes_from(df).collect()}
+    assert 0 not in changes and 1000 not in changes
+    assert changes[1001] == (5, -5, -1.0) and changes[1002] == (0, 4, None)
+    assert changes[8] == (0, 1, None) and changes[9] == (1, 1, 1.0)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from strata.plans.gold import build_star
 from strata.plans.silver import silver_sales
+from strata.session import ensure_checkpoint_dir
 
 # HyperLogLog precision (log2 of the register count): relative standard error near 0.8%.
 HLL_LG_K = 14
@@ -49,29 +50,33 @@ def misra_gries(batches: Iterator[pd.DataFrame], column: str, k: int) -> Iterato
     """A mergeable Misra-Gries summary of one partition: at most ``k`` (key, count) pairs.
 
     Every key whose count in the partition exceeds n / (k + 1) survives, and each kept
-    count undercounts by at most n / (k + 1).
+    count undercounts by at most n / (k + 1). A last row with a NULL key carries n.
     """
     counters: dict[str, int] = {}
+    rows = 0
     for batch in batches:
+        rows += len(batch)
         for key, n in batch[column].dropna().value_counts().items():
             counters[key] = counters.get(key, 0) + int(n)
         if len(counters) > k:
             cut = sorted(counters.values(), reverse=True)[k]
             counters = {key: n - cut for key, n in counters.items() if n > cut}
-    if counters:
-        yield pd.DataFrame({column: pd.Series(list(counters.keys()), dtype=object),
-                            "count": pd.Series(list(counters.values()), dtype="int64")})
+    # The partition's row count travels as one extra row with a NULL key.
+    yield pd.DataFrame({column: pd.Series(list(counters.keys()) + [None], dtype=object),
+                        "count": pd.Series(list(counters.values()) + [rows], dtype="int64")})
 
 
 def heavy_hitters(df: DataFrame, column: str, threshold: float) -> DataFrame:
     """Values of ``column`` holding at least ``threshold`` of all rows, with exact counts and shares."""
+    ensure_checkpoint_dir(df.sparkSession)
     k = math.ceil(10 / threshold)
-    total = df.count()
     schema = f"{column} string, count long"
-    summaries = df.select(column).mapInPandas(lambda it: misra_gries(it, column, k), schema)
+    # At most k + 1 rows per partition, so the merged summaries are small.
+    merged = (df.select(column).mapInPandas(lambda it: misra_gries(it, column, k), schema)
+              .groupBy(column).agg(F.sum("count").alias("__lower")).checkpoint(eager=True))
+    total = merged.where(F.col(column).isNull()).agg(F.sum("__lower")).first()[0] or 0
     floor = (threshold - 1.0 / (k + 1)) * total
-    candidates = (summaries.groupBy(column).agg(F.sum("count").alias("__lower"))
-                  .where(F.col("__lower") >= F.lit(floor)).select(column))
+    candidates = merged.where(F.col(column).isNotNull() & (F.col("__lower") >= F.lit(floor))).select(column)
     # At most 1 / (threshold - 1 / (k + 1)) candidates can pass, so the list is broadcast.
     exact = (df.join(F.broadcast(candidates), column, "left_semi")
              .groupBy(column).agg(F.count(F.lit(1)).alias("approx_lines")))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.operators.dedup import latest_per_key
+from strata.operators.dedup import latest_per_key, tie_break
 from strata.plans import silver
 from strata.session import work_dir
 from strata.sources import deliveries
@@ -143,10 +143,10 @@ def upsert_customers(spark: SparkSession, root: str) -> DataFrame:
     return merge_customers(customer_candidates(raw, deliveries.accepted_customers(parsed)))
 
 
-def sales_line_order(columns):
+def sales_line_order(rows: DataFrame):
     """Latest extraction first; ties by every other column ascending, NULLs last."""
-    rest = [c for c in columns if c not in ("sls_ord_num", "sls_prd_key", "sls_extract_ts")]
-    return [F.col("sls_extract_ts").desc_nulls_last()] + [F.col(c).asc_nulls_last() for c in rest]
+    return [F.col("sls_extract_ts").desc_nulls_last()] + tie_break(
+        rows, exclude=["sls_ord_num", "sls_prd_key", "sls_extract_ts"])
 
 
 def merge_sales_lines(*batches: DataFrame) -> DataFrame:
@@ -154,7 +154,7 @@ def merge_sales_lines(*batches: DataFrame) -> DataFrame:
     rows = batches[0]
     for b in batches[1:]:
         rows = rows.unionByName(b)
-    return latest_per_key(rows, ["sls_ord_num", "sls_prd_key"], sales_line_order(rows.columns))
+    return latest_per_key(rows, ["sls_ord_num", "sls_prd_key"], sales_line_order(rows))
 
 
 def upsert_sales_lines(spark: SparkSession, root: str) -> DataFrame:

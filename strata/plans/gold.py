@@ -194,6 +194,15 @@ class Star:
             attrs = multiplying_rows(attrs, "customer_id")
         return attrs, attrs.count()
 
+    def product_lines(self) -> DataFrame:
+        """Cleaned sales lines repeated as the product lookup of the fact repeats them.
+
+        Only product numbers with several open versions multiply lines, so only those
+        dimension rows are joined.
+        """
+        products, rows = self._product_side(False)
+        return lookup(self.sales, products, "sls_prd_key", "product_number", [], right_rows=rows)
+
     def fact(self, product_columns: Sequence[str] = (), customer_columns: Sequence[str] = (),
              product_keys: bool = True, customer_keys: bool = True) -> DataFrame:
         """The sales fact, optionally carrying dimension attributes looked up in the same joins.

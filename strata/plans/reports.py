@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from strata.functions import rules
 from strata.operators.ordering import position, running_sum, running_sum_and_total, top_k, top_k_per_group
+from strata.operators.lookup import fits_broadcast, lookup
 from strata.plans.gold import build_star
 from strata.plans.silver import DEFAULT_AS_OF, silver_sales
 
@@ -126,20 +127,52 @@ def top_customers_by_revenue(spark: SparkSession, root: str, k: int = 10) -> Dat
     return top.select("rank", "customer_key", "customer_number", "country", "revenue", "orders")
 
 
-def sales_by_country(spark: SparkSession, root: str) -> DataFrame:
-    """Revenue, orders, lines and buying customers per customer country (exact text)."""
-    fact = _customer_fact(spark, root, ["country"])
-    return fact.groupBy("country").agg(
+def customer_orders(spark: SparkSession, root: str, customer_columns) -> DataFrame:
+    """Fact measures per (customer key, order number) with the requested customer attributes.
+
+    Columns: ``customer_key``, ``order_number``, the attributes, ``lines`` and ``revenue``
+    (NULL when every amount is NULL). Rows of the fact with the same customer key and order
+    number are combined, so customer reports read one row per order instead of one per line.
+
+    When the customer dimension fits the broadcast limit, the lines meet it in a map-side
+    join and are combined afterwards. When it does not, the lines are first combined per
+    (customer id, order number) inside each task and only those rows are shuffled into the
+    join with the dimension; line counts and sums are unchanged because every line of a
+    customer id meets the same dimension rows.
+    """
+    star = build_star(spark, root)
+    cols = list(customer_columns)
+    measures = [_lines().alias("lines"), F.sum("sales_amount").alias("revenue")]
+    if fits_broadcast(star.dim_customer.select("customer_id", "customer_key", *cols), star.customer_rows):
+        fact = star.fact(customer_columns=cols, product_keys=False)
+        return fact.groupBy("customer_key", "order_number", *cols).agg(*measures)
+    pre = (star.product_lines().groupBy("sls_cust_id", "sls_ord_num")
+           .agg(_lines().alias("lines"), F.sum("sls_sales").alias("revenue")))
+    joined = lookup(pre, star.dim_customer, "sls_cust_id", "customer_id", ["customer_key", *cols],
+                    right_rows=star.customer_rows)
+    return joined.select("customer_key", F.col("sls_ord_num").alias("order_number"), *cols,
+                         F.col("lines"), F.col("revenue"))
+
+
+def _by_customer_attributes(orders: DataFrame, groups) -> DataFrame:
+    return orders.groupBy(*groups).agg(
         F.countDistinct("customer_key").alias("customers"),
         F.countDistinct("order_number").alias("orders"),
-        _lines().alias("lines"), _revenue().alias("revenue"))
+        F.sum("lines").cast("long").alias("lines"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast("long").alias("revenue"))
+
+
+def sales_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue, orders, lines and buying customers per customer country (exact text)."""
+    out = _by_customer_attributes(customer_orders(spark, root, ["country"]), ["country"])
+    return out.select("country", "customers", "orders", "lines", "revenue")
 
 
 def sales_by_gender_marital(spark: SparkSession, root: str) -> DataFrame:
     """Revenue, lines and buying customers per gender and marital status."""
-    fact = _customer_fact(spark, root, ["gender", "marital_status"])
-    return fact.groupBy("gender", "marital_status").agg(
-        F.countDistinct("customer_key").alias("customers"), _lines().alias("lines"), _revenue().alias("revenue"))
+    orders = customer_orders(spark, root, ["gender", "marital_status"])
+    out = _by_customer_attributes(orders, ["gender", "marital_status"])
+    return out.select("gender", "marital_status", "customers", "lines", "revenue")
 
 
 def age_band(birth: Column, as_of: dt.date) -> Column:
@@ -153,10 +186,8 @@ def age_band(birth: Column, as_of: dt.date) -> Column:
 
 def sales_by_age_band(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Revenue, lines and buying customers per customer age band at ``as_of``."""
-    fact = _customer_fact(spark, root, ["birth_date"])
-    return (fact.withColumn("age_band", age_band(F.col("birth_date"), as_of))
-            .groupBy("age_band").agg(F.countDistinct("customer_key").alias("customers"),
-                                     _lines().alias("lines"), _revenue().alias("revenue")))
+    orders = customer_orders(spark, root, ["birth_date"]).withColumn("age_band", age_band(F.col("birth_date"), as_of))
+    return _by_customer_attributes(orders, ["age_band"]).select("age_band", "customers", "lines", "revenue")
 
 
 def revenue_rollup_category(spark: SparkSession, root: str) -> DataFrame:

@@ -41,3 +41,17 @@ CASES = {
 def test_report_matches_sql(spark, sf001, name):
     fn, sql = CASES[name]
     assert_same_rows(fn(spark, sf001), duck_rows(sql, sf001))
+
+
+@pytest.mark.parametrize("name", ["sales_by_country", "sales_by_gender_marital", "sales_by_age_band"])
+def test_customer_reports_without_broadcast(spark, sf001, name):
+    # Forces the pre-aggregated shuffle plan used when the customer dimension is too large to broadcast.
+    fn, sql = CASES[name]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = fn(spark, sf001)
+        assert "BroadcastHashJoin" not in df._jdf.queryExecution().executedPlan().toString()
+        assert_same_rows(df, duck_rows(sql, sf001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

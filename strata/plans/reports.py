@@ -119,10 +119,10 @@ def _customer_fact(spark: SparkSession, root: str, customer_columns=()) -> DataF
 
 def top_customers_by_revenue(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The ``k`` customers with the highest revenue, with their country and order count."""
-    fact = _customer_fact(spark, root, ["customer_number", "country"])
-    per_customer = (fact.where(F.col("customer_key").isNotNull())
-                    .groupBy("customer_key", "customer_number", "country")
-                    .agg(_revenue().alias("revenue"), F.countDistinct("order_number").alias("orders")))
+    orders = customer_orders(spark, root, ["customer_number", "country"]).where(F.col("customer_key").isNotNull())
+    per_customer = orders.groupBy("customer_key", "customer_number", "country").agg(
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast("long").alias("revenue"),
+        F.countDistinct("order_number").alias("orders"))
     top = top_k(per_customer, k, [F.col("revenue").desc(), F.col("customer_key").asc()])
     return top.select("rank", "customer_key", "customer_number", "country", "revenue", "orders")
 

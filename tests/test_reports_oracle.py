@@ -43,7 +43,8 @@ def test_report_matches_sql(spark, sf001, name):
     assert_same_rows(fn(spark, sf001), duck_rows(sql, sf001))
 
 
-@pytest.mark.parametrize("name", ["sales_by_country", "sales_by_gender_marital", "sales_by_age_band"])
+@pytest.mark.parametrize("name", ["sales_by_country", "sales_by_gender_marital", "sales_by_age_band",
+                                  "top_customers_by_revenue"])
 def test_customer_reports_without_broadcast(spark, sf001, name):
     # Forces the pre-aggregated shuffle plan used when the customer dimension is too large to broadcast.
     fn, sql = CASES[name]

@@ -158,10 +158,8 @@ def quality_profile(df: DataFrame, key: str | None = None) -> DataFrame:
     prof = _unpivot(df.agg(*aggs), plan, cols)
     if key is None:
         return prof.withColumn("duplicate_keys", F.lit(None).cast("long"))
-    dups = duplicate_keys(df, [key]).agg(F.count(F.lit(1)).alias("__dups"))
-    return (prof.crossJoin(dups)
-            .withColumn("duplicate_keys", F.when(F.col("column_name") == key, F.col("__dups")).cast("long"))
-            .drop("__dups"))
+    dups = duplicate_keys(df, [key]).count()
+    return prof.withColumn("duplicate_keys", F.when(F.col("column_name") == key, F.lit(dups)).cast("long"))
 
 
 def snake_case_name(name: str) -> str:

@@ -23,7 +23,7 @@ def pairs_from(order_products: DataFrame, min_orders: int = 2) -> DataFrame:
     baskets = (order_products.where(F.col("order_number").isNotNull() & F.col("product_key").isNotNull())
                .select("order_number", "product_key").distinct())
     all_orders = order_products.where(F.col("order_number").isNotNull()).agg(
-        F.countDistinct("order_number").alias("__orders"))
+        F.countDistinct("order_number")).first()[0]
     frequent = (baskets.groupBy("product_key").agg(F.count(F.lit(1)).alias("__n"))
                 .where(F.col("__n") >= min_orders).select("product_key"))
     kept = baskets.join(frequent, "product_key", "left_semi")
@@ -32,9 +32,8 @@ def pairs_from(order_products: DataFrame, min_orders: int = 2) -> DataFrame:
     pairs = (a.join(b, "order_number").where(F.col("product_a") < F.col("product_b"))
              .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
              .where(F.col("orders") >= min_orders))
-    return (pairs.crossJoin(all_orders)
-            .select("product_a", "product_b", F.col("orders").cast("long"),
-                    (F.col("orders") / F.col("__orders")).cast("double").alias("support")))
+    return pairs.select("product_a", "product_b", F.col("orders").cast("long"),
+                        (F.col("orders") / F.lit(float(max(all_orders, 1)))).cast("double").alias("support"))
 
 
 def product_pairs_bought_together(spark: SparkSession, root: str, min_orders: int = 2) -> DataFrame:

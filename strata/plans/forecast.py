@@ -26,12 +26,12 @@ def trend_forecast(monthly: DataFrame, horizon: int = 3) -> DataFrame:
     """Linear-trend forecasts for the ``horizon`` months after the last month in ``monthly``."""
     idx = (F.year("order_month") * 12 + F.month("order_month") - 1).cast("double")
     indexed = monthly.withColumn("__t", idx)
-    span = indexed.agg(F.min("__t").alias("__first"), F.max("__t").alias("__last"))
+    first, last = indexed.agg(F.min("__t"), F.max("__t")).first()
+    if first is None:
+        first = last = 0
     # Fill months without sales with zero revenue so gaps pull the trend down as they should.
     cats = indexed.select("category_name").distinct()
-    grid = (cats.crossJoin(span)
-            .select("category_name", F.explode(F.sequence(F.col("__first").cast("int"),
-                                                          F.col("__last").cast("int"))).alias("__ti")))
+    grid = cats.select("category_name", F.explode(F.sequence(F.lit(int(first)), F.lit(int(last)))).alias("__ti"))
     full = (grid.join(indexed.select("category_name", F.col("__t").cast("int").alias("__ti"), "revenue"),
                       ["category_name", "__ti"], "left")
             .select("category_name", F.col("__ti").cast("double").alias("__t"),
@@ -42,8 +42,8 @@ def trend_forecast(monthly: DataFrame, horizon: int = 3) -> DataFrame:
         F.count(F.lit(1)).alias("history_months"),
         F.avg("revenue").alias("__mean"))
     steps = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step")
-    out = fit.crossJoin(span).select("category_name", "slope", "intercept", "history_months", "__mean", "__last", steps)
-    t = F.col("__last") + F.col("step")
+    out = fit.select("category_name", "slope", "intercept", "history_months", "__mean", steps)
+    t = F.lit(float(last)) + F.col("step")
     value = F.coalesce(F.col("intercept") + F.col("slope") * t, F.col("__mean"))
     month = F.make_date((t / 12).cast("int"), (t % 12 + 1).cast("int"), F.lit(1))
     return out.select("category_name", month.alias("forecast_month"), F.col("step").cast("int").alias("months_ahead"),

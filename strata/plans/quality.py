@@ -86,28 +86,29 @@ def gold_quality_report(spark: SparkSession, root: str) -> DataFrame:
 # --- raw-source scorecard --------------------------------------------------------------
 
 def scorecard_row(name: str, df: DataFrame) -> DataFrame:
-    """One quality row for a raw table keyed on its first column.
+    """One quality row for a raw table keyed on its first column, from one chain of aggregates.
 
-    Counting whole-row groups gives rows, distinct rows, NULL keys and blank cells in one
-    pass; duplicated key values need a second grouping on the key.
+    Whole-row groups (with their repeat counts) are grouped again by key, and a final
+    aggregate over the keys gives rows, distinct rows, NULL keys, duplicated key values and
+    blank text cells. Each step combines rows inside every task before its shuffle.
     """
     key = df.columns[0]
     text = [f.name for f in df.schema.fields if profile.is_text(f.dataType)]
     blanks = reduce(lambda a, b: a + b,
                     [F.when(F.col(c).isNotNull() & (F.trim(F.col(c)) == ""), 1).otherwise(0) for c in text], F.lit(0))
     groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
-    basics = groups.agg(F.sum("__n").alias("rows"), F.count(F.lit(1)).alias("__distinct"),
-                        F.sum(F.when(F.col(key).isNull(), F.col("__n"))).alias("null_keys"),
-                        F.sum(blanks * F.col("__n")).alias("blank_text_cells"))
-    dup_keys = (df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__k"))
-                .where(F.col("__k") > 1).agg(F.count(F.lit(1)).alias("duplicate_key_values")))
-    row = basics.crossJoin(dup_keys)
+    per_key = groups.groupBy(key).agg(F.sum("__n").alias("__rows"), F.count(F.lit(1)).alias("__distinct"),
+                                      F.sum(blanks * F.col("__n")).alias("__blank"))
     zero = F.lit(0).cast("long")
-    return row.select(F.lit(name).alias("table_name"), F.coalesce(F.col("rows"), zero).cast("long").alias("rows"),
-                      F.coalesce(F.col("rows") - F.col("__distinct"), zero).cast("long").alias("repeated_rows"),
-                      F.coalesce(F.col("null_keys"), zero).cast("long").alias("null_keys"),
-                      F.col("duplicate_key_values").cast("long"),
-                      F.coalesce(F.col("blank_text_cells"), zero).cast("long").alias("blank_text_cells"))
+    return per_key.agg(
+        F.coalesce(F.sum("__rows"), zero).alias("rows"),
+        F.coalesce(F.sum("__rows") - F.sum("__distinct"), zero).alias("repeated_rows"),
+        F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("__rows"))), zero).alias("null_keys"),
+        F.count(F.when(F.col(key).isNotNull() & (F.col("__rows") > 1), 1)).alias("duplicate_key_values"),
+        F.coalesce(F.sum("__blank"), zero).alias("blank_text_cells"),
+    ).select(F.lit(name).alias("table_name"), *[F.col(c).cast("long") for c in
+                                                ("rows", "repeated_rows", "null_keys", "duplicate_key_values",
+                                                 "blank_text_cells")])
 
 
 def source_quality_scorecard(spark: SparkSession, root: str) -> DataFrame:

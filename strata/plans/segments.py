@@ -2,9 +2,9 @@
 
 Features are standardised over all buying customers. Spark ML's k-means provides the
 starting centroids; exact Lloyd rounds then run as Spark aggregations: each round assigns
-every customer to its nearest centroid (the k centroids travel as a broadcast one-row
-table) and recomputes the centroids with one global conditional aggregate, so only k
-centroids reach the driver. Rounds repeat until the centroids stop moving, so the final
+every customer to its nearest centroid (a column expression over the k centroids) and
+recomputes the centroids with one global conditional aggregate, so only k centroids reach
+the driver. Rounds repeat until the centroids stop moving, so the final
 assignment is consistent with the final centroids.
 """
 
@@ -34,39 +34,31 @@ def standardised_features(rfm: DataFrame) -> DataFrame:
                      F.log1p(F.col("frequency").cast("double")).alias("x2"),
                      F.log1p(F.greatest(F.col("monetary"), F.lit(0)).cast("double")).alias("x3"))
     stats = raw.agg(*[F.avg(c).alias(f"m_{c}") for c in FEATURES],
-                    *[F.stddev_pop(c).alias(f"s_{c}") for c in FEATURES])
-    z = {c: F.when(F.col(f"s_{c}") > 0, (F.col(c) - F.col(f"m_{c}")) / F.col(f"s_{c}")).otherwise(F.lit(0.0))
-         for c in FEATURES}
-    return raw.crossJoin(stats).select("customer_key", *[z[c].alias(c) for c in FEATURES])
+                    *[F.stddev_pop(c).alias(f"s_{c}") for c in FEATURES]).first()
 
+    def z(c):
+        mean, sd = stats[f"m_{c}"], stats[f"s_{c}"]
+        if not sd:
+            return F.lit(0.0)
+        return (F.col(c) - F.lit(float(mean))) / F.lit(float(sd))
 
-def _sq_dist(center) -> Column:
-    """Squared distance to a centroid given as numbers or as a sequence of columns."""
-    return reduce(lambda a, b: a + b, [(F.col(c) - (v if isinstance(v, Column) else F.lit(float(v)))) ** 2
-                                       for c, v in zip(FEATURES, center)])
+    return raw.select("customer_key", *[z(c).alias(c) for c in FEATURES])
 
 
-def _center_columns(i: int) -> list[Column]:
-    return [F.col(f"__c{i}_{c}") for c in FEATURES]
+def _sq_dist(center) -> Column:
+    """Squared distance of each point to a centroid."""
+    return reduce(lambda a, b: a + b, [(F.col(c) - F.lit(float(v))) ** 2 for c, v in zip(FEATURES, center)])
 
 
 def _assign(points: DataFrame, centers: list[tuple]) -> DataFrame:
-    """Nearest centroid per point; ties go to the lower segment number.
-
-    The centroids arrive as a broadcast one-row table rather than literals, so every
-    round runs the same generated code instead of compiling new code.
-    """
-    spark = points.sparkSession
-    names = [f"__c{i}_{c}" for i in range(len(centers)) for c in FEATURES]
-    row = spark.createDataFrame([tuple(float(v) for center in centers for v in center)],
-                                ", ".join(f"{n} double" for n in names))
-    dists = [_sq_dist(_center_columns(i)) for i in range(len(centers))]
+    """Nearest centroid per point; ties go to the lower segment number."""
+    dists = [_sq_dist(c) for c in centers]
     best = F.lit(0)
     best_d = dists[0]
     for i, d in enumerate(dists[1:], start=1):
         best = F.when(d < best_d, F.lit(i)).otherwise(best)
         best_d = F.least(best_d, d)
-    return points.crossJoin(F.broadcast(row)).select(*points.columns, best.cast("int").alias("segment"))
+    return points.withColumn("segment", best.cast("int"))
 
 
 def _sums_by_segment(assigned: DataFrame, k: int, segment: Column) -> list:

@@ -163,3 +163,23 @@ def test_heavy_hitters_with_empty_partitions(spark):
     df = spark.createDataFrame([("a",), ("a",), ("b",)], "sls_prd_key string").repartition(16)
     got = {r["sls_prd_key"]: r["approx_lines"] for r in sketches.heavy_hitters(df, "sls_prd_key", 0.4).collect()}
     assert got == {"a": 2}
+
+
+def test_pairs_split_a_huge_order_into_blocks(spark):
+    # Made-up orders: one order holds 120 products; small orders repeat some pairs.
+    rows = [("BIG", p) for p in range(120)] + [("BIG", 5)]
+    rows += [(f"S{i}", p) for i in range(30) for p in (i % 7, (i * 3) % 11 + 100, 119)]
+    rows += [(None, 1), ("S0", None)]
+    df = spark.createDataFrame(rows, "order_number string, product_key long").repartition(4)
+    got = {(r["product_a"], r["product_b"]): r["orders"] for r in baskets.pairs_from(df, 2, block=16).collect()}
+    orders = {}
+    for o, p in rows:
+        if o is not None and p is not None:
+            orders.setdefault(o, set()).add(p)
+    counts = {}
+    for products in orders.values():
+        ps = sorted(products)
+        for i, x in enumerate(ps):
+            for y in ps[i + 1:]:
+                counts[(x, y)] = counts.get((x, y), 0) + 1
+    assert got == {k: v for k, v in counts.items() if v >= 2}

@@ -29,6 +29,16 @@ class Keyed:
     rows: int
 
 
+def range_sorted(df: DataFrame, order: Sequence[Column], partitions: int | None = None) -> DataFrame:
+    """Rows range-partitioned and sorted on ``order``: partition i holds only rows before partition i+1.
+
+    Without an explicit count, adaptive execution sizes the partitions from the data by
+    merging neighbouring ranges, which keeps the global order.
+    """
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    return ranged.sortWithinPartitions(*order)
+
+
 def partition_offsets(staged: DataFrame) -> tuple[list[int], int]:
     """Rows before each partition of ``staged`` (in partition order) and the total.
 
@@ -46,10 +56,8 @@ def partition_offsets(staged: DataFrame) -> tuple[list[int], int]:
 
 def dense_key(df: DataFrame, name: str, order: Sequence[Column], partitions: int | None = None) -> Keyed:
     """Prepend column ``name`` numbering the rows 1..N without gaps in ``order``."""
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    staged = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
+    ensure_checkpoint_dir(df.sparkSession)
+    staged = range_sorted(df, order, partitions).checkpoint(eager=True)
     offsets, total = partition_offsets(staged)
     pid = F.spark_partition_id()
     position = F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), _POSITION_BITS)

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.operators.keys import dense_key
+from strata.operators.keys import dense_key, range_sorted
 from strata.session import ensure_checkpoint_dir
 
 
@@ -38,10 +38,8 @@ def running_sum_and_total(df: DataFrame, value: str, name: str, order: Sequence[
     turned into a literal offset array; the in-partition running sum is a window over
     the partition's rows in their stored order.
     """
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    staged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    ensure_checkpoint_dir(df.sparkSession)
+    staged = (range_sorted(df, order, partitions)
               .withColumn("__pid", F.spark_partition_id())
               .withColumn("__pos", F.monotonically_increasing_id())
               .checkpoint(eager=True))

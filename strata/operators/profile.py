@@ -158,8 +158,10 @@ def quality_profile(df: DataFrame, key: str | None = None) -> DataFrame:
     prof = _unpivot(df.agg(*aggs), plan, cols)
     if key is None:
         return prof.withColumn("duplicate_keys", F.lit(None).cast("long"))
-    dups = duplicate_keys(df, [key]).count()
-    return prof.withColumn("duplicate_keys", F.when(F.col("column_name") == key, F.lit(dups)).cast("long"))
+    # One row, keyed by the key column's name, so it attaches to that column's profile row.
+    dups = (duplicate_keys(df, [key]).agg(F.count(F.lit(1)).alias("duplicate_keys"))
+            .select(F.lit(key).alias("column_name"), F.col("duplicate_keys").cast("long")))
+    return prof.join(F.broadcast(dups), "column_name", "left").select(*cols, "duplicate_keys")
 
 
 def snake_case_name(name: str) -> str:

@@ -35,7 +35,7 @@ def read_extract_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_delivered_extracts(spark: SparkSession, root: str) -> DataFrame:
-    """Every data line of the delivered files: kind, verdict, reason and typed values as JSON."""
+    """Every data line of the delivered files: kind, outcome, reason and typed values as JSON."""
     return deliveries.to_report(deliveries.parse_deliveries(read_extract_lines(spark, root)))
 
 

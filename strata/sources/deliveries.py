@@ -67,7 +67,7 @@ def typed_value(text: Column, dtype: T.DataType) -> tuple[Column, Column]:
 
 
 def parse_kind(lines: DataFrame, kind: str) -> DataFrame:
-    """Parse the data lines of one kind of file into typed values with a verdict per line."""
+    """Parse the data lines of one kind of file into typed values with an outcome per line."""
     schema = KIND_SCHEMAS[kind]
     body = (lines.where(file_kind(F.col("file_name")) == kind)
             .withColumn("__line", clean_line(F.col("line")))
@@ -88,7 +88,7 @@ def parse_kind(lines: DataFrame, kind: str) -> DataFrame:
 
 
 def parse_deliveries(lines: DataFrame) -> DataFrame:
-    """Every data line of every delivered file with kind, verdict, reason and typed values.
+    """Every data line of every delivered file with kind, outcome, reason and typed values.
 
     Columns: ``file_name``, ``line_no``, ``kind``, ``accepted``, ``reason`` and ``typed``
     (a struct per kind, NULL fields where absent). Headers and empty lines are skipped.
@@ -101,7 +101,7 @@ def parse_deliveries(lines: DataFrame) -> DataFrame:
 
 
 def to_report(parsed: DataFrame) -> DataFrame:
-    """The parse verdicts with accepted values as JSON text (NULL fields written as null)."""
+    """The parse outcomes with accepted values as JSON text (NULL fields written as null)."""
     typed = F.when(F.col("kind") == SALES_KIND, F.to_json("sales", {"ignoreNullFields": "false"})) \
         .otherwise(F.to_json("customer", {"ignoreNullFields": "false"}))
     return parsed.select("file_name", "line_no", "kind", "accepted", "reason",

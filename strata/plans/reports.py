@@ -127,12 +127,13 @@ def top_customers_by_revenue(spark: SparkSession, root: str, k: int = 10) -> Dat
     return top.select("rank", "customer_key", "customer_number", "country", "revenue", "orders")
 
 
-def customer_orders(spark: SparkSession, root: str, customer_columns) -> DataFrame:
+def customer_orders(spark: SparkSession, root: str, customer_columns, by_month: bool = False) -> DataFrame:
     """Fact measures per (customer key, order number) with the requested customer attributes.
 
-    Columns: ``customer_key``, ``order_number``, the attributes, ``lines`` and ``revenue``
-    (NULL when every amount is NULL). Rows of the fact with the same customer key and order
-    number are combined, so customer reports read one row per order instead of one per line.
+    Columns: ``customer_key``, ``order_number``, the attributes, ``order_month`` when
+    ``by_month`` is set, and ``lines``, ``revenue`` and ``quantity`` (sums are NULL when every
+    value is NULL). Rows of the fact with the same customer key and order number (and month)
+    are combined, so customer reports read one row per order instead of one per line.
 
     When the customer dimension fits the broadcast limit, the lines meet it in a map-side
     join and are combined afterwards. When it does not, the lines are first combined per
@@ -142,16 +143,22 @@ def customer_orders(spark: SparkSession, root: str, customer_columns) -> DataFra
     """
     star = build_star(spark, root)
     cols = list(customer_columns)
-    measures = [_lines().alias("lines"), F.sum("sales_amount").alias("revenue")]
+
+    def measures(amount: str, qty: str):
+        return [_lines().alias("lines"), F.sum(amount).alias("revenue"),
+                F.sum(F.col(qty).cast("long")).alias("quantity")]
+
     if fits_broadcast(star.dim_customer.select("customer_id", "customer_key", *cols), star.customer_rows):
         fact = star.fact(customer_columns=cols, product_keys=False)
-        return fact.groupBy("customer_key", "order_number", *cols).agg(*measures)
-    pre = (star.product_lines().groupBy("sls_cust_id", "sls_ord_num")
-           .agg(_lines().alias("lines"), F.sum("sls_sales").alias("revenue")))
+        month = [_month("order_date").alias("order_month")] if by_month else []
+        return fact.groupBy("customer_key", "order_number", *cols, *month).agg(*measures("sales_amount", "quantity"))
+    month = [_month("sls_order_dt").alias("order_month")] if by_month else []
+    pre = (star.product_lines().groupBy("sls_cust_id", "sls_ord_num", *month)
+           .agg(*measures("sls_sales", "sls_quantity")))
     joined = lookup(pre, star.dim_customer, "sls_cust_id", "customer_id", ["customer_key", *cols],
                     right_rows=star.customer_rows)
     return joined.select("customer_key", F.col("sls_ord_num").alias("order_number"), *cols,
-                         F.col("lines"), F.col("revenue"))
+                         *(["order_month"] if by_month else []), "lines", "revenue", "quantity")
 
 
 def _by_customer_attributes(orders: DataFrame, groups) -> DataFrame:
@@ -353,13 +360,13 @@ def report_customers(spark: SparkSession, root: str) -> DataFrame:
 
 def report_sales_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Per month of order date (NULL dates form one row): orders, customers, lines, quantity, revenue."""
-    fact = _customer_fact(spark, root)
-    return fact.groupBy(_month("order_date").alias("order_month")).agg(
+    orders = customer_orders(spark, root, [], by_month=True)
+    return orders.groupBy("order_month").agg(
         F.countDistinct("order_number").alias("orders"),
         F.countDistinct("customer_key").alias("customers"),
-        _lines().alias("lines"),
-        F.sum(F.col("quantity").cast("long")).cast("long").alias("total_quantity"),
-        F.sum("sales_amount").cast("long").alias("revenue"))
+        F.sum("lines").cast("long").alias("lines"),
+        F.sum("quantity").cast("long").alias("total_quantity"),
+        F.sum("revenue").cast("long").alias("revenue"))
 
 
 def order_totals_from(sales: DataFrame) -> DataFrame:

@@ -337,18 +337,24 @@ def rfm_scores(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -
 
 
 def report_customers(spark: SparkSession, root: str) -> DataFrame:
-    """Per customer of the dimension: orders, products, lines, quantity, revenue, first and last order."""
+    """Per customer of the dimension: orders, products, lines, quantity, revenue, first and last order.
+
+    Every line of a customer id meets the same dimension rows, so the lines are
+    aggregated per customer id first (combined inside each task before the shuffle) and
+    the small per-id result is then joined to the dimension; the lines themselves never
+    join the customer dimension.
+    """
     star = build_star(spark, root)
-    fact = star.fact()
-    per_customer = (fact.where(F.col("customer_key").isNotNull()).groupBy("customer_key").agg(
-        F.countDistinct("order_number").alias("orders"),
+    lines = fact_products(star)
+    per_id = (lines.where(F.col("sls_cust_id").isNotNull()).groupBy("sls_cust_id").agg(
+        F.countDistinct("sls_ord_num").alias("orders"),
         F.countDistinct("product_key").alias("products"),
         _lines().alias("lines"),
-        F.sum(F.col("quantity").cast("long")).alias("total_quantity"),
-        F.sum("sales_amount").alias("revenue"),
-        F.min("order_date").alias("first_order_date"),
-        F.max("order_date").alias("last_order_date")))
-    joined = star.dim_customer.join(per_customer, "customer_key", "left")
+        F.sum(F.col("sls_quantity").cast("long")).alias("total_quantity"),
+        F.sum("sls_sales").alias("revenue"),
+        F.min("sls_order_dt").alias("first_order_date"),
+        F.max("sls_order_dt").alias("last_order_date")))
+    joined = star.dim_customer.join(per_id, star.dim_customer["customer_id"] == per_id["sls_cust_id"], "left")
     zero = F.lit(0).cast("long")
     return joined.select("customer_key", "customer_number", "country",
                          F.coalesce("orders", zero).alias("orders"), F.coalesce("products", zero).alias("products"),
@@ -358,6 +364,12 @@ def report_customers(spark: SparkSession, root: str) -> DataFrame:
                          "first_order_date", "last_order_date")
 
 
+def fact_products(star) -> DataFrame:
+    """Cleaned sales lines with the product surrogate key, repeated as the fact repeats them."""
+    return lookup(star.sales, star.dim_product, "sls_prd_key", "product_number", ["product_key"],
+                  right_rows=star.product_rows)
+
+
 def report_sales_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Per month of order date (NULL dates form one row): orders, customers, lines, quantity, revenue."""
     orders = customer_orders(spark, root, [], by_month=True)

@@ -44,7 +44,8 @@ def test_report_matches_sql(spark, sf001, name):
 
 
 @pytest.mark.parametrize("name", ["sales_by_country", "sales_by_gender_marital", "sales_by_age_band",
-                                  "top_customers_by_revenue", "report_sales_monthly"])
+                                  "top_customers_by_revenue", "report_sales_monthly",
+                                  "report_customers"])
 def test_customer_reports_without_broadcast(spark, sf001, name):
     # Forces the pre-aggregated shuffle plan used when the customer dimension is too large to broadcast.
     fn, sql = CASES[name]

@@ -203,6 +203,15 @@ class Star:
         products, rows = self._product_side(False)
         return lookup(self.sales, products, "sls_prd_key", "product_number", [], right_rows=rows)
 
+    def customer_lines(self) -> DataFrame:
+        """Cleaned sales lines repeated as the customer lookup of the fact repeats them.
+
+        Only customer ids with several dimension rows multiply lines, so only those rows
+        are joined.
+        """
+        customers, rows = self._customer_side(False)
+        return lookup(self.sales, customers, "sls_cust_id", "customer_id", [], right_rows=rows)
+
     def fact(self, product_columns: Sequence[str] = (), customer_columns: Sequence[str] = (),
              product_keys: bool = True, customer_keys: bool = True) -> DataFrame:
         """The sales fact, optionally carrying dimension attributes looked up in the same joins.

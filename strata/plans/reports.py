@@ -69,12 +69,22 @@ def yearly_category_growth(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _product_revenue(spark: SparkSession, root: str, product_columns=()) -> DataFrame:
-    """Revenue and lines per product surrogate key (lines without a product are left out)."""
+    """Revenue and lines per product surrogate key (lines without a product are left out).
+
+    Every line of a product number meets the same dimension rows, so the lines (repeated
+    only where a customer id has several dimension rows) are aggregated per product number
+    first, inside each task before the shuffle, and the small per-number result is then
+    joined to the product dimension.
+    """
     star = build_star(spark, root)
-    fact = star.fact(list(product_columns), customer_keys=False)
-    return (fact.where(F.col("product_key").isNotNull())
-            .groupBy("product_key", *product_columns)
-            .agg(_revenue().alias("revenue"), _lines().alias("lines")))
+    per_number = (star.customer_lines().where(F.col("sls_prd_key").isNotNull()).groupBy("sls_prd_key")
+                  .agg(F.sum("sls_sales").alias("__revenue"), _lines().alias("lines")))
+    extra = [c for c in product_columns if c not in ("product_key", "product_number")]
+    dim = star.dim_product.select("product_key", "product_number", *extra)
+    joined = dim.join(per_number, dim["product_number"] == per_number["sls_prd_key"])
+    return joined.select("product_key", *product_columns,
+                         F.coalesce(F.col("__revenue"), F.lit(0)).cast("long").alias("revenue"),
+                         F.col("lines").cast("long"))
 
 
 def product_share_of_category(spark: SparkSession, root: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from strata.functions import rules
 from strata.operators.ordering import position, running_sum, running_sum_and_total, top_k, top_k_per_group
 from strata.operators.lookup import fits_broadcast, lookup
-from strata.plans.gold import build_star
+from strata.plans.gold import build_star, product_attributes
 from strata.plans.silver import DEFAULT_AS_OF, silver_sales
 
 # Upper age bounds (exclusive) and names of the customer age bands.
@@ -42,15 +42,38 @@ def _ratio(num: Column, den: Column) -> Column:
     return F.when(den != 0, num.cast("double") / den.cast("double"))
 
 
+def revenue_by_product_number(star) -> DataFrame:
+    """Lines and revenue per product number (NULL revenue when every amount is NULL).
+
+    Lines are repeated only where a customer id has several dimension rows, as in the fact,
+    and are combined inside each task before the shuffle, so the result has one row per
+    product number however many lines there are.
+    """
+    return (star.customer_lines().groupBy("sls_prd_key")
+            .agg(F.sum("sls_sales").alias("revenue"), _lines().alias("lines")))
+
+
+def by_product_attributes(star, columns) -> DataFrame:
+    """Per-number revenue and lines joined to the open product versions' attributes.
+
+    A product number with several open versions contributes once per version, and an
+    unknown number once with NULL attributes, exactly as its lines do in the fact.
+    """
+    categories = star.tables["px_cat_g1v2"]
+    attrs = product_attributes(star.tables["prd_info"], categories, category_rows=categories.count())
+    return lookup(revenue_by_product_number(star), attrs, "sls_prd_key", "product_number", list(columns),
+                  right_rows=attrs.count())
+
+
 def revenue_by_category_line(spark: SparkSession, root: str) -> DataFrame:
     """Total repaired sales amount and line count per product category and product line.
 
     Lines whose product has no open version (or is unknown) fall in the group where both
     category and line are NULL. ``revenue`` is NULL when every amount in a group is.
     """
-    lines = build_star(spark, root).fact(["category_name", "product_line"], product_keys=False, customer_keys=False)
-    return (lines.groupBy("category_name", "product_line")
-            .agg(F.sum("sales_amount").cast("long").alias("revenue"), _lines().alias("lines")))
+    per_number = by_product_attributes(build_star(spark, root), ["category_name", "product_line"])
+    return (per_number.groupBy("category_name", "product_line")
+            .agg(F.sum("revenue").cast("long").alias("revenue"), F.sum("lines").cast("long").alias("lines")))
 
 
 def yearly_category_growth(spark: SparkSession, root: str) -> DataFrame:
@@ -213,10 +236,11 @@ def revenue_rollup_category(spark: SparkSession, root: str) -> DataFrame:
     ``level`` counts the rolled-up columns (0 = detail, 3 = grand total), so a subtotal's
     NULL is told apart from a data NULL.
     """
-    fact = build_star(spark, root).fact(["category_name", "subcategory_name", "product_line"],
-                                        product_keys=False, customer_keys=False)
-    rolled = (fact.rollup("category_name", "subcategory_name", "product_line")
-              .agg(F.grouping_id().alias("__gid"), _lines().alias("lines"), _revenue().alias("revenue")))
+    per_number = by_product_attributes(build_star(spark, root),
+                                       ["category_name", "subcategory_name", "product_line"])
+    rolled = (per_number.rollup("category_name", "subcategory_name", "product_line")
+              .agg(F.grouping_id().alias("__gid"), F.sum("lines").cast("long").alias("lines"),
+                   F.coalesce(F.sum("revenue"), F.lit(0)).cast("long").alias("revenue")))
     level = F.bit_count(F.col("__gid")).cast("int")
     return rolled.select(level.alias("level"), "category_name", "subcategory_name", "product_line",
                          "lines", "revenue")

@@ -247,12 +247,20 @@ def revenue_rollup_category(spark: SparkSession, root: str) -> DataFrame:
 
 
 def revenue_pivot_line_year(spark: SparkSession, root: str, years=tuple(PIVOT_YEARS)) -> DataFrame:
-    """Revenue per product line with one column per order year; other years count nowhere."""
-    fact = build_star(spark, root).fact(["product_line"], product_keys=False, customer_keys=False)
-    year = F.year("order_date")
-    cols = [F.coalesce(F.sum(F.when(year == y, F.col("sales_amount"))), F.lit(0)).cast("long").alias(f"revenue_{y}")
-            for y in years]
-    return fact.groupBy("product_line").agg(*cols)
+    """Revenue per product line with one column per order year; other years count nowhere.
+
+    Lines are first combined per (product number, order year), then joined to the product
+    attributes and spread into one column per year.
+    """
+    star = build_star(spark, root)
+    per_year = (star.customer_lines().groupBy("sls_prd_key", F.year("sls_order_dt").alias("__year"))
+                .agg(F.sum("sls_sales").alias("__revenue")))
+    categories = star.tables["px_cat_g1v2"]
+    attrs = product_attributes(star.tables["prd_info"], categories, category_rows=categories.count())
+    lined = lookup(per_year, attrs, "sls_prd_key", "product_number", ["product_line"], right_rows=attrs.count())
+    cols = [F.coalesce(F.sum(F.when(F.col("__year") == y, F.col("__revenue"))), F.lit(0)).cast("long")
+            .alias(f"revenue_{y}") for y in years]
+    return lined.groupBy("product_line").agg(*cols)
 
 
 def _monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
@@ -331,14 +339,25 @@ def products_never_sold(spark: SparkSession, root: str) -> DataFrame:
 
 
 def category_margin(spark: SparkSession, root: str) -> DataFrame:
-    """Revenue, cost of goods at current unit cost, and margin per product category."""
-    fact = build_star(spark, root).fact(["product_id", "category_name", "unit_cost"],
-                                        product_keys=False, customer_keys=False)
-    cost = F.col("unit_cost").cast("long") * F.col("quantity").cast("long")
-    agg = (fact.where(F.col("product_id").isNotNull())
-           .groupBy("category_name")
-           .agg(_lines().alias("lines"), _revenue().alias("revenue"),
-                F.coalesce(F.sum(cost), F.lit(0)).cast("long").alias("cost")))
+    """Revenue, cost of goods at current unit cost, and margin per product category.
+
+    Lines are first combined per product number (revenue, line count and the quantity of
+    lines with a quantity); each open version then contributes its unit cost times that
+    quantity.
+    """
+    star = build_star(spark, root)
+    per_number = (star.customer_lines().groupBy("sls_prd_key")
+                  .agg(F.sum("sls_sales").alias("__revenue"), _lines().alias("__lines"),
+                       F.sum(F.col("sls_quantity").cast("long")).alias("__qty")))
+    categories = star.tables["px_cat_g1v2"]
+    attrs = product_attributes(star.tables["prd_info"], categories, category_rows=categories.count())
+    matched = per_number.join(attrs.select("product_number", "category_name", "unit_cost"),
+                              per_number["sls_prd_key"] == attrs["product_number"])
+    cost = F.col("unit_cost").cast("long") * F.col("__qty")
+    agg = matched.groupBy("category_name").agg(
+        F.sum("__lines").cast("long").alias("lines"),
+        F.coalesce(F.sum("__revenue"), F.lit(0)).cast("long").alias("revenue"),
+        F.coalesce(F.sum(cost), F.lit(0)).cast("long").alias("cost"))
     return agg.select("category_name", "lines", "revenue", "cost", (F.col("revenue") - F.col("cost")).alias("margin"))
 
 

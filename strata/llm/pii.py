@@ -159,9 +159,12 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     chosen = F.filter("secret", lambda s: _code(s).isin(*sorted(secrets)) if secrets else F.lit(False))
     found = found.withColumn("secret", chosen)
 
+    def placed(number: int) -> Column:
+        return F.transform(KINDS[number], lambda s: F.struct(
+            s["start"].alias("start"), F.lit(number).alias("kind"), s["end"].alias("end")))
+
     def listed(kinds: tuple[str, ...]) -> Column:
-        spans = [F.transform(k, lambda s, i=i: F.struct(s["start"].alias("start"), F.lit(i).alias("kind"),
-                                                        s["end"].alias("end"))) for i, k in enumerate(kinds)]
+        spans = map(placed, range(len(kinds)))
         names = F.array(*map(F.lit, kinds))
         return F.array_join(F.transform(F.array_sort(F.concat(*spans)), lambda s: F.concat_ws(
             ":", F.get(names, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ",")

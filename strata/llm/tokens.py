@@ -85,9 +85,11 @@ class Encoder:
         for token in self.special:
             whole = pc.or_(whole, pc.match_substring(texts, token))
         plain = pc.if_else(whole, "", texts)
-        words, data = split_words(plain, _WORD), flat(plain)[0]
-        # The first word of a text has no space before it; a text with runs of spaces is encoded in one go.
-        head = words.offsets[:-1][words.counts > 0]
+        words, (data, offsets) = split_words(plain, _WORD), flat(plain)
+        # A text's first word may have no space before it; a text with runs of spaces is encoded in one go.
+        some = np.flatnonzero(words.counts > 0)
+        head = words.offsets[some]
+        head = head[words.begins[head] == offsets[some]]
         later = np.ones(len(words.hashes), bool)
         later[head] = False
         later = np.flatnonzero(later)

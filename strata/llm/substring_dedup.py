@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.words import Words, flat, ranges, slices, span_hashes, split_words
+from strata.operators.staging import Staging
 
 _KEY = ["row_a", "row_b"]
 _CHAIN = 12
@@ -131,6 +132,10 @@ def remove_repeated_passages(docs: DataFrame, size: int = 35) -> DataFrame:
     runs = rows.select(*_KEY, "text").mapInArrow(
         partial(_runs, size=size), f"{key}, chain long, run long, first int, windows int, loops boolean")
 
+    staging = Staging(docs.sparkSession)
+    again = (runs.groupBy("chain").agg(F.count("*").alias("n"), F.max("loops").alias("any_loops"))
+             .where("n > 1 or any_loops").select("chain"))
+    runs = staging.keep(runs.join(again, "chain"))  # all others hold no repeated window
     place = F.struct(*_KEY, "first", "windows")
     per_run = runs.groupBy("chain", "run").agg(
         F.count("*").alias("copies"), F.min(place).alias("place"), F.max("loops").alias("loops"))
@@ -139,8 +144,8 @@ def remove_repeated_passages(docs: DataFrame, size: int = 35) -> DataFrame:
     to_count = (per_run.join(unclear, "chain")
                 .groupBy("place.row_a", "place.row_b")
                 .agg(F.collect_list(F.struct("place.first", "place.windows", "copies")).alias("runs")))
-    singles = rows.join(to_count, _KEY).select(*_KEY, "text", "runs").mapInArrow(
-        partial(_single_windows, size=size), f"{key}, hash_a long, hash_b long, first int, copies long")
+    singles = staging.keep(rows.join(to_count, _KEY).select(*_KEY, "text", "runs").mapInArrow(
+        partial(_single_windows, size=size), f"{key}, hash_a long, hash_b long, first int, copies long"))
     repeated = (singles.groupBy("hash_a", "hash_b").agg(F.sum("copies").alias("total"))
                 .where("total > 1").select("hash_a", "hash_b"))
 

@@ -2,9 +2,11 @@
 
 In every group the most central member is compared with all others, which links a large
 group of near copies in one pass. Members that stay apart from it are compared with
-further central members, eight times as many in each pass, until every pair of a group
-has been compared or is linked already. So no link is lost, and the work follows the
-number of rows except for groups whose members really are all unlike each other.
+further central members, thirty-two times as many in each pass, until every pair of a group
+has been compared, is linked already, or cannot be similar. What a member shares with
+nobody bounds its similarity to anybody: heavily changed copies drop out by that bound,
+without a comparison. So no link is lost, and the work follows the number of rows except
+for groups of many members that are almost, but not quite, similar.
 """
 
 from __future__ import annotations
@@ -17,42 +19,67 @@ from pyspark.sql import functions as F
 from strata.operators.components import component_labels
 from strata.operators.staging import Staging
 
-_GROWTH = 8
+_GROWTH = 32
 
 
-def _still_apart(members: DataFrame) -> DataFrame:
-    """Members of the groups that hold more than one class."""
-    mixed = (members.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+def _still_apart(members: DataFrame, ratio: float) -> DataFrame:
+    """Members that may still find a partner of another class in their group.
+
+    Two bags are similar only if their sizes together are at most ``ratio`` times what
+    either shares with other bags; the smallest bag of a group is the easiest partner.
+    """
+    groups = members.groupBy("bucket").agg(F.min("size").alias("least"))
+    able = members.join(groups, "bucket").where(F.col("size") + F.col("least") <= ratio * F.col("common") + 1e-6)
+    mixed = (able.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"))
              .where("low < high").select("bucket"))
-    return members.join(mixed, "bucket")
+    return able.join(mixed, "bucket").drop("least")
+
+
+def _common(members: DataFrame, items: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``size`` of each node's bag, and how much of it, ``common``, occurs in other nodes too."""
+    bags = items(members.select("node").distinct())
+    known = bags.groupBy("item").agg((F.count("*") > 1).cast("long").alias("other"))
+    return bags.join(known, "item").groupBy("node").agg(
+        F.sum("n").alias("size"), F.sum(F.col("n") * F.col("other")).alias("common"))
 
 
-def link_members(members: DataFrame, alike: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
+def link_members(members: DataFrame, alike: Callable[[DataFrame], DataFrame],
+                 items: Callable[[DataFrame], DataFrame], threshold: float) -> DataFrame | None:
     """``node`` and ``label``, the smallest node of its class, for all nodes with a link.
 
     ``members`` has long columns ``bucket`` and ``node``. ``alike`` takes pairs ``src``
-    and ``dst`` and returns those that are near duplicates. None if there are none.
+    and ``dst`` and returns those whose bags have a Jaccard similarity of ``threshold`` or
+    more; ``items`` returns the bags of given nodes as ``node``, ``item`` (once per node)
+    and its count ``n``. None if there are no links.
     """
+    ratio = (1 + threshold) / threshold
     staging = Staging(members.sparkSession)
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     shared = staging.keep(members.join(sizes, "bucket"))
     central = shared.groupBy("node").agg(F.sum("size").alias("central"))
-    left = staging.keep(shared.join(central, "node").select("bucket", "node", "central", F.col("node").alias("label")))
+    left = staging.keep(shared.join(central, "node").select(
+        "bucket", "node", "central", F.col("node").alias("label"), F.lit(0).cast("long").alias("size"),
+        F.lit(0).cast("long").alias("common")))
     staging.drop(shared)
     links, labels, pivots = None, None, 1
     while not left.isEmpty():
         order = Window.partitionBy("bucket").orderBy(F.desc("central"), "node")
         chosen = (left.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= pivots)
-                  .select("bucket", F.col("node").alias("pivot"), F.col("label").alias("pivot_label")))
-        pairs = (left.join(chosen, "bucket").where("label != pivot_label")
+                  .select("bucket", F.col("node").alias("pivot"), F.col("label").alias("pivot_label"),
+                          F.col("size").alias("pivot_size"), F.col("common").alias("pivot_common")))
+        possible = F.col("size") + F.col("pivot_size") <= ratio * F.least("common", "pivot_common") + 1e-6
+        pairs = (left.join(chosen, "bucket").where((F.col("label") != F.col("pivot_label")) & possible)
                  .select(F.least("node", "pivot").alias("src"), F.greatest("node", "pivot").alias("dst")).distinct())
         found = staging.keep(alike(pairs).select("src", "dst"))
         links = found if links is None else links.unionByName(found)
         labels, _ = component_labels(links)
         rest = (left.join(chosen.select("bucket", F.col("pivot").alias("node")), ["bucket", "node"], "left_anti")
                 .drop("label").join(labels, "node", "left")
-                .select("bucket", "node", "central", F.coalesce("label", "node").alias("label")))
-        following = staging.keep(_still_apart(rest))
+                .select("bucket", "node", "central", F.coalesce("label", "node").alias("label"), "size", "common"))
+        if pivots == 1:  # bags are only measured for the few members that the first pass leaves apart
+            apart = staging.keep(_still_apart(rest, ratio))
+            rest = apart.drop("size", "common").join(_common(apart, items), "node")
+        following = staging.keep(_still_apart(rest, ratio))
         staging.drop(left)
         left, pivots = following, pivots * _GROWTH
     return labels

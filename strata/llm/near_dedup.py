@@ -125,6 +125,16 @@ def _similar(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa
         yield batch.select(["src", "dst"]).filter(pa.array(near))
 
 
+def _items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every distinct shingle of a text with its count."""
+    for batch in slices(batches, "text"):
+        hashes, offsets = shingles(folded_words(batch["text"]), SHINGLE)
+        row = np.repeat(np.arange(batch.num_rows), np.diff(offsets))
+        table = pa.table({"node": batch["node"].take(pa.array(row)), "item": hashes.view(np.int64)})
+        yield from table.group_by(["node", "item"]).aggregate([([], "count_all")]).rename_columns(
+            ["node", "item", "n"]).combine_chunks().to_batches()
+
+
 def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``doc_id`` and ``class_id``, the smallest id of its class, for every row of ``docs``.
 
@@ -160,7 +170,10 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
         return (pairs.join(src, "src").join(dst, "dst").select("src", "dst", "src_text", "dst_text")
                 .mapInArrow(partial(_similar, threshold=threshold), "src long, dst long"))
 
-    labels = link_members(members, alike)
+    def items(nodes: DataFrame) -> DataFrame:
+        return wording.join(nodes, "node").select("node", "text").mapInArrow(_items, "node long, item long, n long")
+
+    labels = link_members(members, alike, items, threshold)
     named = texts.select("copy", "node", "first_id")
     if labels is None:
         classes = named.select("copy", F.col("first_id").alias("class_id"))

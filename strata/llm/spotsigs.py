@@ -189,7 +189,12 @@ def fingerprint_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         return (pairs.join(src, "src").join(dst, "dst").where(near)
                 .mapInArrow(partial(_similar, threshold=threshold), "src long, dst long"))
 
-    labels = link_members(groups.select(F.explode("buckets").alias("bucket"), "node").distinct(), alike)
+    def items(nodes: DataFrame) -> DataFrame:
+        return groups.join(nodes, "node").select(
+            "node", F.explode("spots").cast("long").alias("item"), F.lit(1).cast("long").alias("n"))
+
+    members = groups.select(F.explode("buckets").alias("bucket"), "node").distinct()
+    labels = link_members(members, alike, items, threshold)
     found = sets.join(groups.select("spots", "node"), "spots").where(F.size("spots") > 0)
     if labels is not None:
         found = found.join(labels, "node", "left").withColumn("node", F.coalesce("label", "node"))

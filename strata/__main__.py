@@ -13,6 +13,7 @@ prints its first rows.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import sys
 
 from strata.plans import (baskets, forecast, gold, history, identity, increments, loads, quality, reports,
@@ -44,6 +45,8 @@ def main(argv=None) -> int:
     refresh.add_argument("--source", required=True)
     refresh.add_argument("--warehouse", required=True)
     refresh.add_argument("--format", default="parquet", help="format of the source extracts")
+    refresh.add_argument("--as-of", type=dt.date.fromisoformat, default=silver.DEFAULT_AS_OF,
+                         help="run date (yyyy-mm-dd) that ages and future dates are judged at")
     run = sub.add_parser("run", help="evaluate one job")
     run.add_argument("job")
     run.add_argument("--source", required=True)
@@ -61,7 +64,7 @@ def main(argv=None) -> int:
 
     spark = build_session()
     if args.command == "refresh":
-        rows = loads.run_full_refresh(spark, args.source, args.warehouse, fmt=args.format)
+        rows = loads.run_full_refresh(spark, args.source, args.warehouse, args.as_of, fmt=args.format)
         for layer, table, status, n, err in rows:
             print(f"{layer:7s} {table:28s} {status:8s} {'' if n is None else n:>12} {err or ''}")
         return 0 if all(r[2] == "ok" for r in rows) else 1

@@ -26,12 +26,10 @@ def trend_forecast(monthly: DataFrame, horizon: int = 3) -> DataFrame:
     """Linear-trend forecasts for the ``horizon`` months after the last month in ``monthly``."""
     idx = (F.year("order_month") * 12 + F.month("order_month") - 1).cast("double")
     indexed = monthly.withColumn("__t", idx)
-    first, last = indexed.agg(F.min("__t"), F.max("__t")).first()
-    if first is None:
-        first = last = 0
-    # Fill months without sales with zero revenue so gaps pull the trend down as they should.
-    cats = indexed.select("category_name").distinct()
-    grid = cats.select("category_name", F.explode(F.sequence(F.lit(int(first)), F.lit(int(last)))).alias("__ti"))
+    last = int(indexed.agg(F.max("__t")).first()[0] or 0)
+    # From a category's own first month on, months without sales count as zero revenue.
+    starts = indexed.groupBy("category_name").agg(F.min("__t").cast("int").alias("__first"))
+    grid = starts.select("category_name", F.explode(F.sequence("__first", F.lit(last))).alias("__ti"))
     full = (grid.join(indexed.select("category_name", F.col("__t").cast("int").alias("__ti"), "revenue"),
                       ["category_name", "__ti"], "left")
             .select("category_name", F.col("__ti").cast("double").alias("__t"),

@@ -2,11 +2,8 @@
 
 Customer numbers from all three customer sources are normalised to one spelling; a CRM
 row links its customer id to its number. Clusters are the connected components of that
-graph, found with iterated minimum-label propagation plus pointer jumping: each round
-every node takes the smallest label among itself and its neighbours, then the label of
-its label. Rounds repeat until no label changes, so chains of any length are followed to
-the end; the labels table is checkpointed every round to keep the plan short. Nodes are
-numbered first, so every round aggregates long ids with hash aggregation.
+graph, so chains of any length are followed to the end. Nodes are numbered first, so the
+search works on long ids.
 """
 
 from __future__ import annotations
@@ -17,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.rules import normalise_customer_number
+from strata.operators.components import component_labels
 from strata.operators.keys import dense_key
 from strata.session import ensure_checkpoint_dir
 from strata.sources.tables import read_sources
@@ -24,23 +22,6 @@ from strata.sources.tables import read_sources
 _NUMBER, _ID = "N:", "I:"
 
 
-def _propagate(adjacency: DataFrame, labels: DataFrame) -> DataFrame:
-    """Iterate minimum-label propagation and pointer jumping on long ids until stable."""
-    while True:
-        offered = (adjacency.join(labels.withColumnRenamed("node", "dst"), "dst")
-                   .select(F.col("src").alias("node"), "label"))
-        proposed = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
-        parent = proposed.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = (proposed.join(parent, "label", "left")
-                  .select("node", F.least(F.col("label"), F.coalesce("grand", "label")).alias("label"))
-                  .checkpoint(eager=True))
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            return labels
-
-
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its connected component.
 
@@ -56,12 +37,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     src_ids = ids.select(F.col("node").alias("src"), F.col("node_id").alias("s"))
     dst_ids = ids.select(F.col("node").alias("dst"), F.col("node_id").alias("d"))
     pairs = edges.join(src_ids, "src").join(dst_ids, "dst").select("s", "d")
-    both = pairs.select(F.col("s").alias("src"), F.col("d").alias("dst")).unionByName(
-        pairs.select(F.col("d").alias("src"), F.col("s").alias("dst")))
-    adjacency = both.where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
-    labels = _propagate(adjacency, ids.select(F.col("node_id").alias("node"), F.col("node_id").alias("label")))
-    return (ids.join(labels.select(F.col("node").alias("node_id"), F.col("label").alias("component_id")), "node_id")
-            .select("node", "node_id", "component_id"))
+    labels, _ = component_labels(pairs.select(F.col("s").alias("src"), F.col("d").alias("dst")))
+    linked = labels.select(F.col("node").alias("node_id"), F.col("label").alias("component_id"))
+    return (ids.join(linked, "node_id", "left")
+            .select("node", "node_id", F.coalesce("component_id", "node_id").alias("component_id")))
 
 
 def identity_clusters_from(cust_info: DataFrame, cust_az12: DataFrame, loc_a101: DataFrame) -> DataFrame:

@@ -96,7 +96,7 @@ def appended_sales(spark: SparkSession, state_dir: str) -> DataFrame:
         return spark.createDataFrame([], SALES_DETAILS)
     schema = T.StructType(SALES_DETAILS.fields + [T.StructField("delivery", T.StringType())])
     data = spark.read.schema(schema).parquet(f"{state_dir}/data")
-    return data.join(F.broadcast(done), "delivery", "left_semi").select(*SALES_DETAILS.fieldNames())
+    return data.join(done, "delivery", "left_semi").select(*SALES_DETAILS.fieldNames())
 
 
 def _state_for(spark: SparkSession, name: str, root: str) -> str:

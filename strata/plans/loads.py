@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +24,7 @@ from strata.plans.gold import build_dim_customer, build_dim_product, fact_from_d
 from strata.plans.quality import natural_key_gate_from
 from strata.session import work_dir
 from strata.sources import schemas
-from strata.sources.tables import read_source, read_table, write_table
+from strata.sources.tables import read_headed_csv, read_source, read_table, write_table
 
 STATUS_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
@@ -50,8 +50,14 @@ def _ok(name: str, rows: int) -> tuple:
 
 
 def _failed(name: str, err: BaseException | str) -> tuple:
-    msg = err if isinstance(err, str) else f"{type(err).__name__}: {str(err).splitlines()[0] if str(err) else ''}"
-    return (name, "failed", None, msg[:2000])
+    return (name, "failed", None, err if isinstance(err, str) else f"{type(err).__name__}: {err}")
+
+
+def _require(upstream: Iterable[tuple], names: Iterable[str]) -> None:
+    """Refuse to build from a table whose own load failed: an older version of it may still be there."""
+    for name, status, _, error in upstream:
+        if name in names and status != "ok":
+            raise RuntimeError(f"input {name} {status}: {error}")
 
 
 def _status_frame(spark: SparkSession, rows: list[tuple]) -> DataFrame:
@@ -87,12 +93,24 @@ def run_bronze(spark: SparkSession, source_root: str, warehouse: str, fmt: str =
                out_fmt: str = "parquet") -> list[tuple]:
     """Land every source unchanged; return (table_name, status, rows_written, error) tuples."""
     builders = {schemas.bronze_name(s): (lambda s=s: read_source(spark, source_root, s, fmt)) for s in schemas.SOURCES}
-    return publish(builders, warehouse, "bronze", out_fmt)
+    landed = publish(builders, warehouse, "bronze", out_fmt)
+    if fmt == "csv":  # rows with values that do not convert are kept as text, with the reason
+        def rejected(source: str) -> DataFrame:
+            return read_headed_csv(spark, f"{source_root.rstrip('/')}/{source}.csv", schemas.SOURCES[source][1])[1]
+        fine = {r[0] for r in landed if r[1] == "ok"}
+        aside = publish({schemas.bronze_name(s): (lambda s=s: rejected(s)) for s in schemas.SOURCES
+                         if schemas.bronze_name(s) in fine}, warehouse, "rejected", out_fmt)
+        failed = {r[0]: r for r in aside if r[1] != "ok"}
+        landed = [failed.get(r[0], r) for r in landed]
+    return landed
 
 
 def run_silver(spark: SparkSession, warehouse: str, as_of: dt.date = silver.DEFAULT_AS_OF,
-               fmt: str = "parquet") -> list[tuple]:
-    """Clean every bronze table into the silver table of the same name."""
+               fmt: str = "parquet", upstream: Iterable[tuple] = ()) -> list[tuple]:
+    """Clean every bronze table into the silver table of the same name.
+
+    ``upstream`` holds the status rows of the bronze load; a table that failed there fails here.
+    """
     cleaners = {
         "cust_info": silver.clean_customers,
         "prd_info": silver.clean_products,
@@ -101,11 +119,12 @@ def run_silver(spark: SparkSession, warehouse: str, as_of: dt.date = silver.DEFA
         "loc_a101": silver.clean_locations,
         "px_cat_g1v2": lambda df: df,
     }
-    builders = {
-        schemas.bronze_name(source): (lambda source=source, clean=clean: clean(
-            read_table(spark, table_path(warehouse, "bronze", schemas.bronze_name(source)), fmt)))
-        for source, clean in cleaners.items()
-    }
+    def build(source: str) -> DataFrame:
+        name = schemas.bronze_name(source)
+        _require(upstream, [name])
+        return cleaners[source](read_table(spark, table_path(warehouse, "bronze", name), fmt))
+
+    builders = {schemas.bronze_name(source): (lambda source=source: build(source)) for source in cleaners}
     return publish(builders, warehouse, "silver", fmt)
 
 
@@ -114,9 +133,12 @@ def _silver_tables(spark: SparkSession, warehouse: str, fmt: str) -> dict[str, D
             for s in schemas.SOURCES}
 
 
-def run_gold(spark: SparkSession, warehouse: str, fmt: str = "parquet", require_unique_keys: bool = False) -> list[tuple]:
+def run_gold(spark: SparkSession, warehouse: str, fmt: str = "parquet", require_unique_keys: bool = False,
+             upstream: Iterable[tuple] = ()) -> list[tuple]:
     """Write both dimensions, then the fact built from the dimensions just written.
 
+    ``upstream`` holds the status rows of the silver load; what reads a failed table fails.
+
     With ``require_unique_keys`` the natural-key gate runs first and any duplicate key
     fails the whole layer before a table is written.
     """
@@ -128,14 +150,18 @@ def run_gold(spark: SparkSession, warehouse: str, fmt: str = "parquet", require_
         dups = natural_key_gate_from(tables).limit(1).count()
         if dups:
             return [_failed(t, "natural key gate found duplicate keys") for t in GOLD_TABLES]
-    def dimension(build):
-        return lambda: build(tables)[0]
-
-    dims = publish({"dim_customer": dimension(build_dim_customer), "dim_product": dimension(build_dim_product)},
-                   warehouse, "gold", fmt)
+    def dimension(build, *sources: str):
+        def checked() -> DataFrame:
+            _require(upstream, [schemas.bronze_name(s) for s in sources])
+            return build(tables)[0]
+        return checked
+
+    dims = publish({"dim_customer": dimension(build_dim_customer, "cust_info", "cust_az12", "loc_a101"),
+                    "dim_product": dimension(build_dim_product, "prd_info", "px_cat_g1v2")}, warehouse, "gold", fmt)
     out = {r[0]: r for r in dims}
     if all(out[d][1] == "ok" for d in ("dim_customer", "dim_product")):
         try:
+            _require(upstream, [schemas.bronze_name("sales_details")])
             dim_c = read_table(spark, table_path(warehouse, "gold", "dim_customer"), fmt)
             dim_p = read_table(spark, table_path(warehouse, "gold", "dim_product"), fmt)
             fact = fact_from_dimensions(tables["sales_details"], dim_p, dim_c,
@@ -180,16 +206,16 @@ def load_bronze(spark: SparkSession, root: str) -> DataFrame:
 def load_silver(spark: SparkSession, root: str) -> DataFrame:
     """Clean the bronze tables into six silver tables; one status row per table."""
     warehouse = _warehouse_for(spark, root)
-    run_bronze(spark, root, warehouse)
-    return _status_frame(spark, run_silver(spark, warehouse))
+    landed = run_bronze(spark, root, warehouse)
+    return _status_frame(spark, run_silver(spark, warehouse, upstream=landed))
 
 
 def load_gold(spark: SparkSession, root: str) -> DataFrame:
     """Build and write the two dimensions and the fact from silver; one status row per table."""
     warehouse = _warehouse_for(spark, root)
-    run_bronze(spark, root, warehouse)
-    run_silver(spark, warehouse)
-    return _status_frame(spark, run_gold(spark, warehouse))
+    landed = run_bronze(spark, root, warehouse)
+    cleaned = run_silver(spark, warehouse, upstream=landed)
+    return _status_frame(spark, run_gold(spark, warehouse, upstream=cleaned))
 
 
 def full_refresh_load(spark: SparkSession, root: str) -> DataFrame:

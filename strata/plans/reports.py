@@ -18,6 +18,7 @@ from strata.operators.ordering import position, running_sum, running_sum_and_tot
 from strata.operators.lookup import fits_broadcast, lookup
 from strata.plans.gold import build_star, product_attributes
 from strata.plans.silver import DEFAULT_AS_OF, silver_sales
+from strata.session import ensure_checkpoint_dir
 
 # Upper age bounds (exclusive) and names of the customer age bands.
 AGE_BANDS = [(18, "under 18"), (30, "18-29"), (40, "30-39"), (50, "40-49"), (60, "50-59"), (70, "60-69")]
@@ -78,6 +79,7 @@ def revenue_by_category_line(spark: SparkSession, root: str) -> DataFrame:
 
 def yearly_category_growth(spark: SparkSession, root: str) -> DataFrame:
     """Revenue per category and order year, with the change against the category's previous year."""
+    ensure_checkpoint_dir(spark)
     fact = build_star(spark, root).fact(["category_name"], product_keys=False, customer_keys=False)
     # Small (categories x years); checkpointed so the self-join does not read the fact twice.
     yearly = (fact.where(F.col("order_date").isNotNull())
@@ -113,9 +115,9 @@ def _product_revenue(spark: SparkSession, root: str, product_columns=()) -> Data
 def product_share_of_category(spark: SparkSession, root: str) -> DataFrame:
     """Each sold product's revenue and its share of its category's revenue."""
     per_product = _product_revenue(spark, root, ["category_name"])
-    # One row per sold product: the window holds product rows, never sales lines.
-    category_revenue = F.sum("revenue").over(Window.partitionBy("category_name")).cast("long")
-    with_total = per_product.withColumn("category_revenue", category_revenue)
+    totals = per_product.groupBy(F.col("category_name").alias("__category")).agg(
+        F.sum("revenue").cast("long").alias("category_revenue"))
+    with_total = per_product.join(totals, F.col("category_name").eqNullSafe(F.col("__category")))
     return with_total.select("product_key", "category_name", "revenue", "category_revenue",
                              _ratio(F.col("revenue"), F.col("category_revenue")).alias("share"))
 
@@ -279,6 +281,7 @@ def monthly_revenue_running_total(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_growth(spark: SparkSession, root: str) -> DataFrame:
     """Month-over-month revenue growth; no previous month with sales gives NULL growth."""
+    ensure_checkpoint_dir(spark)
     # Small (one row per month); checkpointed so the self-join does not read the fact twice.
     monthly = _monthly_revenue(spark, root).checkpoint(eager=True)
     prev = monthly.select(F.add_months("order_month", 1).alias("__m"), F.col("revenue").alias("prev_revenue"))

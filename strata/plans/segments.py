@@ -21,7 +21,6 @@ from strata.plans.silver import DEFAULT_AS_OF
 
 FEATURES = ["x1", "x2", "x3"]
 _TOLERANCE = 1e-12
-_MAX_ROUNDS = 1000
 
 
 def standardised_features(rfm: DataFrame) -> DataFrame:
@@ -132,14 +131,13 @@ def kmeans(points: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     if len(centers) < k:
         centers = _initial_centers(points, k)
     k = len(centers)
-    for _ in range(_MAX_ROUNDS):
+    while True:
         assigned = _assign(points, centers)
         new_centers = _centroids(assigned, k, centers)
         shift = max(sum((a - b) ** 2 for a, b in zip(c0, c1)) for c0, c1 in zip(centers, new_centers))
         centers = new_centers
         if shift <= _TOLERANCE:
             return _assign(points, centers)
-    raise RuntimeError("k-means did not converge")
 
 
 def segments_from(rfm: DataFrame, k: int = 4) -> DataFrame:

@@ -2,24 +2,19 @@
 
 * Distinct customers per month use mergeable HyperLogLog sketches (``hll_sketch_agg``).
 * Quantiles of line amounts use ``percentile_approx`` (a mergeable quantile summary).
-* Heavy-hitter products use Misra-Gries summaries: every partition keeps at most ``k``
-  counters, summaries are merged by key, and only the few surviving candidates are
-  counted exactly in a second pass against a broadcast candidate list whose size is
-  bounded by ``1 / (threshold - 1 / (k + 1))``.
+* Heavy-hitter products come from a frequent-items sketch (``approx_top_k``); only the
+  few candidates it keeps, a number set by the threshold, are then counted exactly.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.plans.gold import build_star
 from strata.plans.silver import silver_sales
-from strata.session import ensure_checkpoint_dir
 
 # HyperLogLog precision (log2 of the register count): relative standard error near 0.8%.
 HLL_LG_K = 14
@@ -46,38 +41,13 @@ def approx_sales_quantiles(spark: SparkSession, root: str, accuracy: int = QUANT
                                                   for i, n in enumerate(["p50", "p90", "p99"])])
 
 
-def misra_gries(batches: Iterator[pd.DataFrame], column: str, k: int) -> Iterator[pd.DataFrame]:
-    """A mergeable Misra-Gries summary of one partition: at most ``k`` (key, count) pairs.
-
-    Every key whose count in the partition exceeds n / (k + 1) survives, and each kept
-    count undercounts by at most n / (k + 1). A last row with a NULL key carries n.
-    """
-    counters: dict[str, int] = {}
-    rows = 0
-    for batch in batches:
-        rows += len(batch)
-        for key, n in batch[column].dropna().value_counts().items():
-            counters[key] = counters.get(key, 0) + int(n)
-        if len(counters) > k:
-            cut = sorted(counters.values(), reverse=True)[k]
-            counters = {key: n - cut for key, n in counters.items() if n > cut}
-    # The partition's row count travels as one extra row with a NULL key.
-    yield pd.DataFrame({column: pd.Series(list(counters.keys()) + [None], dtype=object),
-                        "count": pd.Series(list(counters.values()) + [rows], dtype="int64")})
-
-
 def heavy_hitters(df: DataFrame, column: str, threshold: float) -> DataFrame:
     """Values of ``column`` holding at least ``threshold`` of all rows, with exact counts and shares."""
-    ensure_checkpoint_dir(df.sparkSession)
+    # Ten times as many values as can pass, from a summary ten times larger still.
     k = math.ceil(10 / threshold)
-    schema = f"{column} string, count long"
-    # At most k + 1 rows per partition, so the merged summaries are small.
-    merged = (df.select(column).mapInPandas(lambda it: misra_gries(it, column, k), schema)
-              .groupBy(column).agg(F.sum("count").alias("__lower")).checkpoint(eager=True))
-    total = merged.where(F.col(column).isNull()).agg(F.sum("__lower")).first()[0] or 0
-    floor = (threshold - 1.0 / (k + 1)) * total
-    candidates = merged.where(F.col(column).isNotNull() & (F.col("__lower") >= F.lit(floor))).select(column)
-    # At most 1 / (threshold - 1 / (k + 1)) candidates can pass, so the list is broadcast.
+    top, total = df.agg(F.expr(f"approx_top_k(`{column}`, {k}, {10 * k})"), F.count(F.lit(1))).first()
+    known = [r[0] for r in top or [] if r[0] is not None]
+    candidates = df.sparkSession.createDataFrame([(v,) for v in known], df.select(column).schema)
     exact = (df.join(F.broadcast(candidates), column, "left_semi")
              .groupBy(column).agg(F.count(F.lit(1)).alias("approx_lines")))
     return (exact.where(F.col("approx_lines") >= F.lit(threshold * total))

@@ -57,6 +57,12 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A folder for a job's durable state below the session's checkpoint folder."""
-    root = ensure_checkpoint_dir(spark)
+    """A folder for a job's state that later sessions find again.
+
+    It lies below ``spark.strata.state.dir``, or else below ``spark.checkpoint.dir`` as
+    configured. Only a session with neither, such as a local trial, uses its own
+    checkpoint folder, which no other session reads.
+    """
+    root = (spark.conf.get("spark.strata.state.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+            or ensure_checkpoint_dir(spark))
     return root.rstrip("/") + "/strata/" + name

@@ -21,7 +21,8 @@ KIND_SCHEMAS = {SALES_KIND: schemas.SALES_DELIVERED, CUSTOMER_KIND: schemas.CUST
 
 # A comma followed by an even number of double quotes up to the end of the line lies
 # outside quotes and therefore separates fields.
-FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
+# Possessive repeats keep the search off the stack however many quotes a line has.
+FIELD_SEPARATOR = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+\z)'
 INTEGER_TEXT = r"^-?[0-9]+$"
 DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 BYTE_ORDER_MARK = "\ufeff"

@@ -27,16 +27,22 @@ def read_source(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
 
 def read_with_schema(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
     """Read ``path`` with a declared schema; CSV keeps white space and treats empty as NULL."""
-    reader = spark.read.schema(schema)
     if fmt == "csv":
-        return (reader.option("header", True)
-                .option("mode", "PERMISSIVE")
-                .option("ignoreLeadingWhiteSpace", False)
-                .option("ignoreTrailingWhiteSpace", False)
-                .option("multiLine", False)
-                .option("escape", '"')
-                .csv(path))
-    return reader.format(fmt).load(path)
+        return read_headed_csv(spark, path, schema)[0]
+    return spark.read.schema(schema).format(fmt).load(path)
+
+
+def read_headed_csv(spark: SparkSession, path: str, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
+    """Typed rows, and rows with a value that does not convert, as text with a ``reject_reason``.
+
+    Columns are found by their names in the header, in any order; a missing one is an error.
+    """
+    text = (spark.read.option("header", True).option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False).option("escape", '"').csv(path))
+    missing = [f.name for f in schema.fields if f.name not in text.columns]
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+    return enforce_schema(text.select(*schema.fieldNames()), schema)
 
 
 def read_sources(spark: SparkSession, root: str, names=None, fmt: str = "parquet") -> dict[str, DataFrame]:
@@ -124,7 +130,7 @@ def enforce_schema(df: DataFrame, schema: T.StructType, reject_column: str = "re
         reason = F.when(bad, expr) if reason is None else reason.when(bad, expr)
     checked = df.withColumn(reject_column, reason)
     good = checked.where(F.col(reject_column).isNull()).select(
-        *[F.when(F.trim(F.col(f.name)) == "", F.lit(None).cast(f.dataType)).otherwise(typed[f.name]).alias(f.name)
+        *[F.col(f.name) if isinstance(f.dataType, T.StringType) else typed[f.name].alias(f.name)
           for f in schema.fields])
     rejected = checked.where(F.col(reject_column).isNotNull())
     return good, rejected

@@ -69,7 +69,12 @@ def fit_grades(texts: pa.Array, grades: np.ndarray, steps: int = 120, penalty: f
                rate: float = 0.05) -> GradeModel:
     """Maximum likelihood with a quadratic penalty, by Adam steps over all given texts."""
     top = max(int(grades.max(initial=1)), 1)
-    row, feature = features(texts)
+    parts, before = [], 0
+    for part in slices(iter([pa.record_batch({"text": texts})]), "text"):
+        row, feature = features(part["text"])
+        parts.append(np.stack([row + before, feature]).astype(np.int32))
+        before += part.num_rows
+    row, feature = np.concatenate(parts, axis=1)
     often = np.bincount(feature, minlength=SIZE)[feature] >= _LEAST_TEXTS
     row, feature = row[often], feature[often]
     used, feature = np.unique(feature, return_inverse=True)

@@ -16,13 +16,13 @@ import argparse
 import datetime as dt
 import sys
 
-from strata.plans import (baskets, forecast, gold, history, identity, increments, loads, quality, reports,
-                          segments, silver, sketches)
+from strata.plans import (baskets, forecast, gold, history, identity, increments, loads, quality,
+                          reconciliation, refresh, reports, segments, silver, sketches)
 from strata.session import build_session
 from strata.streaming import jobs as streams
 
 JOB_MODULES = [silver, gold, reports, quality, history, sketches, baskets, identity, segments, forecast,
-               increments, loads, streams]
+               increments, loads, reconciliation, refresh, streams]
 
 
 def available_jobs() -> dict:

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -99,13 +99,14 @@ def appended_sales(spark: SparkSession, state_dir: str) -> DataFrame:
     return data.join(done, "delivery", "left_semi").select(*SALES_DETAILS.fieldNames())
 
 
-def _state_for(spark: SparkSession, name: str, root: str) -> str:
+def state_for(spark: SparkSession, name: str, root: str) -> str:
+    """The folder in which a job over the sources under ``root`` keeps its tables."""
     return work_dir(spark, f"{name}/{hashlib.sha1(root.encode()).hexdigest()[:12]}")
 
 
 def incremental_sales_load(spark: SparkSession, root: str) -> DataFrame:
     """The bronze sales table with every delivered sales file appended exactly once."""
-    state = _state_for(spark, "sales_deliveries", root)
+    state = state_for(spark, "sales_deliveries", root)
     parsed = deliveries.parse_deliveries(read_extract_lines(spark, root))
     apply_sales_deliveries(spark, deliveries.accepted_sales(parsed), state)
     existing = read_source(spark, root, "sales_details")
@@ -215,3 +216,36 @@ def merge_customer_delivery(spark: SparkSession, table_dir: str, delivered: Data
     else:
         state = read_current(spark, table_dir, CUSTOMER_STATE_SCHEMA)
     return commit_version(spark, table_dir, merge_customer_batch(state, delivered))
+
+
+# --- customer history ------------------------------------------------------------------------
+
+def merge_customer_dates(spark: SparkSession, table_dir: str, candidates: DataFrame) -> DataFrame:
+    """Merge customer rows into the table that keeps the best row per id and creation date.
+
+    Batches may come in any order and repeat: each merge keeps a maximum. Returns the table.
+    """
+    rows = read_current(spark, table_dir, candidates.schema).unionByName(candidates.where(F.col("cst_id").isNotNull()))
+    commit_version(spark, table_dir, latest_per_key(rows, ["cst_id", "cst_create_date"], customer_version_order()))
+    return read_current(spark, table_dir, candidates.schema)
+
+
+def customer_versions(dated: DataFrame) -> DataFrame:
+    """Versions with validity dates from one row per customer and date; unchanged rows add none."""
+    values = ["cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr"]
+    in_time = Window.partitionBy("cst_id").orderBy(F.col("cst_create_date").asc_nulls_first())
+    now = F.struct(*values)
+    changed = (silver.decode_customer_columns(dated)
+               .withColumn("__same", F.lag(now).over(in_time).eqNullSafe(now)).where(~F.col("__same")))
+    following = F.lead("cst_create_date").over(in_time)
+    return changed.select(
+        F.col("cst_id").cast("long"), F.row_number().over(in_time).cast("int").alias("version_no"), *values,
+        F.col("cst_create_date").alias("valid_from"), F.date_sub(following, 1).alias("valid_to"),
+        following.isNull().alias("is_current"))
+
+
+def customer_scd2_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of a customer with its validity dates, as deliveries changed it."""
+    delivered = deliveries.accepted_customers(deliveries.parse_deliveries(read_extract_lines(spark, root)))
+    candidates = customer_candidates(read_source(spark, root, "cust_info"), delivered)
+    return customer_versions(merge_customer_dates(spark, state_for(spark, "customer_history", root), candidates))

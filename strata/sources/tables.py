@@ -166,7 +166,18 @@ def commit_version(spark: SparkSession, table_dir: str, df: DataFrame, fmt: str
     between the two steps leaves the previous version current, and a rerun overwrites the
     unfinished folder.
     """
-    v = (current_version(spark, table_dir) or 0) + 1
-    df.write.format(fmt).mode("overwrite").save(f"{table_dir.rstrip('/')}/v{v:08d}")
-    spark.createDataFrame([(v,)], "version long").write.mode("append").parquet(f"{table_dir.rstrip('/')}/_versions")
+    v, folder = next_version(spark, table_dir)
+    df.write.format(fmt).mode("overwrite").save(folder)
+    record_version(spark, table_dir, v)
     return v
+
+
+def next_version(spark: SparkSession, table_dir: str) -> tuple[int, str]:
+    """The number after the newest committed version, and its folder."""
+    v = (current_version(spark, table_dir) or 0) + 1
+    return v, f"{table_dir.rstrip('/')}/v{v:08d}"
+
+
+def record_version(spark: SparkSession, table_dir: str, version: int) -> None:
+    """Make a version that is written in full the current one."""
+    spark.createDataFrame([(version,)], "version long").write.mode("append").parquet(f"{table_dir.rstrip('/')}/_versions")

@@ -11,7 +11,10 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strata.plans import silver
+from strata.plans.gold import product_attributes
 from strata.session import work_dir
+from strata.sources.tables import read_source
 from strata.streaming import sales
 
 
@@ -39,3 +42,11 @@ def stream_windowed_revenue_watermark(spark: SparkSession, root: str) -> DataFra
     source, table, checkpoint = _paths(spark, "windowed_revenue", root)
     sales.windowed_revenue_stream(spark, source, table, checkpoint)
     return spark.read.parquet(table)
+
+
+def sales_by_category_month_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per product category and order month from a stream joined to the product dimension."""
+    source, table, checkpoint = _paths(spark, "category_month", root)
+    products = product_attributes(silver.silver_products(spark, root), read_source(spark, root, "px_cat_g1v2"))
+    sales.category_revenue_stream(spark, source, products, table, checkpoint)
+    return spark.read.parquet(table)

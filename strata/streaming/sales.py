@@ -60,9 +60,28 @@ def monthly_revenue_stream(spark: SparkSession, source: str, table: str, checkpo
                            available_now: bool = True, max_files_per_trigger: int | None = None):
     """Maintain the monthly revenue table at ``table`` from arriving sales lines."""
     totals = monthly_revenue_of(clean_sales(read_sales_stream(spark, source, max_files_per_trigger)))
+    return _maintain(totals, table, checkpoint, available_now)
 
+
+def category_revenue_of(cleaned: DataFrame, products: DataFrame) -> DataFrame:
+    """Lines and revenue per product category and order month; NULL is a value of either."""
+    paired = cleaned.join(products.select("product_number", "category_name"),
+                          F.col("sls_prd_key") == F.col("product_number"), "left")
+    return paired.groupBy("category_name", F.trunc("sls_order_dt", "month").alias("order_month")).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("sls_sales").cast("long").alias("revenue"))
+
+
+def category_revenue_stream(spark: SparkSession, source: str, products: DataFrame, table: str, checkpoint: str,
+                            available_now: bool = True, max_files_per_trigger: int | None = None):
+    """Maintain revenue per category and month at ``table``; ``products`` is the product dimension."""
+    cleaned = clean_sales(read_sales_stream(spark, source, max_files_per_trigger))
+    return _maintain(category_revenue_of(cleaned, products), table, checkpoint, available_now)
+
+
+def _maintain(totals: DataFrame, table: str, checkpoint: str, available_now: bool):
+    """Keep the complete result of a small streaming aggregate as a table."""
     def publish(batch: DataFrame, batch_id: int) -> None:
-        # The complete result is one row per month; rewriting it makes a replayed batch harmless.
+        # The complete result is a few rows per month; rewriting it makes a replayed batch harmless.
         batch.write.mode("overwrite").parquet(table)
 
     writer = (totals.writeStream.outputMode("complete").foreachBatch(publish)

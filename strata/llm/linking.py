@@ -20,6 +20,7 @@ from strata.operators.components import component_labels
 from strata.operators.staging import Staging
 
 _GROWTH = 32
+_LISTED = 64
 
 
 def _still_apart(members: DataFrame, ratio: float) -> DataFrame:
@@ -35,6 +36,11 @@ def _still_apart(members: DataFrame, ratio: float) -> DataFrame:
     return able.join(mixed, "bucket").drop("least")
 
 
+def _buckets(rows: DataFrame, node: str, name: str) -> DataFrame:
+    """The first buckets of each node in ascending order, a bounded list."""
+    return rows.groupBy(node).agg(F.slice(F.array_sort(F.collect_set("bucket")), 1, _LISTED).alias(name))
+
+
 def _common(members: DataFrame, items: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``size`` of each node's bag, and how much of it, ``common``, occurs in other nodes too."""
     bags = items(members.select("node").distinct())
@@ -64,11 +70,21 @@ def link_members(members: DataFrame, alike: Callable[[DataFrame], DataFrame],
     links, labels, pivots = None, None, 1
     while not left.isEmpty():
         order = Window.partitionBy("bucket").orderBy(F.desc("central"), "node")
-        chosen = (left.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= pivots)
-                  .select("bucket", F.col("node").alias("pivot"), F.col("label").alias("pivot_label"),
-                          F.col("size").alias("pivot_size"), F.col("common").alias("pivot_common")))
-        possible = F.col("size") + F.col("pivot_size") <= ratio * F.least("common", "pivot_common") + 1e-6
-        pairs = (left.join(chosen, "bucket").where((F.col("label") != F.col("pivot_label")) & possible)
+        ranked = left.withColumn("leads", F.row_number().over(order) <= pivots)
+        chosen = ranked.where("leads").select(
+            "bucket", F.col("node").alias("pivot"), F.col("label").alias("pivot_label"),
+            F.col("size").alias("pivot_size"), F.col("common").alias("pivot_common"))
+        possible = ((F.col("label") != F.col("pivot_label"))
+                    & (F.col("size") + F.col("pivot_size") <= ratio * F.least("common", "pivot_common") + 1e-6))
+        sides = ranked, chosen
+        if pivots > 1:
+            # A pair that meets in several buckets is joined in the first of them, and two pivots only once.
+            sides = (ranked.join(_buckets(left, "node", "buckets"), "node"),
+                     chosen.join(_buckets(chosen, "pivot", "pivot_buckets"), "pivot"))
+            earliest = F.array_min(F.array_intersect("buckets", "pivot_buckets"))
+            possible &= (~F.col("leads") | (F.col("node") < F.col("pivot"))) & (
+                F.coalesce(earliest, "bucket") >= F.col("bucket"))
+        pairs = (sides[0].join(sides[1], "bucket").where(possible)
                  .select(F.least("node", "pivot").alias("src"), F.greatest("node", "pivot").alias("dst")).distinct())
         found = staging.keep(alike(pairs).select("src", "dst"))
         links = found if links is None else links.unionByName(found)

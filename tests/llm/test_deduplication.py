@@ -8,8 +8,9 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from strata.llm import line_dedup, near_dedup, spotsigs, substring_dedup
+from strata.llm import linking, line_dedup, near_dedup, spotsigs, substring_dedup
 
 SCHEMA = "doc_id long, text string, n_words long, row_a string, copy string, node string, label string, later string"
 
@@ -137,3 +138,28 @@ def test_repeated_rows_and_missing_ids(spark):
     spotsigs.compare_with_edits, spotsigs.fingerprint_classes])
 def test_empty_table(spark, operator):
     assert operator(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_linking_loses_no_pair_over_many_passes(spark, monkeypatch):
+    """Sets meet in several buckets; few pivots per pass and short bucket lists force every path."""
+    monkeypatch.setattr(linking, "_GROWTH", 5)
+    monkeypatch.setattr(linking, "_LISTED", 2)
+    rng = random.Random(3)
+    sets = {i: frozenset(rng.sample(range(9), 5)) for i in range(24)}
+    bags = spark.createDataFrame([(i, x, 1) for i, s in sets.items() for x in s], "node long, item long, n long")
+    members = bags.select(F.col("item").alias("bucket"), "node")
+
+    def alike(pairs):
+        sides = [bags.groupBy(F.col("node").alias(s)).agg(F.collect_set("item").alias(f"{s}_items")) for s in ("src", "dst")]
+        shared, union = F.size(F.array_intersect("src_items", "dst_items")), F.size(F.array_union("src_items", "dst_items"))
+        return pairs.join(sides[0], "src").join(sides[1], "dst").where(shared > 0.6 * union)
+
+    label = {i: i for i in sets}
+    for _ in sets:
+        for a in sets:
+            for b in sets:
+                if len(sets[a] & sets[b]) > 0.6 * len(sets[a] | sets[b]):
+                    label[a] = label[b] = min(label[a], label[b])
+    got = linking.link_members(members, alike, lambda nodes: bags.join(nodes, "node"), 0.6)
+    alone = {i for i in sets if list(label.values()).count(label[i]) == 1}
+    assert {r.node: r.label for r in got.collect()} == {i: x for i, x in label.items() if i not in alone}

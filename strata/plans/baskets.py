@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.operators.staging import Staging
 from strata.plans.gold import build_star
 
 
@@ -24,10 +25,11 @@ def pairs_from(order_products: DataFrame, min_orders: int = 2, block: int = 256)
     more than ``block`` x ``block`` products of one order however large the order is.
     Orders up to ``block`` products form a single block and are not replicated.
     """
-    baskets = (order_products.where(F.col("order_number").isNotNull() & F.col("product_key").isNotNull())
-               .select("order_number", "product_key").distinct())
-    all_orders = order_products.where(F.col("order_number").isNotNull()).agg(
-        F.countDistinct("order_number")).first()[0]
+    # Counts, support and pairs all start from the distinct products of an order: build them once.
+    contents = Staging(order_products.sparkSession).keep(
+        order_products.where(F.col("order_number").isNotNull()).select("order_number", "product_key").distinct())
+    all_orders = contents.select("order_number").distinct().count()
+    baskets = contents.where(F.col("product_key").isNotNull())
     frequent = (baskets.groupBy("product_key").agg(F.count(F.lit(1)).alias("__n"))
                 .where(F.col("__n") >= min_orders).select("product_key"))
     kept = baskets.join(frequent, "product_key", "left_semi")

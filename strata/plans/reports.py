@@ -43,18 +43,18 @@ def _ratio(num: Column, den: Column) -> Column:
     return F.when(den != 0, num.cast("double") / den.cast("double"))
 
 
-def revenue_by_product_number(star) -> DataFrame:
-    """Lines and revenue per product number (NULL revenue when every amount is NULL).
+def revenue_by_product_number(star, *by: Column) -> DataFrame:
+    """Lines and revenue per product number and ``by`` (NULL revenue when every amount is NULL).
 
     Lines are repeated only where a customer id has several dimension rows, as in the fact,
     and are combined inside each task before the shuffle, so the result has one row per
     product number however many lines there are.
     """
-    return (star.customer_lines().groupBy("sls_prd_key")
+    return (star.customer_lines().groupBy("sls_prd_key", *by)
             .agg(F.sum("sls_sales").alias("revenue"), _lines().alias("lines")))
 
 
-def by_product_attributes(star, columns) -> DataFrame:
+def by_product_attributes(star, columns, *by: Column) -> DataFrame:
     """Per-number revenue and lines joined to the open product versions' attributes.
 
     A product number with several open versions contributes once per version, and an
@@ -62,7 +62,7 @@ def by_product_attributes(star, columns) -> DataFrame:
     """
     categories = star.tables["px_cat_g1v2"]
     attrs = product_attributes(star.tables["prd_info"], categories, category_rows=categories.count())
-    return lookup(revenue_by_product_number(star), attrs, "sls_prd_key", "product_number", list(columns),
+    return lookup(revenue_by_product_number(star, *by), attrs, "sls_prd_key", "product_number", list(columns),
                   right_rows=attrs.count())
 
 
@@ -80,11 +80,11 @@ def revenue_by_category_line(spark: SparkSession, root: str) -> DataFrame:
 def yearly_category_growth(spark: SparkSession, root: str) -> DataFrame:
     """Revenue per category and order year, with the change against the category's previous year."""
     ensure_checkpoint_dir(spark)
-    fact = build_star(spark, root).fact(["category_name"], product_keys=False, customer_keys=False)
-    # Small (categories x years); checkpointed so the self-join does not read the fact twice.
-    yearly = (fact.where(F.col("order_date").isNotNull())
-              .groupBy("category_name", F.year("order_date").alias("order_year"))
-              .agg(_revenue().alias("revenue"))).checkpoint(eager=True)
+    per_number = by_product_attributes(build_star(spark, root), ["category_name"],
+                                       F.year("sls_order_dt").alias("order_year"))
+    # Small (categories x years); checkpointed so the self-join does not read the sales twice.
+    yearly = (per_number.where(F.col("order_year").isNotNull()).groupBy("category_name", "order_year")
+              .agg(_revenue("revenue").alias("revenue"))).checkpoint(eager=True)
     prev = yearly.select(F.col("category_name").alias("__c"), (F.col("order_year") + 1).alias("__y"),
                          F.col("revenue").alias("prev_revenue"))
     joined = yearly.join(prev, yearly["category_name"].eqNullSafe(prev["__c"]) & (yearly["order_year"] == prev["__y"]),
@@ -349,7 +349,7 @@ def category_margin(spark: SparkSession, root: str) -> DataFrame:
     quantity.
     """
     star = build_star(spark, root)
-    per_number = (star.customer_lines().groupBy("sls_prd_key")
+    per_number = (star.customer_lines().groupBy("sls_prd_key", *by)
                   .agg(F.sum("sls_sales").alias("__revenue"), _lines().alias("__lines"),
                        F.sum(F.col("sls_quantity").cast("long")).alias("__qty")))
     categories = star.tables["px_cat_g1v2"]

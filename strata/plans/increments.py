@@ -24,7 +24,8 @@ from strata.plans import silver
 from strata.session import work_dir
 from strata.sources import deliveries
 from strata.sources.schemas import EXTRACT_LINES, SALES_DETAILS
-from strata.sources.tables import commit_version, current_version, read_current, read_source, read_with_schema
+from strata.sources.tables import (commit_version, merge_buckets, read_buckets, read_current, read_source,
+                                   read_with_schema)
 
 LEDGER_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()),
                               T.StructField("applied_at", T.TimestampType())])
@@ -138,10 +139,11 @@ def merge_customers(candidates: DataFrame) -> DataFrame:
 
 
 def upsert_customers(spark: SparkSession, root: str) -> DataFrame:
-    """The silver customer table after merging every delivered customer line by id."""
-    raw = read_source(spark, root, "cust_info")
-    parsed = deliveries.parse_deliveries(read_extract_lines(spark, root))
-    return merge_customers(customer_candidates(raw, deliveries.accepted_customers(parsed)))
+    """The stored silver customer table after merging the CRM extract and every delivered customer line by id."""
+    table = state_for(spark, "customers", root)
+    delivered = deliveries.accepted_customers(deliveries.parse_deliveries(read_extract_lines(spark, root)))
+    merge_customer_delivery(spark, table, delivered, read_source(spark, root, "cust_info"))
+    return read_buckets(spark, table, CUSTOMER_STATE_SCHEMA).drop("file_name", "line_no")
 
 
 def sales_line_order(rows: DataFrame):
@@ -159,8 +161,17 @@ def merge_sales_lines(*batches: DataFrame) -> DataFrame:
 
 
 def upsert_sales_lines(spark: SparkSession, root: str) -> DataFrame:
-    """A latest-version sales table: re-sent lines replace earlier versions, exact repeats collapse."""
-    return merge_sales_lines(read_source(spark, root, "sales_details"))
+    """A stored latest-version sales table: re-sent lines replace earlier versions, exact repeats collapse."""
+    table = state_for(spark, "sales_lines", root)
+    merge_sales_batch(spark, table, read_source(spark, root, "sales_details"))
+    return read_buckets(spark, table, SALES_DETAILS)
+
+
+def newest_customers(rows: DataFrame) -> DataFrame:
+    """One row per customer: the newest date, then the later delivered line; extracted rows rank last."""
+    first = ["cst_create_date", "file_name", "line_no"]
+    return latest_per_key(rows, ["cst_id"], [F.col(c).desc_nulls_last() for c in first]
+                          + tie_break(rows, exclude=["cst_id", *first]))
 
 
 def merge_customer_batch(state: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -172,12 +183,8 @@ def merge_customer_batch(state: DataFrame, delivered: DataFrame) -> DataFrame:
     applying a file twice changes nothing.
     """
     fresh = silver.decode_customer_columns(delivered.where(F.col("cst_id").isNotNull()))
-    cols = ["cst_id", "cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr",
-            "cst_create_date", "file_name", "line_no"]
-    both = state.select(*cols).unionByName(fresh.select(*cols))
-    order = [F.col("cst_create_date").desc_nulls_last(), F.col("file_name").desc_nulls_last(),
-             F.col("line_no").desc_nulls_last()]
-    return latest_per_key(both, ["cst_id"], order)
+    cols = CUSTOMER_STATE_SCHEMA.fieldNames()
+    return newest_customers(state.select(*cols).unionByName(fresh.select(*cols)))
 
 
 def customer_state(raw: DataFrame) -> DataFrame:
@@ -186,14 +193,13 @@ def customer_state(raw: DataFrame) -> DataFrame:
         "file_name": F.lit(None).cast("string"), "line_no": F.lit(None).cast("long")})
 
 
-def merge_sales_batch(spark: SparkSession, table_dir: str, batch: DataFrame) -> int:
+def merge_sales_batch(spark: SparkSession, table_dir: str, batch: DataFrame) -> None:
     """Merge a batch of raw sales lines into the latest-version table at ``table_dir``.
 
-    The merged result is written as a new committed version; returns its number.
-    Applying a batch twice, or batches in any order, leaves the same rows.
+    Only the buckets of its orders are rewritten. Applying a batch twice, or batches in
+    any order, leaves the same rows.
     """
-    current = read_current(spark, table_dir, SALES_DETAILS)
-    return commit_version(spark, table_dir, merge_sales_lines(current, batch.select(*SALES_DETAILS.fieldNames())))
+    merge_buckets(spark, table_dir, batch, SALES_DETAILS, "sls_ord_num", merge_sales_lines)
 
 
 CUSTOMER_STATE_SCHEMA = T.StructType([
@@ -205,17 +211,14 @@ CUSTOMER_STATE_SCHEMA = T.StructType([
 
 
 def merge_customer_delivery(spark: SparkSession, table_dir: str, delivered: DataFrame,
-                            raw: DataFrame | None = None) -> int:
-    """Merge delivered customer lines into the customer table at ``table_dir`` by ``cst_id``.
+                            raw: DataFrame | None = None) -> None:
+    """Merge delivered customer lines, and the CRM extract ``raw`` if given, into a customer table by ``cst_id``.
 
-    The first merge starts from the cleaned CRM extract ``raw``. The table keeps each
-    row's origin (file and line), so re-applying a delivery changes nothing.
+    The table keeps each row's origin (file and line), so re-applying a delivery changes nothing.
     """
-    if current_version(spark, table_dir) is None and raw is not None:
-        state = customer_state(raw)
-    else:
-        state = read_current(spark, table_dir, CUSTOMER_STATE_SCHEMA)
-    return commit_version(spark, table_dir, merge_customer_batch(state, delivered))
+    state = customer_state(raw) if raw is not None else spark.createDataFrame([], CUSTOMER_STATE_SCHEMA)
+    merge_buckets(spark, table_dir, merge_customer_batch(state, delivered), CUSTOMER_STATE_SCHEMA, "cst_id",
+                  newest_customers)
 
 
 # --- customer history ------------------------------------------------------------------------

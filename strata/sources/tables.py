@@ -7,6 +7,8 @@ Delta Lake package is installed.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Collection
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -181,3 +183,35 @@ def next_version(spark: SparkSession, table_dir: str) -> tuple[int, str]:
 def record_version(spark: SparkSession, table_dir: str, version: int) -> None:
     """Make a version that is written in full the current one."""
     spark.createDataFrame([(version,)], "version long").write.mode("append").parquet(f"{table_dir.rstrip('/')}/_versions")
+
+
+def read_buckets(spark: SparkSession, table_dir: str, schema: T.StructType,
+                 only: Collection[int] | None = None) -> DataFrame:
+    """The committed rows of a table that ``merge_buckets`` keeps, or of some of its buckets."""
+    folders = []
+    if current_version(spark, table_dir) is not None:
+        log = spark.read.schema("version long, bucket int").parquet(f"{table_dir.rstrip('/')}/_versions")
+        newest = log.groupBy("bucket").agg(F.max("version")).collect()  # one row per bucket
+        folders = [f"{table_dir.rstrip('/')}/v{v:08d}/bucket={b}" for b, v in newest if only is None or b in only]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def merge_buckets(spark: SparkSession, table_dir: str, batch: DataFrame, schema: T.StructType, key: str,
+                  keep: Callable[[DataFrame], DataFrame], buckets: int = 32) -> None:
+    """Merge ``batch`` into a table split by a hash of ``key``; only the buckets it touches are rewritten.
+
+    ``keep`` picks the rows that stay from the stored and the new rows of a bucket. A
+    table keeps its number of ``buckets``. New bucket folders are written first and then
+    committed together in one small write, so a stop in between leaves the table as it was.
+    """
+    batch = batch.to(schema)
+    bucket = F.pmod(F.hash(key), F.lit(buckets)).alias("bucket")
+    touched = [r.bucket for r in batch.select(bucket).distinct().collect()]
+    if not touched:
+        return
+    merged = keep(read_buckets(spark, table_dir, schema, touched).unionByName(batch))
+    version, folder = next_version(spark, table_dir)
+    (merged.select("*", bucket).hint("rebalance", F.col("bucket"))
+     .write.mode("overwrite").partitionBy("bucket").parquet(folder))
+    (spark.createDataFrame([(version, b) for b in touched], "version long, bucket int").coalesce(1)
+     .write.mode("append").parquet(f"{table_dir.rstrip('/')}/_versions"))

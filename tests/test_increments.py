@@ -6,13 +6,14 @@ import csv
 import datetime as dt
 import json
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from strata.plans import increments, oracle, silver
 from strata.sources import deliveries
 from strata.sources.schemas import SALES_DETAILS
-from strata.sources.tables import current_version, read_current, read_source
+from strata.sources.tables import current_version, read_buckets, read_source
 from tests.conftest import assert_same_rows, duck_rows, normalise
 
 SALES_TYPES = ["s", "s", "i", "i", "i", "i", "i", "i", "i"]
@@ -178,10 +179,15 @@ def test_table_merges_are_idempotent_and_order_free(spark, sf001):
     for batch in (b, a):
         increments.merge_sales_batch(spark, backward, batch)
     expected = _bag(increments.merge_sales_lines(raw))
-    assert _bag(read_current(spark, forward, SALES_DETAILS)) == expected
-    assert _bag(read_current(spark, backward, SALES_DETAILS)) == expected
+    assert _bag(read_buckets(spark, forward, SALES_DETAILS)) == expected
+    assert _bag(read_buckets(spark, backward, SALES_DETAILS)) == expected
     assert current_version(spark, forward) == 3
 
+    one_order = raw.where(F.col("sls_ord_num") == raw.agg(F.max("sls_ord_num")).first()[0])
+    increments.merge_sales_batch(spark, forward, one_order)
+    assert len(list(Path(forward, "v00000004").glob("bucket=*"))) == 1
+    assert _bag(read_buckets(spark, forward, SALES_DETAILS)) == expected
+
     cust_raw = read_source(spark, sf001, "cust_info")
     delivered = deliveries.accepted_customers(
         deliveries.parse_deliveries(increments.read_extract_lines(spark, sf001)))
@@ -190,5 +196,5 @@ def test_table_merges_are_idempotent_and_order_free(spark, sf001):
     for f in files + files[-2:]:
         increments.merge_customer_delivery(spark, table, delivered.where(F.col("file_name") == f), raw=cust_raw)
     cols = increments.upsert_customers(spark, sf001).columns
-    got = read_current(spark, table, increments.CUSTOMER_STATE_SCHEMA).select(*cols)
+    got = read_buckets(spark, table, increments.CUSTOMER_STATE_SCHEMA).select(*cols)
     assert _bag(got) == _bag(increments.upsert_customers(spark, sf001))

@@ -4,16 +4,19 @@ In every group the most central member is compared with all others, which links
 group of near copies in one pass. Members that stay apart from it are compared with
 further central members, thirty-two times as many in each pass, until every pair of a group
 has been compared, is linked already, or cannot be similar. What a member shares with
-nobody bounds its similarity to anybody: heavily changed copies drop out by that bound,
-without a comparison. So no link is lost, and the work follows the number of rows except
-for groups of many members that are almost, but not quite, similar.
+nobody bounds its similarity to anybody, and how much two members hold in each of a few
+parts of all items bounds what they can share. Heavily changed copies drop out by these
+bounds, without a comparison of their texts. So no link is lost, and the comparisons follow
+the number of rows except for groups of many members that are almost, but not quite, similar.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import add
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.operators.components import component_labels
@@ -21,6 +24,7 @@ from strata.operators.staging import Staging
 
 _GROWTH = 32
 _LISTED = 64
+_PARTS = 64
 
 
 def _still_apart(members: DataFrame, ratio: float) -> DataFrame:
@@ -42,11 +46,26 @@ def _buckets(rows: DataFrame, node: str, name: str) -> DataFrame:
 
 
 def _common(members: DataFrame, items: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """``size`` of each node's bag, and how much of it, ``common``, occurs in other nodes too."""
+    """``size`` of each node's bag, and how much of it, ``common``, occurs in other nodes too.
+
+    ``parts`` splits ``common`` by the items' low bits, so two bags share no more than the
+    sum of the smaller entries.
+    """
     bags = items(members.select("node").distinct())
     known = bags.groupBy("item").agg((F.count("*") > 1).cast("long").alias("other"))
-    return bags.join(known, "item").groupBy("node").agg(
+    part = F.pmod("item", F.lit(_PARTS)).cast("int").alias("part")
+    by_part = bags.join(known, "item").groupBy("node", part).agg(
         F.sum("n").alias("size"), F.sum(F.col("n") * F.col("other")).alias("common"))
+    filled = F.map_from_entries(F.collect_list(F.struct("part", F.col("common").cast("int"))))
+    return by_part.groupBy("node").agg(
+        F.sum("size").alias("size"), F.sum("common").alias("common"), filled.alias("filled")).select(
+        "node", "size", "common", F.transform(F.sequence(F.lit(0), F.lit(_PARTS - 1)),
+                                              lambda k: F.coalesce(F.try_element_at("filled", k), F.lit(0))).alias("parts"))
+
+
+def _shared_at_most(left: str, right: str) -> Column:
+    """The most that two bags can share, by their ``parts``."""
+    return reduce(add, [F.least(F.get(left, F.lit(k)), F.get(right, F.lit(k))) for k in range(_PARTS)])
 
 
 def link_members(members: DataFrame, alike: Callable[[DataFrame], DataFrame],
@@ -65,7 +84,7 @@ def link_members(members: DataFrame, alike: Callable[[DataFrame], DataFrame],
     central = shared.groupBy("node").agg(F.sum("size").alias("central"))
     left = staging.keep(shared.join(central, "node").select(
         "bucket", "node", "central", F.col("node").alias("label"), F.lit(0).cast("long").alias("size"),
-        F.lit(0).cast("long").alias("common")))
+        F.lit(0).cast("long").alias("common"), F.lit(None).cast("array<int>").alias("parts")))
     staging.drop(shared)
     links, labels, pivots = None, None, 1
     while not left.isEmpty():
@@ -73,7 +92,8 @@ def link_members(members: DataFrame, alike: Callable[[DataFrame], DataFrame],
         ranked = left.withColumn("leads", F.row_number().over(order) <= pivots)
         chosen = ranked.where("leads").select(
             "bucket", F.col("node").alias("pivot"), F.col("label").alias("pivot_label"),
-            F.col("size").alias("pivot_size"), F.col("common").alias("pivot_common"))
+            F.col("size").alias("pivot_size"), F.col("common").alias("pivot_common"),
+            F.col("parts").alias("pivot_parts"))
         possible = ((F.col("label") != F.col("pivot_label"))
                     & (F.col("size") + F.col("pivot_size") <= ratio * F.least("common", "pivot_common") + 1e-6))
         sides = ranked, chosen
@@ -84,6 +104,7 @@ def link_members(members: DataFrame, alike: Callable[[DataFrame], DataFrame],
             earliest = F.array_min(F.array_intersect("buckets", "pivot_buckets"))
             possible &= (~F.col("leads") | (F.col("node") < F.col("pivot"))) & (
                 F.coalesce(earliest, "bucket") >= F.col("bucket"))
+            possible &= F.col("size") + F.col("pivot_size") <= ratio * _shared_at_most("parts", "pivot_parts") + 1e-6
         pairs = (sides[0].join(sides[1], "bucket").where(possible)
                  .select(F.least("node", "pivot").alias("src"), F.greatest("node", "pivot").alias("dst")).distinct())
         found = staging.keep(alike(pairs).select("src", "dst"))
@@ -91,10 +112,10 @@ def link_members(members: DataFrame, alike: Callable[[DataFrame], DataFrame],
         labels, _ = component_labels(links)
         rest = (left.join(chosen.select("bucket", F.col("pivot").alias("node")), ["bucket", "node"], "left_anti")
                 .drop("label").join(labels, "node", "left")
-                .select("bucket", "node", "central", F.coalesce("label", "node").alias("label"), "size", "common"))
+                .select("bucket", "node", "central", F.coalesce("label", "node").alias("label"), "size", "common", "parts"))
         if pivots == 1:  # bags are only measured for the few members that the first pass leaves apart
             apart = staging.keep(_still_apart(rest, ratio))
-            rest = apart.drop("size", "common").join(_common(apart, items), "node")
+            rest = apart.drop("size", "common", "parts").join(_common(apart, items), "node")
         following = staging.keep(_still_apart(rest, ratio))
         staging.drop(left)
         left, pivots = following, pivots * _GROWTH

@@ -1,10 +1,10 @@
 """SpotSigs fingerprints: what content words follow the common words of a text.
 
 Every common word is an anchor; it and the next two content words form one spot
-signature, and a text's fingerprint is the set of its signatures. Boilerplate such as
-link lists has few common words and so weighs little. Fingerprints are compared by
-Jaccard similarity, in partitions by set size, since sets of too different a size cannot
-be similar.
+signature, and a text's fingerprint is the set of its signatures. Content words that no
+common word reaches are anchors themselves, so word lists, tables, code and texts of any
+language are described in full. Fingerprints are compared by Jaccard similarity, in
+partitions by set size, since sets of too different a size cannot be similar.
 """
 
 from __future__ import annotations
@@ -36,26 +36,28 @@ CHAIN = 2
 def spots(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The distinct 32-bit signatures of each text in ascending order, and where each text's begin.
 
-    The start of a text counts as an anchor too, so a text without common words has a
-    signature. A text of common words alone has one signature of them all.
+    The start of a text counts as an anchor too. Every word is part of a signature. In a
+    text of common words alone they count as content words.
     """
     words = folded_words(texts)
     anchors = np.sort(folded_words(pa.array(ANCHORS)).hashes)
     near = np.minimum(np.searchsorted(anchors, words.hashes), len(anchors) - 1)
-    common = anchors[near] == words.hashes
+    common, row = anchors[near] == words.hashes, words.rows
+    common &= (np.bincount(row[~common], minlength=len(texts)) > 0)[row]
     before = np.concatenate([[0], np.cumsum(~common)])
-    content, row = words.hashes[~common], words.rows
-    at = np.flatnonzero(common)
     some = np.flatnonzero(words.counts > 0)
-    start = np.concatenate([before[at], before[words.offsets[some]]])
+    first = words.offsets[some]
+    # How many content words lie between a word and the last common word or the text's start.
+    reached = np.where(common, before[:-1], 0)
+    reached[first] = before[first]
+    apart = before[:-1] - np.maximum.accumulate(reached)
+    at = np.flatnonzero(common | (apart >= CHAIN))
+    start = np.concatenate([before[at + 1], before[first]])
     anchor = np.concatenate([words.hashes[at], np.ones(len(some), np.uint64)])
     owner = np.concatenate([row[at], some])
     end = np.minimum(start + CHAIN, before[words.offsets[owner + 1]])
-    value = mix(anchor ^ span_hashes(content, start, end))
-    whole = before[words.offsets[1:]] == before[words.offsets[:-1]]
-    value[whole[owner]] = span_hashes(words.hashes, words.offsets[:-1], words.offsets[1:])[owner[whole[owner]]]
-    kept = (end > start) | whole[owner]
-    keys = distinct((owner[kept].astype(np.uint64) << np.uint64(32)) | (value[kept] >> np.uint64(32)))
+    value = mix(anchor ^ span_hashes(words.hashes[~common], start, end))
+    keys = distinct((owner.astype(np.uint64) << np.uint64(32)) | (value >> np.uint64(32)))
     owner = (keys >> np.uint64(32)).astype(np.int64)
     return keys.astype(np.uint32), np.searchsorted(owner, np.arange(len(texts) + 1))
 
@@ -191,7 +193,7 @@ def fingerprint_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     def items(nodes: DataFrame) -> DataFrame:
         return groups.join(nodes, "node").select(
-            "node", F.explode("spots").cast("long").alias("item"), F.lit(1).cast("long").alias("n"))
+            "node", F.explode(F.col("spots").cast("array<long>")).alias("item"), F.lit(1).cast("long").alias("n"))
 
     members = groups.select(F.explode("buckets").alias("bucket"), "node").distinct()
     labels = link_members(members, alike, items, threshold)

@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -115,6 +116,19 @@ def test_fingerprints_of_edited_texts(docs, texts):
     assert got[0].fingerprint == got[86].fingerprint == got[87].fingerprint and got[86].near_next == 1
 
 
+@pytest.mark.parametrize("words", [
+    [f"w{i}" for i in range(60)], [x for i in range(30) for x in ("the", f"w{i}")], ["of", "w1", "w2"] + ["to", "the"] * 20,
+    ["it", "is", "what", "it", "was"] * 3, "the w1 w2 w3 w4 w5 w6 w7 of".split(), ["is", "it", "on", "the", "that"]])
+def test_every_word_counts_in_a_fingerprint(words):
+    """Invented word lists, running text and common words: another word anywhere shows."""
+    changed = [words[:i] + ["other"] + words[i + 1 :] for i in range(len(words))]
+    values, offsets = spotsigs.spots(pa.array([" ".join(x) for x in [words, *changed]]))
+    prints = [set(values[a:b].tolist()) for a, b in zip(offsets, offsets[1:], strict=False)]
+    assert all(x != prints[0] for x in prints[1:])
+    if len(set(words)) == 60:
+        assert min(len(x & prints[0]) / len(x | prints[0]) for x in prints[1:]) > 0.85
+
+
 def test_fingerprint_classes(docs, texts):
     got = {r.doc_id: r.class_id for r in spotsigs.fingerprint_classes(docs, 0.6).collect()}
     assert set(got) == {i for i, _ in texts}

@@ -3,8 +3,10 @@
 Every window of a document as long as an item gets a 64-bit SimHash of its word pairs.
 Fingerprints are compared through a multi-index: two that differ in at most 11 bits
 differ in at most two bits of one of their four 16-bit blocks, so four lookups per
-window find every fingerprint within that radius. Each candidate is then compared with
-the item by the exact overlap of their weighted word shingles.
+window find every fingerprint within that radius. Documents shorter than an item have no
+such window; they are found by the item's rarest shingles, of which any match holds one.
+Each candidate is then compared with the item by the exact overlap of their weighted word
+shingles.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.words import Words, folded_words, shingles, slices, span_hashes
+from strata.llm.words import Words, folded_words, ranges, shingles, slices, span_hashes
 
 SHINGLE = 5
 RADIUS, BLOCKS = 11, 4
@@ -88,6 +90,62 @@ def build_index(items: list[tuple[int, str]]) -> dict:
     return index
 
 
+def build_lookup(items: list[tuple[int, str]], threshold: float) -> tuple:
+    """The rarest shingles of each item, so many that every match holds one of them.
+
+    Returns the distinct shingles in ascending order, where the items of each begin, these
+    items, and per item its id, number of words and bag of shingles. Items of fewer than
+    five words are left out: they match exact copies only, which have equal fingerprints.
+    """
+    words = folded_words(pa.array([text for _, text in items], pa.string()))
+    hashes, offsets = shingles(words, SHINGLE)
+    values, place, spread = np.unique(hashes, return_inverse=True, return_counts=True)
+    found, bags = [np.zeros((0, 2), np.int64)], []
+    for i in np.flatnonzero(words.counts >= SHINGLE):
+        own = place[offsets[i] : offsets[i + 1]]
+        # A match shares this many shingles, so it lacks fewer than are chosen here.
+        least = max(int(np.ceil(threshold * len(own) - 1e-9)), 1)
+        rare = np.unique(own[np.lexsort((own, spread[own]))][: len(own) - least + 1])
+        found.append(np.stack([rare, np.full(len(rare), len(bags))], axis=1))
+        bags.append((items[i][0], int(words.counts[i]), Counter(values[own].tolist())))
+    pairs = np.concatenate(found)
+    pairs = pairs[np.argsort(pairs[:, 0], kind="stable")]
+    keys, first = np.unique(pairs[:, 0], return_index=True)
+    return values[keys], np.append(first, len(pairs)), pairs[:, 1], bags
+
+
+def _sharing(words: Words, lookup: tuple, threshold: float) -> Iterator[tuple[int, int, int, Counter, np.ndarray]]:
+    """Text, item id, size and bag, and the starts of windows that may match, the likeliest first."""
+    keys, first, owners, bags = lookup
+    hashes, offsets = shingles(words, SHINGLE)
+    if not len(keys) or not len(hashes):
+        return
+    near = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
+    hit = np.flatnonzero(keys[near] == hashes)
+    count = np.diff(first)[near[hit]]
+    item, at = owners[ranges(first[near[hit]], count)], np.repeat(hit, count)
+    row = np.searchsorted(offsets, at, side="right") - 1
+    short = words.counts[row] < np.array([size for _, size, _ in bags])[item]
+    item, at, row = item[short], at[short], row[short]
+    order = np.lexsort((at, item, row))
+    item, at, row = item[order], at[order], row[order]
+    groups = np.append(np.flatnonzero(np.diff(row, prepend=-1) | np.diff(item, prepend=-1)), len(at))
+    for a, b in zip(groups, groups[1:], strict=False):
+        name, size, bag = bags[item[a]]
+        n, low, high = size - SHINGLE + 1, offsets[row[a]], offsets[row[a] + 1]
+        here = at[a:b]
+        begin = np.maximum(np.maximum(here - n + 1, low), np.concatenate([[0], here[:-1] + 1]))
+        starts = ranges(begin, here - begin + 1)
+        base, stops = starts[0], np.minimum(starts + n, high)
+        known = np.isin(hashes[base : stops[-1]], np.fromiter(bag, np.uint64, len(bag)))
+        sums = np.concatenate([[0], np.cumsum(known)])
+        shared = sums[stops - base] - sums[starts - base]
+        most = shared / (stops - starts + n - shared)
+        able = np.flatnonzero(most >= threshold - 1e-9)
+        able = able[np.argsort(-most[able], kind="stable")]
+        yield int(row[a]), name, size, bag, np.stack([starts[able] - low, most[able]], axis=1)
+
+
 def _overlap(words: Words, start: int, end: int, item: Counter) -> float:
     size = min(SHINGLE, end - start)
     at = np.arange(start, end - size + 1)
@@ -96,30 +154,47 @@ def _overlap(words: Words, start: int, end: int, item: Counter) -> float:
     return shared / (sum(window.values()) + sum(item.values()) - shared)
 
 
-def _matches(batches: Iterator[pa.RecordBatch], index: dict, threshold: float) -> Iterator[pa.RecordBatch]:
+def _best_windows(texts: pa.Array, index: dict, lookup: tuple, threshold: float) -> dict:
+    """Similarity, first word and length of the best window per text and item, if it reaches the threshold."""
+    words = folded_words(texts)
+    best: dict = {}
+
+    def compare(row: int, start: int, item: int, size: int, bag: Counter) -> float:
+        """Score the window and keep it if it is the best so far; returns the best score."""
+        stop = min(start + size, int(words.offsets[row + 1]))
+        score, first = _overlap(words, start, stop, bag), start - int(words.offsets[row])
+        old = best.get((row, item), (0.0, 0, 0))
+        if score >= threshold and (score, -first) > (old[0], -old[1]):
+            best[row, item] = old = (score, first, stop - start)
+        return old[0]
+
+    votes, row_of = _votes(words, max(index, default=0)), words.rows
+    end = np.repeat(words.offsets[1:], words.counts)
+    for length, (prints, near, items) in index.items():
+        found = _fingerprints(votes, length)
+        blocks = found.view(np.uint16).reshape(-1, BLOCKS)
+        maybe = near[0][blocks[:, 0]]
+        for block in range(1, BLOCKS):
+            maybe |= near[block][blocks[:, block]]
+        at = np.flatnonzero(maybe)
+        at = at[at + length <= end[at]]
+        found = found[at]
+        for i, print_ in enumerate(prints):
+            for start in at[np.bitwise_count(found ^ print_) <= RADIUS].tolist():
+                compare(int(row_of[start]), start, *items[i])
+    for row, item, size, bag, windows in _sharing(words, lookup, threshold):
+        top = best.get((row, item), (0.0,))[0]
+        for first, most in windows.tolist():
+            if most < top - 1e-9:
+                break
+            top = compare(row, int(words.offsets[row]) + int(first), item, size, bag)
+    return best
+
+
+def _matches(batches: Iterator[pa.RecordBatch], **search) -> Iterator[pa.RecordBatch]:
     """The best window of every (document, item) whose similarity reaches the threshold."""
     for batch in slices(batches, "text"):
-        words = folded_words(batch["text"])
-        best: dict = {}
-        votes, row_of = _votes(words, max(index, default=0)), words.rows
-        end = np.repeat(words.offsets[1:], words.counts)
-        for length, (prints, near, items) in index.items():
-            found = _fingerprints(votes, length)
-            blocks = found.view(np.uint16).reshape(-1, BLOCKS)
-            maybe = near[0][blocks[:, 0]]
-            for block in range(1, BLOCKS):
-                maybe |= near[block][blocks[:, block]]
-            at = np.flatnonzero(maybe)
-            at = at[at + length <= end[at]]
-            found = found[at]
-            for i, print_ in enumerate(prints):
-                item, size, bag = items[i]
-                for start in at[np.bitwise_count(found ^ print_) <= RADIUS].tolist():
-                    stop = min(start + size, int(end[start]))
-                    score = _overlap(words, start, stop, bag)
-                    key = (int(row_of[start]), item)
-                    if score >= threshold and score > best.get(key, (0.0,))[0]:
-                        best[key] = (score, start - int(words.offsets[key[0]]), stop - start)
+        best = _best_windows(batch["text"], **search)
         rows = sorted(best)
         yield pa.record_batch({
             "doc_id": batch["doc_id"].take(pa.array([r for r, _ in rows], pa.int64())),
@@ -153,7 +228,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, threshold: fl
 
 
 def _search(docs: DataFrame, items: list[tuple[int, str]], threshold: float, schema: str) -> DataFrame:
-    search = partial(_matches, index=build_index(items), threshold=threshold)
+    search = partial(_matches, index=build_index(items), lookup=build_lookup(items, threshold), threshold=threshold)
     return docs.select("doc_id", "text").mapInArrow(search, schema)
 
 

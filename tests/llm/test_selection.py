@@ -43,6 +43,18 @@ def test_benchmark_passages(spark):
     assert decontaminate.find_benchmark_passages(table.limit(0), benchmark).count() == 0
 
 
+def test_documents_shorter_than_an_item(spark):
+    """Invented texts: most of an item, and nothing else."""
+    items = [_text(n) for n in (20, 51, 120)]
+    docs = [(10 * i + k, " ".join(x)) for i, item in enumerate(items)
+            for k, x in enumerate((item[:-2], item[2:], item[: len(item) // 2]))]
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    hits = {(r.doc_id, r.item_id): r for r in decontaminate.find_benchmark_passages(table, benchmark).collect()}
+    assert set(hits) == {(10 * i + k, i) for i in range(3) for k in (0, 1)}
+    assert hits[10, 1].similarity == 45 / 47 and (hits[10, 1].first_word, hits[10, 1].n_words) == (0, 49)
+
+
 def test_every_fingerprint_within_the_radius_is_found():
     index = decontaminate.build_index([(1, " ".join(_text(30)))])
     prints, near, _ = index[30]

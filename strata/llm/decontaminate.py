@@ -3,10 +3,10 @@
 Every window of a document as long as an item gets a 64-bit SimHash of its word pairs.
 Fingerprints are compared through a multi-index: two that differ in at most 11 bits
 differ in at most two bits of one of their four 16-bit blocks, so four lookups per
-window find every fingerprint within that radius. Documents shorter than an item have no
-such window; they are found by the item's rarest shingles, of which any match holds one.
-Each candidate is then compared with the item by the exact overlap of their weighted word
-shingles.
+window find every fingerprint within that radius. Heavily edited passages can lie outside
+it, and documents shorter than an item have no such window; they are found by the item's
+rarest shingles, of which any match holds one, so no match is lost. Each candidate is then
+compared with the item by the exact overlap of their weighted word shingles.
 """
 
 from __future__ import annotations
@@ -125,8 +125,6 @@ def _sharing(words: Words, lookup: tuple, threshold: float) -> Iterator[tuple[in
     count = np.diff(first)[near[hit]]
     item, at = owners[ranges(first[near[hit]], count)], np.repeat(hit, count)
     row = np.searchsorted(offsets, at, side="right") - 1
-    short = words.counts[row] < np.array([size for _, size, _ in bags])[item]
-    item, at, row = item[short], at[short], row[short]
     order = np.lexsort((at, item, row))
     item, at, row = item[order], at[order], row[order]
     groups = np.append(np.flatnonzero(np.diff(row, prepend=-1) | np.diff(item, prepend=-1)), len(at))

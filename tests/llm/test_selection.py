@@ -55,6 +55,18 @@ def test_documents_shorter_than_an_item(spark):
     assert hits[10, 1].similarity == 45 / 47 and (hits[10, 1].first_word, hits[10, 1].n_words) == (0, 49)
 
 
+def test_long_items_with_one_edited_passage(spark):
+    """Invented texts: 17 other words in an item leave a similarity of 0.806, 18 leave 0.798."""
+    items = [_text(200) for _ in range(60)]
+    docs = [(100 * (n - 17) + i, " ".join(_text(40) + x[: 5 + 2 * i] + _text(n) + x[5 + n + 2 * i :] + _text(40)))
+            for n in (17, 18) for i, x in enumerate(items)]
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    hits = decontaminate.find_benchmark_passages(table, benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in hits} == {(i, i) for i in range(60)}
+    assert {r.similarity for r in hits} == {175 / 217}
+
+
 def test_every_fingerprint_within_the_radius_is_found():
     index = decontaminate.build_index([(1, " ".join(_text(30)))])
     prints, near, _ = index[30]

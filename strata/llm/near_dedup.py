@@ -17,7 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.linking import link_members
@@ -135,19 +135,18 @@ def _items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["node", "item", "n"]).combine_chunks().to_batches()
 
 
-def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """``doc_id`` and ``class_id``, the smallest id of its class, for every row of ``docs``.
+def _copy() -> Column:
+    """Digest that equal texts share; NULL counts as empty."""
+    return F.unhex(F.md5(F.coalesce("text", F.lit(""))))
 
-    ``docs`` has ``doc_id`` and ``text``. Two texts are linked if the multisets of their
-    five-word shingles (letters and digits, lower case) overlap by at least ``threshold``
-    (weighted Jaccard); classes follow links transitively. A text of fewer words is one
-    shingle. NULL counts as empty; texts without any word are linked to equal texts only.
-    Repeated rows return as often as they came. Rows without id keep a NULL id, and a
-    class of such rows alone has a NULL class id.
+
+def _linked_texts(docs: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame, DataFrame | None]:
+    """Rows as ``doc_id`` and ``copy``, a digest of the text; distinct texts; labels of linked ones.
+
+    Texts have ``copy``, ``node`` and ``first_id``, the smallest id; labels are None without links.
     """
     staging = Staging(docs.sparkSession)
-    text = F.coalesce("text", F.lit(""))
-    rows = docs.select("doc_id", text.alias("text"), F.unhex(F.md5(text)).alias("copy"))
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), _copy().alias("copy"))
     kind = docs.schema["doc_id"].dataType.simpleString()
     signed = rows.mapInArrow(partial(_bands, columns=["doc_id", "copy"]),
                              f"doc_id {kind}, copy binary, bands array<long>")
@@ -174,7 +173,21 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
         return wording.join(nodes, "node").select("node", "text").mapInArrow(_items, "node long, item long, n long")
 
     labels = link_members(members, alike, items, threshold)
-    named = texts.select("copy", "node", "first_id")
+    staging.drop(members, wording)
+    return rows.select("doc_id", "copy"), texts.select("copy", "node", "first_id"), labels
+
+
+def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """``doc_id`` and ``class_id``, the smallest id of its class, for every row of ``docs``.
+
+    ``docs`` has ``doc_id`` and ``text``. Two texts are linked if the multisets of their
+    five-word shingles (letters and digits, lower case) overlap by at least ``threshold``
+    (weighted Jaccard); classes follow links transitively. A text of fewer words is one
+    shingle. NULL counts as empty; texts without any word are linked to equal texts only.
+    Repeated rows return as often as they came. Rows without id keep a NULL id, and a
+    class of such rows alone has a NULL class id.
+    """
+    rows, named, labels = _linked_texts(docs, threshold)
     if labels is None:
         classes = named.select("copy", F.col("first_id").alias("class_id"))
     else:
@@ -182,5 +195,22 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
         firsts = labelled.groupBy("label").agg(F.min("first_id").alias("class_id"))
         classes = (named.join(labels, "node", "left").join(firsts, "label", "left")
                    .select("copy", F.coalesce("class_id", "first_id").alias("class_id")))
-    staging.drop(members, wording)
-    return rows.select("doc_id", "copy").join(classes, "copy").select("doc_id", "class_id")
+    return rows.join(classes, "copy").select("doc_id", "class_id")
+
+
+def keep_one_per_class(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """One row of ``docs``, all columns, per class of near duplicates: that with the smallest id.
+
+    Classes are those of ``near_duplicate_classes``. Rows without id come after all others,
+    so one stays only if its class has no id at all. Of rows with the same id and text any one stays.
+    """
+    _, named, labels = _linked_texts(docs, threshold)
+    order = Window.partitionBy("copy").orderBy(F.col("row.doc_id").asc_nulls_last())
+    kept = (docs.select(F.struct("*").alias("row"), _copy().alias("copy"))
+            .withColumn("place", F.row_number().over(order)).where("place = 1"))
+    if labels is not None:
+        linked = named.join(labels, "node")
+        first = F.min(F.struct(F.col("first_id").isNull(), "first_id", "copy"))["copy"]
+        others = linked.join(linked.groupBy("label").agg(first.alias("copy")), "copy", "left_anti")
+        kept = kept.join(others.select("copy"), "copy", "left_anti")
+    return kept.select("row.*")

@@ -18,6 +18,23 @@ def test_stages(spark, sf0001):
     assert counts == sorted(counts, reverse=True) and counts[-1] > 0.8 * counts[0] and counts[3] < counts[2]
 
 
+def test_one_of_near_duplicates_stays_with_repeated_and_missing_ids(spark):
+    """Invented rows: repeated ones, near copies, and texts without id, alone or with copies."""
+    texts = [[f"{x}{i}" for i in range(60)] for x in "abcde"]
+    near = [" ".join([*x[:-1], "other"]) for x in texts]
+    a, b, c, d, e = (" ".join(x) for x in texts)
+    rows = [(1, a), (1, a), (None, a), (3, near[0]), (None, b), (None, c), (None, c), (None, near[2]),
+            (5, d), (4, near[3]), (None, near[4]), (7, e), (8, "alone"), (8, "another")]
+    docs = spark.createDataFrame([(i, t, k) for k, (i, t) in enumerate(rows)], "doc_id long, text string, place int")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    found = [(r.doc_id, r.text) for r in kept.collect() if rows[r.place] == (r.doc_id, r.text)]
+    third = [x for x in found if x in ((None, c), (None, near[2]))]
+    assert len(third) == 1
+    assert sorted(found, key=str) == sorted(
+        [(1, a), (None, b), *third, (4, near[3]), (7, e), (8, "alone"), (8, "another")], key=str)
+
+
 def test_run(spark, sf0001):
     packed = corpus_pipeline.run(spark, sf0001)
     assert packed.groupBy("sequence_id").sum("length").where("`sum(length)` > 1024").count() == 0

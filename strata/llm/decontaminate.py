@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from functools import partial
-from itertools import combinations
+from itertools import combinations, islice
 
 import numpy as np
 import pyarrow as pa
@@ -203,6 +203,21 @@ def _matches(batches: Iterator[pa.RecordBatch], **search) -> Iterator[pa.RecordB
         })
 
 
+def _clean(batches: Iterator[pa.RecordBatch], **search) -> Iterator[pa.RecordBatch]:
+    """The rows whose text matches no item."""
+    for batch in slices(batches, "text"):
+        clean = np.ones(batch.num_rows, bool)
+        clean[[row for row, _ in _best_windows(batch["text"], **search)]] = False
+        yield batch.filter(pa.array(clean))
+
+
+def _passes(benchmark: DataFrame, threshold: float) -> Iterator[dict]:
+    """What to search for in each pass over the documents."""
+    items = benchmark.where("item_id is not null").select("item_id", F.coalesce("text", F.lit(""))).toLocalIterator()
+    while part := [tuple(row) for row in islice(items, ITEMS_PER_PASS)]:
+        yield {"index": build_index(part), "lookup": build_lookup(part, threshold), "threshold": threshold}
+
+
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``doc_id``, ``item_id``, ``similarity`` and the words of the best window, per document and item.
 
@@ -217,20 +232,16 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, threshold: fl
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, item_id long, similarity double, first_word long, n_words long"
     found = docs.sparkSession.createDataFrame([], schema)
-    items, part = benchmark.where("item_id is not null").select("item_id", F.coalesce("text", F.lit(""))), []
-    for row in items.toLocalIterator():
-        part.append(tuple(row))
-        if len(part) == ITEMS_PER_PASS:
-            found, part = found.unionByName(_search(docs, part, threshold, schema)), []
-    return found.unionByName(_search(docs, part, threshold, schema)) if part else found
-
-
-def _search(docs: DataFrame, items: list[tuple[int, str]], threshold: float, schema: str) -> DataFrame:
-    search = partial(_matches, index=build_index(items), lookup=build_lookup(items, threshold), threshold=threshold)
-    return docs.select("doc_id", "text").mapInArrow(search, schema)
+    for search in _passes(benchmark, threshold):
+        found = found.unionByName(docs.select("doc_id", "text").mapInArrow(partial(_matches, **search), schema))
+    return found
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """The rows of ``docs``, all columns, without those that hold a benchmark passage."""
-    hits = find_benchmark_passages(docs, benchmark, threshold).select("doc_id").distinct()
-    return docs.join(hits, "doc_id", "left_anti").select(*docs.columns)
+    """The rows of ``docs``, all columns, without those that hold a benchmark passage.
+
+    Every row is judged by its own text, whether its id is missing, repeated or unique.
+    """
+    for search in _passes(benchmark, threshold):
+        docs = docs.mapInArrow(partial(_clean, **search), docs.schema)
+    return docs

@@ -43,6 +43,18 @@ def test_benchmark_passages(spark):
     assert decontaminate.find_benchmark_passages(table.limit(0), benchmark).count() == 0
 
 
+def test_contaminated_rows_go_whatever_their_id(spark, monkeypatch):
+    """Invented rows without id or with a repeated one; one item per pass over them."""
+    monkeypatch.setattr(decontaminate, "ITEMS_PER_PASS", 1)
+    first, second, clean = (" ".join(_text(40)) for _ in range(3))
+    table = spark.createDataFrame([(None, first), (None, clean), (1, second), (1, clean), (2, None)],
+                                  "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, first), (2, second)], "item_id long, text string")
+    left = decontaminate.drop_contaminated(table, benchmark).collect()
+    assert {tuple(r) for r in left} == {(None, clean), (1, clean), (2, None)} and len(left) == 3
+    assert decontaminate.find_benchmark_passages(table, benchmark).count() == 2
+
+
 def test_documents_shorter_than_an_item(spark):
     """Invented texts: most of an item, and nothing else."""
     items = [_text(n) for n in (20, 51, 120)]

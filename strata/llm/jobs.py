@@ -1,4 +1,4 @@
-"""Jobs over the corpus tables of a folder: ``documents``, ``benchmark`` and ``labels``.
+"""Jobs over the corpus tables of a folder: ``documents``, ``benchmark``, ``labels`` and ``embeddings``.
 
 Each job applies one operator of this package to its whole table, with production
 settings, and returns ids with counts and digests; the operators return texts and spans.
@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import (decontaminate, language, line_dedup, near_dedup, pii, quality, spotsigs, substring_dedup,
-                        token_output, vector_packing)
+from strata.llm import (byte_dedup, decontaminate, language, line_dedup, near_dedup, pii, quality, spotsigs, substring_dedup,
+                        token_output, vector_packing, whitening)
+from strata.llm.vectors import quantised
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -82,3 +83,17 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
 def token_matrices(spark: SparkSession, root: str) -> DataFrame:
     """All documents as binary matrices of token ids."""
     return token_output.token_matrices(_table(spark, root, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """All embeddings on their eight main components, each with unit variance.
+
+    Entries become integers, in steps of 1/1024, so that all statistics are exact.
+    """
+    return whitening.whiten(quantised(_table(spark, root, "embeddings"), "embedding", 1024, 100_000))
+
+
+def earlier_strings(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes per document, and what is left without strings of 50 bytes from earlier documents."""
+    kept = byte_dedup.remove_earlier_strings(_table(spark, root, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -18,23 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.words import Words, flat, ranges, slices, span_hashes, split_words
+from strata.llm.words import Words, flat, ranges, slices, sliding_minimum, span_hashes, split_words
 from strata.operators.staging import Staging
 
 _KEY = ["row_a", "row_b"]
 _CHAIN = 12
 
 
-def _smallest(values: np.ndarray, width: int) -> np.ndarray:
-    """Minimum of each ``width`` consecutive values; positions past the end count as largest."""
-    low = np.concatenate([values, np.full(width, np.iinfo(np.uint64).max, np.uint64)])
-    span = 1
-    while span * 2 <= width:
-        low = np.minimum(low, np.concatenate([low[span:], low[-span:]]))
-        span *= 2
-    return np.minimum(low[: len(values)], low[width - span : width - span + len(values)])
-
-
 def _runs(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """Runs of windows with one smallest chain: chain, run hash, first word and window count."""
     chain = min(_CHAIN, size)
@@ -48,7 +38,7 @@ def _runs(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBat
             continue
         starts = np.arange(total)
         chains = span_hashes(words.hashes, starts, np.minimum(starts + chain, total))
-        least = _smallest(chains, width)
+        least = sliding_minimum(chains, width)
         padded = np.concatenate([chains, np.zeros(width, np.uint64)])
         twice = sum((padded[i : i + total] == least).astype(np.int8) for i in range(width))[at] > 1
         least, row = least[at], np.repeat(np.arange(len(windows)), windows)

@@ -36,7 +36,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-_BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
+BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
 _powers = {base: np.ones(1, np.uint64) for base in (_BASE, _INVERSE)}
 
 
@@ -56,6 +56,16 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return mix((prefix[ends] - prefix[starts]) * _power(_INVERSE, len(values) + 1)[starts])
 
 
+def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    """Minimum of each ``width`` consecutive values; positions past the end count as largest."""
+    low = np.concatenate([values, np.full(width, np.iinfo(np.uint64).max, np.uint64)])
+    span = 1
+    while span * 2 <= width:
+        low = np.minimum(low, np.concatenate([low[span:], low[-span:]]))
+        span *= 2
+    return np.minimum(low[: len(values)], low[width - span : width - span + len(values)])
+
+
 def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """``starts[i], starts[i] + 1, ...`` with ``counts[i]`` values each, joined."""
     before = np.cumsum(counts) - counts
@@ -106,7 +116,7 @@ def split_words(texts: pa.Array, keep: np.ndarray = VISIBLE) -> Words:
     cut[offsets] = True
     begins = np.flatnonzero(inside[1:] & (~inside[:-1] | cut))
     ends = np.flatnonzero(inside[:-1] & (~inside[1:] | cut))
-    return Words(span_hashes(_BYTE_VALUES[data], begins, ends), begins, ends, np.searchsorted(begins, offsets))
+    return Words(span_hashes(BYTE_VALUES[data], begins, ends), begins, ends, np.searchsorted(begins, offsets))
 
 
 def folded_words(texts: pa.Array) -> Words:

@@ -2,10 +2,10 @@
 
 A window is ``size`` consecutive bytes, the beginning of one suffix. The least hash of the
 short chains inside a window depends on its bytes alone, so equal windows have equal
-chains, and neighbouring windows mostly share theirs: they travel as one run. Chains of a
-single document are dropped. What is left is dealt to buckets by chain, one copy of
-each run with the first document that holds it, and each bucket is sorted on its own (see
-``suffixes``), which bounds the memory of a task. Chains with very many different runs,
+chains, and neighbouring windows mostly share theirs: they travel as one run. Chains that
+occur once are dropped. Of each run one copy counts, in the first document that holds it.
+Where the runs of a chain differ, they are dealt to buckets by chain, and each bucket is sorted
+on its own (see ``suffixes``), which bounds the memory of a task. Chains with very many different runs,
 such as those of a line that many documents share, are cut into single windows first.
 """
 
@@ -53,7 +53,7 @@ def _windows() -> Column:
 
 
 def _runs(batches: Iterator[pa.RecordBatch], size: int, whole: bool) -> Iterator[pa.RecordBatch]:
-    """Runs of windows with one least chain; only chain and document unless ``whole``."""
+    """Runs of windows with one least chain; only the chains unless ``whole``."""
     chain = min(_CHAIN, size)
     for batch in slices(batches, "text"):
         data, offsets = flat(batch["text"])
@@ -75,9 +75,9 @@ def _runs(batches: Iterator[pa.RecordBatch], size: int, whole: bool) -> Iterator
                 since = np.arange(len(at)) - begin[np.cumsum(new) - 1]
                 begin = np.flatnonzero(since % _LONGEST == 0)
             row, first, windows = row[begin], at[begin], np.diff(begin, append=len(at))
-            found = {"chain": least[begin].view(np.int64), "doc": doc[row]}
+            found = {"chain": least[begin].view(np.int64)}
             if whole:
-                found |= {"run": span_hashes(part, first, first + windows + size - 1).view(np.int64),
+                found |= {"doc": doc[row], "run": span_hashes(part, first, first + windows + size - 1).view(np.int64),
                           "place": _place(mark[row], first + start - offsets[row], windows)}
             yield pa.record_batch(found)
 
@@ -170,9 +170,10 @@ def _kept(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBat
             "n_spans": np.bincount(row, minlength=batch.num_rows).astype(np.int64)})
 
 
-def _first_copies(runs: DataFrame) -> DataFrame:
-    """Each different run once, at a place in the first document that holds it."""
-    return runs.groupBy(*_RUN).agg(F.min_by("place", "doc").alias("place"), F.min("doc").alias("doc"))
+def _first_copies(staging: Staging, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each different run once, at a place in the first document that holds it; chains with several runs."""
+    copies = staging.keep(runs.groupBy(*_RUN).agg(F.min_by("place", "doc").alias("place"), F.min("doc").alias("doc")))
+    return copies, staging.keep(copies.groupBy("chain").count().where("count > 1"))
 
 
 def _with_text(rows: DataFrame, runs: DataFrame, *names: str) -> DataFrame:
@@ -194,32 +195,34 @@ def remove_earlier_strings(docs: DataFrame, size: int = 50) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)).alias("doc"),
                        F.pmod(F.xxhash64(text), F.lit(1 << 27)).alias("mark"), text.alias("text"))
-    source, staging = rows.select(*_ROW, "text"), Staging(docs.sparkSession)
-    shape = "chain long, doc long, run long, place long"
-
-    shared = (source.mapInArrow(partial(_runs, size=size, whole=False), "chain long, doc long")
-              .groupBy("chain").agg(F.min("doc").alias("low"), F.max("doc").alias("high"))
-              .where("low < high").select("chain"))
-    runs = staging.keep(source.mapInArrow(partial(_runs, size=size, whole=True), shape).join(shared, "chain"))
-    copies = staging.keep(_first_copies(runs))
-    crowded = staging.keep(copies.groupBy("chain").count().where(F.col("count") > CROWDED).select("chain"))
+    staging = Staging(docs.sparkSession)
+
+    shared = (rows.mapInArrow(partial(_runs, size=size, whole=False), "chain long")
+              .groupBy("chain").count().where("count > 1").select("chain"))
+    runs = staging.keep(rows.mapInArrow(partial(_runs, size=size, whole=True),
+                                        "chain long, doc long, run long, place long").join(shared, "chain"))
+    copies, mixed = _first_copies(staging, runs)
+    crowded = mixed.where(F.col("count") > CROWDED).select("chain")
     if not crowded.isEmpty():
-        single = _with_text(source, runs.join(crowded, "chain")).mapInArrow(
+        single = _with_text(rows, runs.join(crowded, "chain")).mapInArrow(
             partial(_single_windows, size=size), "chain long, run long, doc long, place long")
         runs = staging.keep(runs.join(crowded, "chain", "left_anti").unionByName(single))
-        copies = staging.keep(_first_copies(runs))
+        copies, mixed = _first_copies(staging, runs)
 
-    buckets = copies.count() // _RUNS_PER_BUCKET + 1
-    strings = _with_text(source, copies, *_RUN).select(*_ROW, "text", "runs").mapInArrow(
+    buckets = (mixed.agg(F.sum("count")).first()[0] or 0) // _RUNS_PER_BUCKET + 1
+    strings = _with_text(rows, copies.join(mixed, "chain"), *_RUN).mapInArrow(
         partial(_cut, size=size), "chain long, run long, doc long, bytes binary")
-    earlier = strings.groupBy(F.pmod("chain", F.lit(buckets))).applyInArrow(
-        lambda bucket: _earlier(bucket, size), "chain long, run long, owner long, parts array<struct<first: int, windows: int>>")
+    spans = "array<struct<first: int, windows: int>>"
+    sorted_runs = strings.groupBy(F.pmod("chain", F.lit(buckets))).applyInArrow(
+        lambda bucket: _earlier(bucket, size), f"chain long, run long, owner long, parts {spans}")
+    alone = copies.join(mixed, "chain", "left_anti").select(
+        *_RUN, F.col("doc").alias("owner"), F.array().cast(spans).alias("parts"))
     own = F.array(F.struct(F.lit(0).alias("first"), _windows().alias("windows")))
-    covered = (runs.join(earlier, _RUN)
+    covered = (runs.join(sorted_runs.unionByName(alone), _RUN)
                .select("doc", _mark(), _first().alias("at"),
                        F.inline(F.when(F.col("doc") > F.col("owner"), own).otherwise(F.col("parts"))))
                .groupBy(*_ROW).agg(F.collect_set(F.struct((F.col("at") + F.col("first")).alias("first"), "windows"))
                                    .alias("runs")))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return rows.join(covered, _ROW, "left").select("doc_id", "text", "runs").mapInArrow(
+    return rows.join(covered, _ROW, "left").mapInArrow(
         partial(_kept, size=size), f"doc_id {kind}, kept binary, n_bytes long, n_removed long, n_spans long")

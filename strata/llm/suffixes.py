@@ -45,13 +45,29 @@ def _changes(pieces: list[np.ndarray]) -> np.ndarray:
     return out
 
 
+def _common(pieces: list[np.ndarray]) -> np.ndarray:
+    """How many leading bytes each row of ``pieces`` shares with the row before it; none for the first."""
+    shared = np.zeros(len(pieces[0]), np.int64)
+    equal = np.arange(1, len(shared))
+    for piece in pieces:
+        apart = piece[equal] ^ piece[equal - 1]
+        differs = apart != 0
+        lead = (apart[differs][:, None] < (np.uint64(1) << np.arange(8, 64, 8, dtype=np.uint64))).sum(axis=1)
+        shared[equal[differs]] += lead
+        equal = equal[~differs]
+        shared[equal] += 8
+    return shared
+
+
 def _sample_ranks(eights: np.ndarray, sample: np.ndarray, size: int) -> np.ndarray:
     """For each step: rank of every sample string by its first ``size`` bytes less that step."""
-    order = np.lexsort(_pieces(eights, sample, size)[::-1])
-    ranks = np.zeros((PERIOD, len(sample)), np.int64)
+    whole = -(-size // 8) * 8
+    pieces = _pieces(eights, sample, whole)
+    order = np.lexsort(pieces[::-1])
+    shared = _common([piece[order] for piece in pieces])
+    ranks = np.empty((PERIOD, len(sample)), np.int64)
     for step in range(PERIOD):
-        if size > step:
-            ranks[step, order] = np.cumsum(_changes(_pieces(eights, sample[order], size - step)))
+        ranks[step, order] = np.cumsum(shared < size - step)
     return ranks
 
 
@@ -59,9 +75,14 @@ def equal_strings(data: np.ndarray, at: np.ndarray, size: int) -> tuple[np.ndarr
     """Sort the strings ``data[at:at + size]``; returns their order and where a new string begins in it."""
     if not len(at):
         return np.zeros(0, np.int64), np.zeros(0, bool)
-    eights = _eights(np.concatenate([data, np.zeros(size + 2 * PERIOD + 8, np.uint8)]))
-    count = -(-(len(data) + PERIOD) // PERIOD)
-    sample = (np.arange(count)[:, None] * PERIOD + COVER).ravel()
+    eights = _eights(np.concatenate([data, np.zeros(size + 2 * PERIOD + 16, np.uint8)]))
+    near = np.zeros(len(data) + 2 * PERIOD, np.int64)  # only what a step from a string's start can reach is ranked
+    near[at] = 1
+    near = np.cumsum(near)
+    near[PERIOD:] -= near[:-PERIOD].copy()
+    sample = np.flatnonzero((near > 0) & (_INDEX[np.arange(len(near)) % PERIOD] >= 0))
+    number = np.zeros(len(near), np.int64)
+    number[sample] = np.arange(len(sample))
     ranks = _sample_ranks(eights, sample, size)
 
     first = _pieces(eights, at, min(_LEAD, size))
@@ -70,9 +91,7 @@ def equal_strings(data: np.ndarray, at: np.ndarray, size: int) -> tuple[np.ndarr
     lead[by_lead] = np.cumsum(_changes([piece[by_lead] for piece in first]))
 
     def keys(members: np.ndarray, step: int) -> np.ndarray:
-        further = at[members] + step
-        known = ranks[step, further // PERIOD * len(COVER) + _INDEX[further % PERIOD]]
-        return lead[members] * (len(sample) + 1) + known
+        return lead[members] * (len(sample) + 1) + ranks[step, number[at[members] + step]]
 
     classes = []
     for a in range(PERIOD):

@@ -26,6 +26,7 @@ PROFILE = 300
 TRAINING_TEXTS = 2_000
 UNKNOWN = "und"
 _GRAM = np.uint64((1 << 44) - 1)
+_AT_ONCE = 1 << 20
 
 
 @lru_cache(1)
@@ -33,24 +34,50 @@ def _letters() -> np.ndarray:
     return np.array([chr(c).isalpha() for c in range(sys.maxunicode + 1)])
 
 
-def _ranked(texts: pa.Array, top: int | None) -> tuple[np.ndarray, ...]:
-    """Row, n-gram, count and rank of each text's n-grams, the ``top`` most frequent of each."""
-    lower = pc.utf8_lower(pc.fill_null(texts, "")).to_pylist()
-    codes = np.frombuffer(" ".join(["", *lower, ""]).encode("utf-32-le", "replace"), np.uint32)
-    row = np.repeat(np.arange(len(lower)), [len(t) + 1 for t in lower])
-    row = np.concatenate([row, [max(len(lower) - 1, 0)] * (len(codes) - len(row))]).astype(np.uint64)
+def _counted_grams(codes: np.ndarray, row: np.ndarray, own: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of text and n-gram, and their counts, for the n-grams that belong to the first ``own`` characters."""
     codes = np.where(_letters()[codes], codes, 32).astype(np.uint64)
     letter = codes != 32
     bits = np.uint64(21)
-    one, two = codes[letter], codes[:-1] | (codes[1:] << bits)
+    two = codes[:-1] | (codes[1:] << bits)
     three = two[:-1] | (codes[2:] << (bits * np.uint64(2)))
-    pair, middle = letter[:-1] | letter[1:], letter[1:-1]
-    grams = np.concatenate([one, two[pair], three[middle]])
-    # A space belongs to the text after it; an n-gram across it takes the row of its letter.
-    owner = np.concatenate([row[letter], np.where(letter[:-1], row[:-1], row[1:])[pair], row[1:-1][middle]])
-    keys = np.sort((owner << np.uint64(44)) | (mix(grams) & _GRAM))
+    two, three = two[:own], three[:own]
+    pair = (letter[:-1] | letter[1:])[:own]
+    middle = letter[1:-1][:own]
+    grams = np.concatenate([codes[:own][letter[:own]], two[pair], three[middle]])
+    # An n-gram across the space before a text takes the row of its letter.
+    sides = np.where(letter[:-1], row[:-1], row[1:])[:own]
+    owner = np.concatenate([row[:own][letter[:own]], sides[pair], row[1:-1][:own][middle]])
+    return _totals((owner << np.uint64(44)) | (mix(grams) & _GRAM))
+
+
+def _totals(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, with the sum of their counts or how often they occur."""
+    if counts is None:
+        keys = np.sort(keys)
+    else:
+        order = np.argsort(keys, kind="stable")
+        keys, counts = keys[order], counts[order]
     first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)])
-    count, keys = np.diff(np.append(first, len(keys))), keys[first]
+    total = np.diff(first, append=len(keys)) if counts is None else np.add.reduceat(counts, first) if len(first) else first
+    return keys[first], total
+
+
+def _ranked(texts: pa.Array, top: int | None) -> tuple[np.ndarray, ...]:
+    """Row, n-gram, count and rank of each text's n-grams, the ``top`` most frequent of each.
+
+    Long texts are counted in parts and the counts added, so memory does not grow with them.
+    """
+    lower = pc.utf8_lower(pc.fill_null(texts, "")).to_pylist()
+    codes = np.frombuffer(" ".join(["", *lower, ""]).encode("utf-32-le", "replace"), np.uint32)
+    ends = np.cumsum([len(t) + 1 for t in lower])  # the space before a text belongs to it
+    parts = []
+    for start in range(0, len(codes), _AT_ONCE):
+        part = codes[start : start + _AT_ONCE + 2]
+        row = np.repeat(np.arange(len(lower)), np.diff(np.clip(ends - start, 0, len(part)), prepend=0))
+        row = np.concatenate([row, [len(lower) - 1] * (len(part) - len(row))]).astype(np.uint64)
+        parts.append(_counted_grams(part, row, _AT_ONCE))
+    keys, count = parts[0] if len(parts) == 1 else _totals(*(np.concatenate(side) for side in zip(*parts, strict=True)))
     owner = (keys >> np.uint64(44)).astype(np.int64)
     order = np.lexsort((-count, owner))
     start = np.searchsorted(owner, np.arange(len(lower) + 1))
@@ -99,9 +126,11 @@ def learn_profiles(labelled: DataFrame) -> Profiles:
     return Profiles(languages, grams, ranks)
 
 
-def _placed(batches: Iterator[pa.RecordBatch], profiles: Profiles, columns: list[str]) -> Iterator[pa.RecordBatch]:
+def _placed(texts: pa.Array, profiles: Profiles) -> pa.Array:
+    """The closest language of each text and how well its n-grams are in place."""
     names = np.array([*profiles.languages, UNKNOWN], object)
-    for batch in slices(batches, "text"):
+    found, scores = [np.zeros(0, object)], [np.zeros(0)]
+    for batch in slices(iter([pa.record_batch({"text": texts})]), "text"):
         n = batch.num_rows
         best, score = np.full(n, len(profiles.languages)), np.zeros(n)
         row, gram, _, rank = _ranked(batch["text"], PROFILE)
@@ -113,8 +142,10 @@ def _placed(batches: Iterator[pa.RecordBatch], profiles: Profiles, columns: list
             size, away = np.bincount(row, minlength=n), np.stack(away)
             best = np.where(size > 0, away.argmin(axis=0), best)
             score = np.where(size > 0, 1 - away.min(axis=0) / np.maximum(size * PROFILE, 1), 0.0)
-        yield pa.record_batch({**{c: batch[c] for c in columns}, "lang_pred": pa.array(names[best], pa.string()),
-                               "lang_score": score})
+        found.append(names[best])
+        scores.append(score)
+    return pa.StructArray.from_arrays([pa.array(np.concatenate(found), pa.string()), pa.array(np.concatenate(scores))],
+                                      ["lang_pred", "lang_score"])
 
 
 def identify_language(docs: DataFrame, profiles: Profiles) -> DataFrame:
@@ -124,8 +155,9 @@ def identify_language(docs: DataFrame, profiles: Profiles) -> DataFrame:
     without a letter, is ``und`` with score 0, and so is every text if no language was
     learned. Equal distances go to the language that sorts first.
     """
-    kept = [f for f in docs.schema.fields if f.name not in ("lang_pred", "lang_score")]
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept)
-    names = [f.name for f in kept]
-    return docs.select(*[F.col(f"`{n}`") for n in names]).mapInArrow(
-        partial(_placed, profiles=profiles, columns=names), f"{fields}, lang_pred string, lang_score double")
+    def place(texts: pa.Array) -> pa.Array:
+        return _placed(texts, profiles)
+
+    placed = F.arrow_udf(place, "lang_pred string, lang_score double")(F.col("text"))
+    kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("lang_pred", "lang_score")]
+    return docs.select(*kept, placed.alias("__placed")).select(*kept, "__placed.*")

@@ -107,8 +107,8 @@ def fit_grades(texts: pa.Array, grades: np.ndarray, steps: int = 120, penalty: f
     return GradeModel(out, values[len(used)] + np.concatenate([[0], np.cumsum(np.exp(values[len(used) + 1 :]))]))
 
 
-def learn_grades(docs: DataFrame, ratings: DataFrame, grade: Column) -> GradeModel | None:
-    """Fit a model on the texts of rated documents; None without any.
+def learn_grades(docs: DataFrame, ratings: DataFrame, grade: Column) -> GradeModel:
+    """Fit a model on the texts of rated documents. Without any it gives every text the lowest grade.
 
     ``ratings`` has ``doc_id`` and what the expression ``grade`` reads: an integer from 0
     up. At most ``TRAINING_TEXTS`` ratings, chosen by a hash of their id, are used. Rows
@@ -119,7 +119,7 @@ def learn_grades(docs: DataFrame, ratings: DataFrame, grade: Column) -> GradeMod
     sample = (docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
               .select("text", "grade").toArrow())
     if not sample.num_rows:
-        return None
+        return GradeModel(np.zeros(SIZE, np.float32), np.full(1, np.inf))
     return fit_grades(sample["text"].combine_chunks(), sample["grade"].to_numpy())
 
 

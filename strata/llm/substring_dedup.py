@@ -142,7 +142,7 @@ def remove_repeated_passages(docs: DataFrame, size: int = 35) -> DataFrame:
     whole = runs.join(per_run.where("copies > 1").select("chain", "run"), ["chain", "run"])
     edges = singles.where("copies = 1").join(repeated, ["hash_a", "hash_b"]).withColumn("windows", F.lit(1))
     covered = (whole.select(*_KEY, "first", "windows").unionByName(edges.select(*_KEY, "first", "windows"))
-               .groupBy(*_KEY).agg(F.collect_list(F.struct("first", "windows")).alias("runs")))
+               .groupBy(*_KEY).agg(F.collect_set(F.struct("first", "windows")).alias("runs")))  # equal rows share a key
     kind = docs.schema["doc_id"].dataType.simpleString()
     return (rows.join(covered, _KEY, "left").select("doc_id", "text", "runs")
             .mapInArrow(partial(_kept, size=size, columns=["doc_id"]),

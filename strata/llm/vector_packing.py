@@ -49,9 +49,9 @@ class Piece:
     start: int
     total: int
 
-    def within(self, loss_tokens: float) -> int:
-        """How many ids from the start hold at most so many that bear loss."""
-        return int(np.searchsorted(np.cumsum(self.loss), loss_tokens, side="right"))
+    def within(self, loss_tokens: float, tokens: int) -> int:
+        """How many of the first ``tokens`` ids hold at most so many that bear loss."""
+        return int(np.searchsorted(np.cumsum(self.loss[:tokens]), loss_tokens, side="right"))
 
     def cut(self, at: int) -> tuple[Piece, Piece]:
         return (Piece(self.key, self.ids[:at], self.loss[:at], self.start, self.total),
@@ -81,8 +81,9 @@ class Packer:
 
     def add(self, piece: Piece) -> Iterator[list[Piece]]:
         """Take a piece; yield the sequences that are complete now. A piece too long for one is cut."""
-        while len(piece.ids) >= self._limits.tokens or len(piece.ids) > piece.within(self._limits.loss_tokens):
-            full, piece = piece.cut(min(self._limits.tokens, piece.within(self._limits.loss_tokens)))
+        tokens, loss_tokens = self._limits.tokens, self._limits.loss_tokens
+        while len(piece.ids) >= tokens or len(piece.ids) > piece.within(loss_tokens, tokens):
+            full, piece = piece.cut(piece.within(loss_tokens, tokens))
             yield [full]
         if len(piece.ids):
             self._put(len(self._waiting), piece)
@@ -104,7 +105,7 @@ class Packer:
                 piece = self._take(int(np.where(fits, match, -1.0).argmax()))
             else:
                 at = int(match.argmax())
-                size = min(int(room[0]), self._waiting[at].within(room[2]))
+                size = self._waiting[at].within(room[2], int(room[0]))
                 if not self._cut or room[1] < 1 or not size:
                     break
                 piece, after = self._waiting[at].cut(size)

@@ -177,3 +177,9 @@ def test_linking_loses_no_pair_over_many_passes(spark, monkeypatch):
     got = linking.link_members(members, alike, lambda nodes: bags.join(nodes, "node"), 0.6)
     alone = {i for i in sets if list(label.values()).count(label[i]) == 1}
     assert {r.node: r.label for r in got.collect()} == {i: x for i, x in label.items() if i not in alone}
+
+
+def test_passages_of_many_equal_rows_without_ids(spark):
+    text = " ".join(f"word{i}" for i in range(400))
+    table = spark.createDataFrame([(None, text)] * 5000, "doc_id long, text string").repartition(8)
+    assert substring_dedup.remove_repeated_passages(table).where("n_removed = 400 and text = ''").count() == 5000

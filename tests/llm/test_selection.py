@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -107,6 +108,13 @@ def test_languages(spark):
     assert {r.lang_pred for r in language.identify_language(docs, none).collect()} == {"und"}
 
 
+def test_long_texts_are_ranked_in_parts(monkeypatch):
+    texts = pa.array(["".join(RNG.choices("abcdé ?", k=n)) for n in (0, 1, 2, 700, 3, 2500)] + [None, "ab"])
+    whole = language._ranked(texts, 50)
+    monkeypatch.setattr(language, "_AT_ONCE", 97)
+    assert all((a == b).all() for a, b in zip(whole, language._ranked(texts, 50), strict=True))
+
+
 def test_grades(spark):
     """Invented ratings: the share of good words decides the grade."""
     def text(grade: int) -> str:
@@ -123,7 +131,8 @@ def test_grades(spark):
     right = [round(got[i].expected_grade) == g for i, _, g in rows if i >= 400]
     assert sum(right) > 0.9 * len(right)
     assert all(r.tails[0] >= r.tails[1] for r in got.values())
-    assert quality.learn_grades(docs, ratings.limit(0), F.col("stars")) is None
+    unrated = quality.grade_documents(docs, quality.learn_grades(docs, ratings.limit(0), F.col("stars")))
+    assert unrated.where("expected_grade < 1e-9 and element_at(tails, -1) < 1e-9").count() == 602
 
 
 def _luhn(digits: str) -> bool:

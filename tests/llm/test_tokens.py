@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -113,3 +114,13 @@ def test_best_fit_takes_the_smallest_room_that_is_enough():
 @pytest.mark.parametrize("operator", [vector_packing.pack_documents, token_output.token_matrices])
 def test_empty_table(spark, operator):
     assert operator(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_packing_time_is_in_proportion_to_the_text():
+    """A text of four million ids fills its sequences in order, in a moment."""
+    ids = np.arange(4_000_000, dtype=np.uint32)
+    packer = vector_packing.Packer(vector_packing.Limits(loss_tokens=1000), True)
+    started = time.monotonic()
+    found = list(packer.add(vector_packing.Piece(0, ids, np.ones(len(ids), bool), 0, len(ids))))
+    assert time.monotonic() - started < 5
+    assert [piece.start for (piece,) in found] == list(range(0, 3_999_000, 1000))  # the rest waits

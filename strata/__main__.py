@@ -2,12 +2,13 @@
 
     python -m strata refresh  --source DIR --warehouse DIR [--format csv|parquet]
     python -m strata run JOB  --source DIR [--out PATH] [--show N]
+    python -m strata profile TABLE [--column NAME]
     python -m strata list
 
 ``refresh`` runs bronze, silver and gold and prints one status line per table; it exits
 with status 1 when any table failed or was skipped. ``run`` evaluates one job (a silver
 cleaner, a gold table, a report or an audit) and either writes it as Parquet to ``--out`` or
-prints its first rows.
+prints its first rows. ``profile`` describes any stored table, given by name or folder.
 """
 
 from __future__ import annotations
@@ -16,13 +17,13 @@ import argparse
 import datetime as dt
 import sys
 
-from strata.plans import (baskets, forecast, gold, history, identity, increments, loads, quality,
+from strata.plans import (baskets, catalog, current_months, forecast, gold, history, identity, increments, loads, quality,
                           reconciliation, refresh, reports, segments, silver, sketches)
 from strata.session import build_session
 from strata.streaming import jobs as streams
 
 JOB_MODULES = [silver, gold, reports, quality, history, sketches, baskets, identity, segments, forecast,
-               increments, loads, reconciliation, refresh, streams]
+               increments, loads, reconciliation, refresh, catalog, current_months, streams]
 
 
 def available_jobs() -> dict:
@@ -47,11 +48,17 @@ def main(argv=None) -> int:
     refresh.add_argument("--format", default="parquet", help="format of the source extracts")
     refresh.add_argument("--as-of", type=dt.date.fromisoformat, default=silver.DEFAULT_AS_OF,
                          help="run date (yyyy-mm-dd) that ages and future dates are judged at")
+    refresh.add_argument("--stamp", action="store_true", help="end every table with dwh_load_date, the run date")
+    refresh.add_argument("--require-unique-keys", action="store_true",
+                         help="refuse gold if a natural key would multiply rows")
     run = sub.add_parser("run", help="evaluate one job")
     run.add_argument("job")
     run.add_argument("--source", required=True)
     run.add_argument("--out")
     run.add_argument("--show", type=int, default=20)
+    profile = sub.add_parser("profile", help="describe the columns of a stored table")
+    profile.add_argument("table", help="a name such as gold.dim_customer, or a Parquet folder")
+    profile.add_argument("--column", help="also count this column's repeated values")
     sub.add_parser("list", help="list the jobs that 'run' accepts")
     args = parser.parse_args(argv)
 
@@ -64,11 +71,17 @@ def main(argv=None) -> int:
 
     spark = build_session()
     if args.command == "refresh":
-        rows = loads.run_full_refresh(spark, args.source, args.warehouse, args.as_of, fmt=args.format)
+        rows = loads.run_full_refresh(spark, args.source, args.warehouse, args.as_of, fmt=args.format,
+                                      load_date=args.as_of if args.stamp else None,
+                                      require_unique_keys=args.require_unique_keys)
         for layer, table, status, n, err in rows:
             print(f"{layer:7s} {table:28s} {status:8s} {'' if n is None else n:>12} {err or ''}")
         return 0 if all(r[2] == "ok" for r in rows) else 1
 
+    if args.command == "profile":
+        catalog.profile_table(spark, args.table, args.column).show(1000, truncate=False)
+        return 0
+
     if args.job not in jobs:
         print(f"unknown job {args.job!r}; see 'python -m strata list'", file=sys.stderr)
         return 2

@@ -17,6 +17,10 @@ from pyspark.sql import types as T
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
 
+#: Column that holds the date of the load a row came with.
+LOAD_DATE = "dwh_load_date"
+
+
 def is_numeric(t: T.DataType) -> bool:
     return isinstance(t, _NUMERIC)
 
@@ -181,5 +185,16 @@ def snake_case_columns(df: DataFrame) -> DataFrame:
 
 
 def stamp_load_date(df: DataFrame, load_date) -> DataFrame:
-    """Append a ``dwh_load_date`` column holding ``load_date`` on every row."""
-    return df.withColumn("dwh_load_date", F.lit(load_date).cast("date"))
+    """Append a ``dwh_load_date`` column holding ``load_date`` on every row; an older stamp goes."""
+    return df.drop(LOAD_DATE).withColumn(LOAD_DATE, F.lit(load_date).cast("date"))
+
+
+def column_dictionary(df: DataFrame) -> DataFrame:
+    """One row per column in order: ``position``, ``column_name``, ``data_type``, rows and NULLs."""
+    counts = df.agg(F.count(F.lit(1)).alias("__rows"),
+                    *[F.count(F.col(f"`{f.name}`")).alias(f"__n{i}") for i, f in enumerate(df.schema.fields)])
+    rows = [F.struct(F.lit(i + 1).alias("position"), F.lit(f.name).alias("column_name"),
+                     F.lit(f.dataType.simpleString()).alias("data_type"), F.col("__rows").alias("row_count"),
+                     (F.col("__rows") - F.col(f"__n{i}")).alias("null_count"))
+            for i, f in enumerate(df.schema.fields)]
+    return counts.select(F.inline(F.array(*rows)))

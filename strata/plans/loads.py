@@ -19,6 +19,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from strata.operators.profile import LOAD_DATE, stamp_load_date
 from strata.plans import silver
 from strata.plans.gold import build_dim_customer, build_dim_product, fact_from_dimensions
 from strata.plans.quality import natural_key_gate_from
@@ -72,8 +73,9 @@ def _write_one(name: str, build: Callable[[], DataFrame], warehouse: str, layer:
 
 
 def publish(tables: dict[str, Callable[[], DataFrame]], warehouse: str, layer: str,
-            fmt: str = "parquet", parallelism: int = PUBLISH_PARALLELISM) -> list[tuple]:
-    """Write each table of a layer in full, isolating failures.
+            fmt: str = "parquet", parallelism: int = PUBLISH_PARALLELISM,
+            load_date: dt.date | None = None) -> list[tuple]:
+    """Write each table of a layer in full, isolating failures; with ``load_date`` every row is stamped.
 
     ``tables`` maps a table name to a function building its DataFrame, so a failure while
     reading or planning a table is caught like a failure while writing it. The tables of
@@ -81,6 +83,8 @@ def publish(tables: dict[str, Callable[[], DataFrame]], warehouse: str, layer: s
     Spark jobs. Returns one (table_name, status, rows_written, error) tuple per table, in
     the order given.
     """
+    if load_date:
+        tables = {n: (lambda build=build: stamp_load_date(build(), load_date)) for n, build in tables.items()}
     items = list(tables.items())
     if parallelism <= 1 or len(items) <= 1:
         return [_write_one(n, b, warehouse, layer, fmt) for n, b in items]
@@ -90,10 +94,10 @@ def publish(tables: dict[str, Callable[[], DataFrame]], warehouse: str, layer: s
 
 
 def run_bronze(spark: SparkSession, source_root: str, warehouse: str, fmt: str = "parquet",
-               out_fmt: str = "parquet") -> list[tuple]:
+               out_fmt: str = "parquet", load_date: dt.date | None = None) -> list[tuple]:
     """Land every source unchanged; return (table_name, status, rows_written, error) tuples."""
     builders = {schemas.bronze_name(s): (lambda s=s: read_source(spark, source_root, s, fmt)) for s in schemas.SOURCES}
-    landed = publish(builders, warehouse, "bronze", out_fmt)
+    landed = publish(builders, warehouse, "bronze", out_fmt, load_date=load_date)
     if fmt == "csv":  # rows with values that do not convert are kept as text, with the reason
         def rejected(source: str) -> DataFrame:
             return read_headed_csv(spark, f"{source_root.rstrip('/')}/{source}.csv", schemas.SOURCES[source][1])[1]
@@ -106,7 +110,7 @@ def run_bronze(spark: SparkSession, source_root: str, warehouse: str, fmt: str =
 
 
 def run_silver(spark: SparkSession, warehouse: str, as_of: dt.date = silver.DEFAULT_AS_OF,
-               fmt: str = "parquet", upstream: Iterable[tuple] = ()) -> list[tuple]:
+               fmt: str = "parquet", upstream: Iterable[tuple] = (), load_date: dt.date | None = None) -> list[tuple]:
     """Clean every bronze table into the silver table of the same name.
 
     ``upstream`` holds the status rows of the bronze load; a table that failed there fails here.
@@ -122,19 +126,19 @@ def run_silver(spark: SparkSession, warehouse: str, as_of: dt.date = silver.DEFA
     def build(source: str) -> DataFrame:
         name = schemas.bronze_name(source)
         _require(upstream, [name])
-        return cleaners[source](read_table(spark, table_path(warehouse, "bronze", name), fmt))
+        return cleaners[source](read_table(spark, table_path(warehouse, "bronze", name), fmt).drop(LOAD_DATE))
 
     builders = {schemas.bronze_name(source): (lambda source=source: build(source)) for source in cleaners}
-    return publish(builders, warehouse, "silver", fmt)
+    return publish(builders, warehouse, "silver", fmt, load_date=load_date)
 
 
 def _silver_tables(spark: SparkSession, warehouse: str, fmt: str) -> dict[str, DataFrame]:
-    return {s: read_table(spark, table_path(warehouse, "silver", schemas.bronze_name(s)), fmt)
+    return {s: read_table(spark, table_path(warehouse, "silver", schemas.bronze_name(s)), fmt).drop(LOAD_DATE)
             for s in schemas.SOURCES}
 
 
 def run_gold(spark: SparkSession, warehouse: str, fmt: str = "parquet", require_unique_keys: bool = False,
-             upstream: Iterable[tuple] = ()) -> list[tuple]:
+             upstream: Iterable[tuple] = (), load_date: dt.date | None = None) -> list[tuple]:
     """Write both dimensions, then the fact built from the dimensions just written.
 
     ``upstream`` holds the status rows of the silver load; what reads a failed table fails.
@@ -157,7 +161,8 @@ def run_gold(spark: SparkSession, warehouse: str, fmt: str = "parquet", require_
         return checked
 
     dims = publish({"dim_customer": dimension(build_dim_customer, "cust_info", "cust_az12", "loc_a101"),
-                    "dim_product": dimension(build_dim_product, "prd_info", "px_cat_g1v2")}, warehouse, "gold", fmt)
+                    "dim_product": dimension(build_dim_product, "prd_info", "px_cat_g1v2")}, warehouse, "gold", fmt,
+                   load_date=load_date)
     out = {r[0]: r for r in dims}
     if all(out[d][1] == "ok" for d in ("dim_customer", "dim_product")):
         try:
@@ -166,7 +171,7 @@ def run_gold(spark: SparkSession, warehouse: str, fmt: str = "parquet", require_
             dim_p = read_table(spark, table_path(warehouse, "gold", "dim_product"), fmt)
             fact = fact_from_dimensions(tables["sales_details"], dim_p, dim_c,
                                         out["dim_product"][2], out["dim_customer"][2])
-            out["fact_sales"] = _ok("fact_sales", write_table(fact, table_path(warehouse, "gold", "fact_sales"), fmt))
+            out["fact_sales"] = publish({"fact_sales": lambda: fact}, warehouse, "gold", fmt, load_date=load_date)[0]
         except Exception as err:
             out["fact_sales"] = _failed("fact_sales", err)
     else:
@@ -175,12 +180,17 @@ def run_gold(spark: SparkSession, warehouse: str, fmt: str = "parquet", require_
 
 
 def run_full_refresh(spark: SparkSession, source_root: str, warehouse: str, as_of: dt.date = silver.DEFAULT_AS_OF,
-                     fmt: str = "parquet", out_fmt: str = "parquet") -> list[tuple]:
-    """Bronze, silver and gold in order; a layer after a failed one is reported as skipped."""
+                     fmt: str = "parquet", out_fmt: str = "parquet", load_date: dt.date | None = None,
+                     require_unique_keys: bool = False) -> list[tuple]:
+    """Bronze, silver and gold in order; a layer after a failed one is reported as skipped.
+
+    With ``load_date`` every table of the run ends with a column that holds it. With
+    ``require_unique_keys`` gold is refused if a natural key would multiply rows.
+    """
     layers = [
-        ("bronze", BRONZE_TABLES, lambda: run_bronze(spark, source_root, warehouse, fmt, out_fmt)),
-        ("silver", BRONZE_TABLES, lambda: run_silver(spark, warehouse, as_of, out_fmt)),
-        ("gold", GOLD_TABLES, lambda: run_gold(spark, warehouse, out_fmt)),
+        ("bronze", BRONZE_TABLES, lambda: run_bronze(spark, source_root, warehouse, fmt, out_fmt, load_date)),
+        ("silver", BRONZE_TABLES, lambda: run_silver(spark, warehouse, as_of, out_fmt, load_date=load_date)),
+        ("gold", GOLD_TABLES, lambda: run_gold(spark, warehouse, out_fmt, require_unique_keys, load_date=load_date)),
     ]
     rows, healthy = [], True
     for layer, names, run in layers:

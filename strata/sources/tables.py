@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -185,33 +185,71 @@ def record_version(spark: SparkSession, table_dir: str, version: int) -> None:
     spark.createDataFrame([(version,)], "version long").write.mode("append").parquet(f"{table_dir.rstrip('/')}/_versions")
 
 
+_BUCKET_LOG = "version long, bucket int, source long"
+
+
+def bucket_versions(spark: SparkSession, table_dir: str, until: int | None = None) -> dict[int, int]:
+    """Newest committed version of each bucket, or the newest up to version ``until``."""
+    if current_version(spark, table_dir) is None:
+        return {}
+    log = spark.read.schema(_BUCKET_LOG).parquet(f"{table_dir.rstrip('/')}/_versions").where("bucket is not null")
+    if until is not None:
+        log = log.where(F.col("version") <= until)
+    return dict(log.groupBy("bucket").agg(F.max("version")).collect())  # one row per bucket
+
+
+def applied_source(spark: SparkSession, table_dir: str) -> int:
+    """The newest ``source`` that a commit of the table named; 0 before any."""
+    if current_version(spark, table_dir) is None:
+        return 0
+    log = spark.read.schema(_BUCKET_LOG).parquet(f"{table_dir.rstrip('/')}/_versions")
+    return log.agg(F.max("source")).first()[0] or 0
+
+
 def read_buckets(spark: SparkSession, table_dir: str, schema: T.StructType,
-                 only: Collection[int] | None = None) -> DataFrame:
-    """The committed rows of a table that ``merge_buckets`` keeps, or of some of its buckets."""
-    folders = []
-    if current_version(spark, table_dir) is not None:
-        log = spark.read.schema("version long, bucket int").parquet(f"{table_dir.rstrip('/')}/_versions")
-        newest = log.groupBy("bucket").agg(F.max("version")).collect()  # one row per bucket
-        folders = [f"{table_dir.rstrip('/')}/v{v:08d}/bucket={b}" for b, v in newest if only is None or b in only]
+                 only: Collection[int] | None = None, until: int | None = None) -> DataFrame:
+    """The committed rows of a table that ``merge_buckets`` keeps, or of some of its buckets.
+
+    ``until`` reads the table as it was after that version.
+    """
+    folders = [f"{table_dir.rstrip('/')}/v{v:08d}/bucket={b}"
+               for b, v in bucket_versions(spark, table_dir, until).items() if only is None or b in only]
     return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
+def write_buckets(spark: SparkSession, table_dir: str, rows: DataFrame, bucket: Column, touched: Collection[int],
+                  source: int | None = None) -> None:
+    """Replace the ``touched`` buckets of a table by ``rows`` and commit them together.
+
+    New folders are written first and committed in one small write, so a stop in between
+    leaves the table as it was. A touched bucket without rows is empty from then on.
+    ``source`` notes what the rows were derived from, in the same commit, also if no
+    bucket is touched.
+    """
+    version, folder = next_version(spark, table_dir)
+    (rows.withColumn("bucket", bucket).hint("rebalance", F.col("bucket"))
+     .write.mode("overwrite").partitionBy("bucket").parquet(folder))
+    for b in touched:  # a bucket that lost all its rows still needs a folder to read
+        _make_folder(spark, f"{folder}/bucket={b}")
+    (spark.createDataFrame([(version, b, source) for b in touched] or [(version, None, source)], _BUCKET_LOG).coalesce(1)
+     .write.mode("append").parquet(f"{table_dir.rstrip('/')}/_versions"))
+
+
+def _make_folder(spark: SparkSession, path: str) -> None:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
+
+
 def merge_buckets(spark: SparkSession, table_dir: str, batch: DataFrame, schema: T.StructType, key: str,
                   keep: Callable[[DataFrame], DataFrame], buckets: int = 32) -> None:
     """Merge ``batch`` into a table split by a hash of ``key``; only the buckets it touches are rewritten.
 
     ``keep`` picks the rows that stay from the stored and the new rows of a bucket. A
-    table keeps its number of ``buckets``. New bucket folders are written first and then
-    committed together in one small write, so a stop in between leaves the table as it was.
+    table keeps its number of ``buckets``.
     """
     batch = batch.to(schema)
-    bucket = F.pmod(F.hash(key), F.lit(buckets)).alias("bucket")
-    touched = [r.bucket for r in batch.select(bucket).distinct().collect()]
-    if not touched:
-        return
-    merged = keep(read_buckets(spark, table_dir, schema, touched).unionByName(batch))
-    version, folder = next_version(spark, table_dir)
-    (merged.select("*", bucket).hint("rebalance", F.col("bucket"))
-     .write.mode("overwrite").partitionBy("bucket").parquet(folder))
-    (spark.createDataFrame([(version, b) for b in touched], "version long, bucket int").coalesce(1)
-     .write.mode("append").parquet(f"{table_dir.rstrip('/')}/_versions"))
+    bucket = F.pmod(F.hash(key), F.lit(buckets))
+    touched = [r.bucket for r in batch.select(bucket.alias("bucket")).distinct().collect()]
+    if touched:
+        stored = read_buckets(spark, table_dir, schema, touched)
+        write_buckets(spark, table_dir, keep(stored.unionByName(batch)), bucket, touched)

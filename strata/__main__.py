@@ -17,13 +17,14 @@ import argparse
 import datetime as dt
 import sys
 
-from strata.plans import (baskets, catalog, current_months, forecast, gold, history, identity, increments, loads, quality,
+from strata.plans import (baskets, catalog, current_months, discovery, forecast, gold, history,
+                          identity, increments, load_drift, loads, quality,
                           reconciliation, refresh, reports, segments, silver, sketches)
 from strata.session import build_session
 from strata.streaming import jobs as streams
 
 JOB_MODULES = [silver, gold, reports, quality, history, sketches, baskets, identity, segments, forecast,
-               increments, loads, reconciliation, refresh, catalog, current_months, streams]
+               increments, loads, reconciliation, refresh, catalog, current_months, discovery, load_drift, streams]
 
 
 def available_jobs() -> dict:

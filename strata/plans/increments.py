@@ -25,7 +25,7 @@ from strata.session import work_dir
 from strata.sources import deliveries
 from strata.sources.schemas import EXTRACT_LINES, SALES_DETAILS
 from strata.sources.tables import (commit_version, merge_buckets, read_buckets, read_current, read_source,
-                                   read_with_schema)
+                                   read_with_schema, write_table)
 
 LEDGER_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()),
                               T.StructField("applied_at", T.TimestampType())])
@@ -36,8 +36,23 @@ def read_extract_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_delivered_extracts(spark: SparkSession, root: str) -> DataFrame:
-    """Every data line of the delivered files: kind, outcome, reason and typed values as JSON."""
-    return deliveries.to_report(deliveries.parse_deliveries(read_extract_lines(spark, root)))
+    """Every data line of the delivered files: kind, outcome, reason and typed values as JSON.
+
+    Accepted sales and customer lines are written as typed bronze tables beside a table of
+    the rejected lines, all below the job's state folder.
+    """
+    parsed = deliveries.parse_deliveries(read_extract_lines(spark, root))
+    land_deliveries(parsed, state_for(spark, "delivered", root))
+    return deliveries.to_report(parsed)
+
+
+def land_deliveries(parsed: DataFrame, folder: str) -> None:
+    """Write parsed lines below ``folder``: ``delivered_sales``, ``delivered_customers`` and ``rejected_lines``."""
+    tables = {"delivered_sales": deliveries.accepted_sales(parsed),
+              "delivered_customers": deliveries.accepted_customers(parsed),
+              "rejected_lines": parsed.where("not accepted").select("file_name", "line_no", "kind", "reason")}
+    for name, rows in tables.items():
+        write_table(rows, f"{folder}/bronze/{name}")
 
 
 def quarantine_summary_from(parsed: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from strata.functions import rules
 from strata.operators import profile
+from strata.operators.staging import Staging
 from strata.plans import silver
 from strata.plans.gold import build_star
 from strata.sources.schemas import SOURCES
@@ -79,7 +80,9 @@ def quality_report(tables: dict[str, DataFrame], keys: dict[str, str]) -> DataFr
 def gold_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Profile of the three gold tables, with duplicate counts of each table's key."""
     star = build_star(spark, root)
-    tables = {"dim_customer": star.dim_customer, "dim_product": star.dim_product, "fact_sales": star.fact()}
+    # The fact is built once, since the profile and the search for repeated keys both read all of it.
+    tables = {"dim_customer": star.dim_customer, "dim_product": star.dim_product,
+              "fact_sales": Staging(spark).keep(star.fact())}
     return quality_report(tables, GOLD_KEYS)
 
 

@@ -16,6 +16,9 @@ from pyspark.sql import types as T
 from strata.sources import schemas
 
 
+_RECORD = "__record"
+
+
 def read_source(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one source extract with its declared schema.
 
@@ -35,16 +38,25 @@ def read_with_schema(spark: SparkSession, path: str, schema: T.StructType, fmt:
 
 
 def read_headed_csv(spark: SparkSession, path: str, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
-    """Typed rows, and rows with a value that does not convert, as text with a ``reject_reason``.
+    """Typed rows, and rejected ones as text with a ``reject_reason``.
 
     Columns are found by their names in the header, in any order; a missing one is an error.
+    A row is rejected if it has more or fewer fields than the header ('field_count') or a
+    value that does not convert; ``record`` keeps the whole line of the former.
     """
-    text = (spark.read.option("header", True).option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False).option("escape", '"').csv(path))
-    missing = [f.name for f in schema.fields if f.name not in text.columns]
+    reader = (spark.read.option("header", True).option("ignoreLeadingWhiteSpace", False)
+              .option("ignoreTrailingWhiteSpace", False).option("escape", '"'))
+    names = reader.csv(path).columns
+    missing = [f.name for f in schema.fields if f.name not in names]
     if missing:
         raise ValueError(f"{path} has no column {', '.join(missing)}")
-    return enforce_schema(text.select(*schema.fieldNames()), schema)
+    # Rows are only compared with the header if every column is parsed.
+    text = (reader.schema(T.StructType([T.StructField(c, T.StringType()) for c in [*names, _RECORD]]))
+            .option("columnNameOfCorruptRecord", _RECORD).option("columnPruning", False).csv(path))
+    good, rejected = enforce_schema(text.where(F.col(_RECORD).isNull()).select(*schema.fieldNames()), schema)
+    uneven = text.where(F.col(_RECORD).isNotNull()).select(
+        *schema.fieldNames(), F.lit("field_count").alias("reject_reason"), F.col(_RECORD).alias("record"))
+    return good, rejected.unionByName(uneven, allowMissingColumns=True)
 
 
 def read_sources(spark: SparkSession, root: str, names=None, fmt: str = "parquet") -> dict[str, DataFrame]:

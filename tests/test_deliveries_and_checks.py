@@ -9,6 +9,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from strata.plans import gold, increments, reconciliation, refresh, silver
+from strata.sources import deliveries
 from strata.streaming import jobs, sales
 
 
@@ -72,3 +73,15 @@ def test_category_stream_equals_a_batch(spark, sf0001):
     got = jobs.sales_by_category_month_stream(spark, sf0001).collect()
     batch = sales.category_revenue_of(silver.silver_sales(spark, sf0001), gold.dim_product(spark, sf0001)).collect()
     assert sorted(map(str, got)) == sorted(map(str, batch))
+
+
+def test_delivered_lines_are_landed(spark, sf0001, tmp_path):
+    parsed = deliveries.parse_deliveries(increments.read_extract_lines(spark, sf0001))
+    increments.land_deliveries(parsed, str(tmp_path))
+    increments.land_deliveries(parsed, str(tmp_path))  # again: replaced, not added
+    kinds = {(r.accepted, r.kind): r["count"] for r in parsed.groupBy("accepted", "kind").count().collect()}
+    landed = {n: spark.read.parquet(f"{tmp_path}/bronze/{n}") for n in ("delivered_sales", "delivered_customers", "rejected_lines")}
+    assert landed["delivered_sales"].count() == kinds[True, "sales"]
+    assert landed["delivered_customers"].count() == kinds[True, "customer"]
+    assert landed["rejected_lines"].where("reason is not null").count() == sum(n for (ok, _), n in kinds.items() if not ok)
+    assert dict(landed["delivered_sales"].dtypes)["sls_sales"] == "int"

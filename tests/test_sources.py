@@ -49,6 +49,15 @@ def test_enforce_schema_splits_good_and_rejected(spark):
                                                                                 ("x", "bad_value:id")]
 
 
+def test_rows_with_another_number_of_fields_are_set_aside(spark, tmp_path):
+    _write(f"{tmp_path}/cats.csv", 'CAT,ID,MAINTENANCE,SUBCAT\r\n"A, a",1,Yes,x\r\nB,2\r\nC,3,No,extra,more\r\n,4,,\r\n')
+    good, rejected = tables.read_headed_csv(spark, f"{tmp_path}/cats.csv", tables.schemas.PX_CAT_G1V2)
+    assert sorted(map(tuple, good.collect())) == [("1", "A, a", "x", "Yes"), ("4", None, None, None)]
+    assert good.select("ID").count() == 2 and good.count() == 2
+    found = {r.record.strip(): r.reject_reason for r in rejected.collect()}
+    assert found == {"B,2": "field_count", "C,3,No,extra,more": "field_count"}
+
+
 def test_publish_isolates_a_failing_table(spark):
     wh = tempfile.mkdtemp(prefix="strata-test-publish-")
 

@@ -25,6 +25,8 @@ from strata.operators.staging import Staging
 _GROWTH = 32
 _LISTED = 64
 _PARTS = 64
+# What is known of a member when it leads the comparisons of its bucket.
+_LED = ["node", "label", "size", "common", "parts"]
 
 
 def _still_apart(members: DataFrame, ratio: float) -> DataFrame:
@@ -68,6 +70,19 @@ def _shared_at_most(left: str, right: str) -> Column:
     return reduce(add, [F.least(F.get(left, F.lit(k)), F.get(right, F.lit(k))) for k in range(_PARTS)])
 
 
+def _relabelled(staging: Staging, labels: DataFrame | None, found: DataFrame) -> DataFrame:
+    """Labels of all linked nodes after new links, which join whole classes by their labels."""
+    if labels is None:
+        return component_labels(found)[0]
+    ends = [labels.select(F.col("node").alias(side), F.col("label").alias(f"{side}_label")) for side in ("src", "dst")]
+    joined = found.join(ends[0], "src", "left").join(ends[1], "dst", "left").select(
+        F.coalesce("src_label", "src").alias("src"), F.coalesce("dst_label", "dst").alias("dst"))
+    merged = component_labels(joined)[0].withColumnsRenamed({"node": "old", "label": "new"})
+    known = labels.unionByName(merged.select(F.col("old").alias("node"), F.col("old").alias("label"))).distinct()
+    return staging.keep(known.join(merged, F.col("label") == F.col("old"), "left")
+                        .select("node", F.coalesce("new", "label").alias("label")).distinct())
+
+
 def link_members(members: DataFrame, alike: Callable[[DataFrame], DataFrame],
                  items: Callable[[DataFrame], DataFrame], threshold: float) -> DataFrame | None:
     """``node`` and ``label``, the smallest node of its class, for all nodes with a link.
@@ -86,37 +101,38 @@ def link_members(members: DataFrame, alike: Callable[[DataFrame], DataFrame],
         "bucket", "node", "central", F.col("node").alias("label"), F.lit(0).cast("long").alias("size"),
         F.lit(0).cast("long").alias("common"), F.lit(None).cast("array<int>").alias("parts")))
     staging.drop(shared)
-    links, labels, pivots = None, None, 1
+    labels, pivots = None, 1
     while not left.isEmpty():
-        order = Window.partitionBy("bucket").orderBy(F.desc("central"), "node")
-        ranked = left.withColumn("leads", F.row_number().over(order) <= pivots)
-        chosen = ranked.where("leads").select(
-            "bucket", F.col("node").alias("pivot"), F.col("label").alias("pivot_label"),
-            F.col("size").alias("pivot_size"), F.col("common").alias("pivot_common"),
-            F.col("parts").alias("pivot_parts"))
+        first = F.max_by(F.struct(*_LED), F.struct("central", -F.col("node"))).alias("lead")
+        if pivots == 1:  # an aggregate, since a bucket may hold a great part of all texts
+            chosen = left.groupBy("bucket").agg(first).select("bucket", "lead.*")
+        else:
+            order = Window.partitionBy("bucket").orderBy(F.desc("central"), "node")
+            left = left.withColumn("leads", F.row_number().over(order) <= pivots)
+            chosen = left.where("leads").select("bucket", *_LED)
+        chosen = chosen.withColumnsRenamed({c: f"pivot_{c}" for c in _LED}).withColumnRenamed("pivot_node", "pivot")
         possible = ((F.col("label") != F.col("pivot_label"))
                     & (F.col("size") + F.col("pivot_size") <= ratio * F.least("common", "pivot_common") + 1e-6))
-        sides = ranked, chosen
+        sides = left, chosen
         if pivots > 1:
             # A pair that meets in several buckets is joined in the first of them, and two pivots only once.
-            sides = (ranked.join(_buckets(left, "node", "buckets"), "node"),
+            sides = (left.join(_buckets(left, "node", "buckets"), "node"),
                      chosen.join(_buckets(chosen, "pivot", "pivot_buckets"), "pivot"))
             earliest = F.array_min(F.array_intersect("buckets", "pivot_buckets"))
-            possible &= (~F.col("leads") | (F.col("node") < F.col("pivot"))) & (
-                F.coalesce(earliest, "bucket") >= F.col("bucket"))
+            possible &= (~F.col("leads") | (F.col("node") < F.col("pivot")))
             possible &= F.col("size") + F.col("pivot_size") <= ratio * _shared_at_most("parts", "pivot_parts") + 1e-6
+            possible &= F.coalesce(earliest, "bucket") >= F.col("bucket")
         pairs = (sides[0].join(sides[1], "bucket").where(possible)
                  .select(F.least("node", "pivot").alias("src"), F.greatest("node", "pivot").alias("dst")).distinct())
         found = staging.keep(alike(pairs).select("src", "dst"))
-        links = found if links is None else links.unionByName(found)
-        labels, _ = component_labels(links)
-        rest = (left.join(chosen.select("bucket", F.col("pivot").alias("node")), ["bucket", "node"], "left_anti")
-                .drop("label").join(labels, "node", "left")
-                .select("bucket", "node", "central", F.coalesce("label", "node").alias("label"), "size", "common", "parts"))
+        rest = left.join(chosen.select("bucket", F.col("pivot").alias("node")), ["bucket", "node"], "left_anti")
+        if not found.isEmpty():
+            labels = _relabelled(staging, labels, found)
+            rest = (rest.withColumnRenamed("label", "own").join(labels, "node", "left")
+                    .withColumn("label", F.coalesce("label", "own")))
+        rest = rest.select("bucket", "central", *_LED)
         if pivots == 1:  # bags are only measured for the few members that the first pass leaves apart
             apart = staging.keep(_still_apart(rest, ratio))
             rest = apart.drop("size", "common", "parts").join(_common(apart, items), "node")
-        following = staging.keep(_still_apart(rest, ratio))
-        staging.drop(left)
-        left, pivots = following, pivots * _GROWTH
+        left, pivots = staging.keep(_still_apart(rest, ratio).select("bucket", "central", *_LED)), pivots * _GROWTH
     return labels

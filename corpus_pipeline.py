@@ -1,7 +1,8 @@
 """Prepare a text corpus for training: each stage reads what the one before it kept.
 
 ``run`` applies the stages to the ``documents`` table of a folder. Every stage is written
-as Parquet and read again, so a failed run loses one stage at most.
+as Parquet and read again, so a lost executor never repeats an earlier stage; what a stage
+has read is deleted once its own result is written. A run that fails starts anew.
 """
 
 from __future__ import annotations
@@ -57,6 +58,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages in order over the ``documents`` of ``sf_dir``; returns the packed pieces."""
     staging = Staging(spark)
     docs = spark.read.parquet(f"{sf_dir.rstrip('/')}/documents.parquet")
-    for _, stage in STAGES:
-        docs = staging.keep(stage(spark, docs, sf_dir))
+    for number, (_, stage) in enumerate(STAGES):
+        kept = staging.keep(stage(spark, docs, sf_dir))
+        if number:
+            staging.drop(docs)
+        docs = kept
     return docs

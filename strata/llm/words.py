@@ -9,6 +9,7 @@ the memory of a task whatever the length of its partition.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -144,9 +145,18 @@ def _bytes(column: pa.Array) -> np.ndarray:
     return pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False).astype(np.int64)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system: a worker process serves many tasks, and two share an executor's room."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries keep freed memory, and have this
+    if trim:
+        trim(0)
+
+
 def slices(batches: Iterator[pa.RecordBatch], *columns: str) -> Iterator[pa.RecordBatch]:
     """Cut batches so that the named text columns of a slice hold about two megabytes, or one row."""
     for batch in batches:
+        release_memory()
         if not batch.num_rows:
             continue
         size = sum(_bytes(batch[c]) for c in columns)
@@ -154,6 +164,7 @@ def slices(batches: Iterator[pa.RecordBatch], *columns: str) -> Iterator[pa.Reco
         bounds = [0, *(np.flatnonzero(np.diff(part)) + 1), batch.num_rows]
         for start, end in zip(bounds, bounds[1:], strict=False):
             yield batch.slice(start, end - start)
+    release_memory()
 
 
 def multiset_overlap(left: pa.Array, right: pa.Array, size: int) -> np.ndarray:

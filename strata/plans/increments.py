@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from strata.operators.dedup import latest_per_key, tie_break
 from strata.plans import silver
 from strata.session import work_dir
-from strata.sources import deliveries
+from strata.sources import deliveries, master_files
 from strata.sources.schemas import EXTRACT_LINES, SALES_DETAILS
 from strata.sources.tables import (commit_version, merge_buckets, read_buckets, read_current, read_source,
                                    read_with_schema, write_table)
@@ -55,6 +55,25 @@ def land_deliveries(parsed: DataFrame, folder: str) -> None:
         write_table(rows, f"{folder}/bronze/{name}")
 
 
+def ingest_master_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every data line of delivered product and ERP files: outcome, known columns and unknown ones beside them.
+
+    Accepted lines are written as typed bronze tables, with unknown columns in a list, and
+    rejected ones with their reason, all below the job's state folder.
+    """
+    lines = read_with_schema(spark, f"{root.rstrip('/')}/master_lines.parquet", EXTRACT_LINES)
+    parsed = master_files.parse_master_lines(lines)
+    folder = f"{state_for(spark, 'master_files', root)}/bronze"
+    for table in master_files.TARGETS:
+        write_table(master_files.typed_rows(parsed, table), f"{folder}/{table}")
+    write_table(parsed.where("reason is not null").select("file_name", "line_no", "target_table", "reason"),
+                f"{folder}/rejected_lines")
+    accepted = F.col("reason").isNull()
+    return parsed.select("file_name", "line_no", "target_table", accepted.alias("accepted"), "reason",
+                         F.when(accepted, F.col("known")).alias("known_values"),
+                         *[F.when(accepted, F.col(c)).alias(c) for c in ("extra_names", "extra_values")])
+
+
 def quarantine_summary_from(parsed: DataFrame) -> DataFrame:
     """Lines per delivered file and outcome ('accepted' or the rejection reason)."""
     outcome = F.when(F.col("accepted"), F.lit("accepted")).otherwise(F.col("reason"))

@@ -34,9 +34,12 @@ def read_sales_stream(spark: SparkSession, source: str, max_files_per_trigger: i
     return reader.parquet(source)
 
 
-def _run(query, available_now: bool = True):
-    if available_now:
-        query.awaitTermination()
+def start(writer, available_now: bool = True):
+    """Start a query: over everything present, returning when done, or once a minute from now on."""
+    if not available_now:
+        return writer.trigger(processingTime="1 minute").start()
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
     return query
 
 
@@ -46,8 +49,7 @@ def ingest_sales_stream(spark: SparkSession, source: str, sink: str, checkpoint:
     cleaned = clean_sales(read_sales_stream(spark, source, max_files_per_trigger))
     writer = (cleaned.writeStream.format("parquet").option("path", sink)
               .option("checkpointLocation", checkpoint).outputMode("append"))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return _run(writer.start(), available_now)
+    return start(writer, available_now)
 
 
 def monthly_revenue_of(cleaned: DataFrame) -> DataFrame:
@@ -86,8 +88,7 @@ def _maintain(totals: DataFrame, table: str, checkpoint: str, available_now: boo
 
     writer = (totals.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return _run(writer.start(), available_now)
+    return start(writer, available_now)
 
 
 def utc_instant(wall_clock: Column) -> Column:
@@ -119,5 +120,4 @@ def windowed_revenue_stream(spark: SparkSession, source: str, sink: str, checkpo
     daily = windowed_revenue_of(clean_sales(read_sales_stream(spark, source, max_files_per_trigger)), watermark)
     writer = (daily.writeStream.format("parquet").option("path", sink)
               .option("checkpointLocation", checkpoint).outputMode("append"))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return _run(writer.start(), available_now)
+    return start(writer, available_now)

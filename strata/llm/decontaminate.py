@@ -1,18 +1,19 @@
 """Find documents that contain benchmark items, by SimHash windows of the items' size.
 
-Every window of a document as long as an item gets a 64-bit SimHash of its word pairs.
-Fingerprints are compared through a multi-index: two that differ in at most 11 bits
-differ in at most two bits of one of their four 16-bit blocks, so four lookups per
-window find every fingerprint within that radius. Heavily edited passages can lie outside
-it, and documents shorter than an item have no such window; they are found by the item's
-rarest shingles, of which any match holds one, so no match is lost. Each candidate is then
-compared with the item by the exact overlap of their weighted word shingles.
+Every window of a document as long as an item gets a 64-bit SimHash of its word pairs, and
+so do windows as long as parts of the item: few edits leave at least one part as it was,
+wherever they lie. Fingerprints are compared through a multi-index: two that differ in at
+most seven bits differ in at most one bit of one of their four 16-bit blocks, so four
+lookups per window find every fingerprint within that radius, and a window meets about one
+in a thousand others. Around each hit, the window most like the item is then found by the
+exact overlap of their weighted word shingles.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 from itertools import combinations, islice
 
@@ -24,7 +25,9 @@ from pyspark.sql import functions as F
 from strata.llm.words import Words, folded_words, ranges, shingles, slices, span_hashes
 
 SHINGLE = 5
-RADIUS, BLOCKS = 11, 4
+RADIUS, BLOCKS = 7, 4
+#: An item has two parts, and one more for every so many words.
+PART_WORDS = 45
 #: Items held by one pass over the documents; more items take more passes.
 ITEMS_PER_PASS = 20_000
 #: Items share a window length if it covers this share of their words.
@@ -69,79 +72,141 @@ def window_lengths(sizes: list[int]) -> list[int]:
     return chosen
 
 
-def build_index(items: list[tuple[int, str]]) -> dict:
-    """Per window length: item fingerprints and, per block, which values lie within the radius."""
+@dataclass
+class Items:
+    """Benchmark items of one pass: id, number of words and bag of shingles of each."""
+
+    ids: list[int]
+    sizes: np.ndarray
+    bags: list[Counter]
+
+
+@dataclass
+class Prints:
+    """Fingerprints of one window length, and where to find those that share a near block.
+
+    ``first[b, v]`` to ``first[b, v + 1]`` are the places in ``near`` of the fingerprints
+    whose block ``b`` differs from ``v`` in few enough bits.
+    """
+
+    values: np.ndarray
+    items: np.ndarray
+    first: np.ndarray
+    near: np.ndarray
+
+    def within_radius(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which windows lie within the radius of which items."""
+        pairs = []
+        for block, value in enumerate(found.view(np.uint16).reshape(-1, BLOCKS).T):
+            count = self.first[block, value.astype(np.int64) + 1] - self.first[block, value]
+            some = np.flatnonzero(count)
+            other = self.near[ranges(self.first[block, value[some]], count[some])]
+            window = np.repeat(some, count[some])
+            close = np.bitwise_count(found[window] ^ self.values[other]) <= RADIUS
+            pairs.append((window[close], self.items[other[close]]))
+        return tuple(np.concatenate(side) for side in zip(*pairs, strict=True))
+
+
+def read_items(items: list[tuple[int, str]]) -> tuple[Items, Words]:
+    """The items that have words."""
     words = folded_words(pa.array([text for _, text in items], pa.string()))
-    keep = np.flatnonzero(words.counts > 0)
-    lengths = window_lengths(words.counts[keep].tolist())
     hashes, offsets = shingles(words, SHINGLE)
+    bags = [Counter(hashes[a:b].tolist()) for a, b in zip(offsets, offsets[1:], strict=False)]
+    return Items([name for name, _ in items], words.counts, bags), words
+
+
+def _pieces(words: Words) -> np.ndarray:
+    """Item, first word and length of every whole item and of its parts of five words or more."""
+    out = [np.zeros((0, 3), np.int64)]
+    for i, size in enumerate(words.counts.tolist()):
+        part = size // (2 + size // PART_WORDS)
+        starts = range(0, size - part + 1, part) if part >= SHINGLE else []
+        out.append(np.array([(i, 0, size), *[(i, at, part) for at in starts]]) if size else out[0])
+    return np.concatenate(out)
+
+
+def build_index(words: Words) -> dict[int, Prints]:
+    """The fingerprints of all items and their parts, by window length."""
+    item, at, size = _pieces(words).T
+    lengths = window_lengths(size.tolist())
     votes = _votes(words, max(lengths, default=0))
     flips = np.array([sum(1 << b for b in bits) for n in range(RADIUS // BLOCKS + 1)
                       for bits in combinations(range(16), n)], np.uint16)
-    index: dict = {}
+    index = {}
     for length, after in zip(lengths, [*lengths[1:], np.inf], strict=True):
-        mine = keep[(words.counts[keep] >= length) & (words.counts[keep] < after)]
-        prints = _fingerprints(votes, length)[words.offsets[mine]]
-        near = np.zeros((BLOCKS, 1 << 16), bool)
-        for block in range(BLOCKS):
-            near[block, (prints.view(np.uint16).reshape(-1, BLOCKS)[:, block, None] ^ flips).ravel()] = True
-        index[length] = (prints, near, [
-            (items[i][0], int(words.counts[i]), Counter(hashes[offsets[i]:offsets[i + 1]].tolist())) for i in mine])
+        mine = np.flatnonzero((size >= length) & (size < after))
+        values = _fingerprints(votes, length)[words.offsets[item[mine]] + at[mine]]
+        first, near, base = np.zeros((BLOCKS, (1 << 16) + 1), np.int64), [], 0
+        for block, value in enumerate(values.view(np.uint16).reshape(-1, BLOCKS).T):
+            keys = (value[:, None] ^ flips).ravel()
+            near.append((np.argsort(keys, kind="stable") // len(flips)).astype(np.int32))
+            first[block] = base + np.searchsorted(np.sort(keys), np.arange((1 << 16) + 1))
+            base += len(keys)
+        index[length] = Prints(values, item[mine], first, np.concatenate(near))
     return index
 
 
-def build_lookup(items: list[tuple[int, str]], threshold: float) -> tuple:
+def build_lookup(words: Words, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The rarest shingles of each item, so many that every match holds one of them.
 
-    Returns the distinct shingles in ascending order, where the items of each begin, these
-    items, and per item its id, number of words and bag of shingles. Items of fewer than
-    five words are left out: they match exact copies only, which have equal fingerprints.
+    Returns the distinct shingles in ascending order, where the items of each begin, and
+    these items. Items of fewer than five words are left out: they match exact copies
+    only, which have equal fingerprints.
     """
-    words = folded_words(pa.array([text for _, text in items], pa.string()))
     hashes, offsets = shingles(words, SHINGLE)
     values, place, spread = np.unique(hashes, return_inverse=True, return_counts=True)
-    found, bags = [np.zeros((0, 2), np.int64)], []
+    found = [np.zeros((0, 2), np.int64)]
     for i in np.flatnonzero(words.counts >= SHINGLE):
         own = place[offsets[i] : offsets[i + 1]]
         # A match shares this many shingles, so it lacks fewer than are chosen here.
         least = max(int(np.ceil(threshold * len(own) - 1e-9)), 1)
         rare = np.unique(own[np.lexsort((own, spread[own]))][: len(own) - least + 1])
-        found.append(np.stack([rare, np.full(len(rare), len(bags))], axis=1))
-        bags.append((items[i][0], int(words.counts[i]), Counter(values[own].tolist())))
+        found.append(np.stack([rare, np.full(len(rare), i)], axis=1))
     pairs = np.concatenate(found)
     pairs = pairs[np.argsort(pairs[:, 0], kind="stable")]
     keys, first = np.unique(pairs[:, 0], return_index=True)
-    return values[keys], np.append(first, len(pairs)), pairs[:, 1], bags
+    return values[keys], np.append(first, len(pairs)), pairs[:, 1]
 
 
-def _sharing(words: Words, lookup: tuple, threshold: float) -> Iterator[tuple[int, int, int, Counter, np.ndarray]]:
-    """Text, item id, size and bag, and the starts of windows that may match, the likeliest first."""
-    keys, first, owners, bags = lookup
-    hashes, offsets = shingles(words, SHINGLE)
+def _by_fingerprint(words: Words, index: dict[int, Prints]) -> tuple[np.ndarray, np.ndarray]:
+    """First words of windows like an item or a part of it, and these items."""
+    votes, end = _votes(words, max(index, default=0)), np.repeat(words.offsets[1:], words.counts)
+    hits = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+    for length, prints in index.items():
+        window, item = prints.within_radius(_fingerprints(votes, length))
+        inside = window + length <= end[window]
+        hits.append((window[inside], item[inside]))
+    return tuple(np.concatenate(side) for side in zip(*hits, strict=True))
+
+
+def _by_shingle(hashes: np.ndarray, lookup: tuple) -> tuple[np.ndarray, np.ndarray]:
+    """Places of shingles that are among the rarest of an item, and these items."""
+    keys, first, owners = lookup
     if not len(keys) or not len(hashes):
-        return
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
     near = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
     hit = np.flatnonzero(keys[near] == hashes)
     count = np.diff(first)[near[hit]]
-    item, at = owners[ranges(first[near[hit]], count)], np.repeat(hit, count)
-    row = np.searchsorted(offsets, at, side="right") - 1
-    order = np.lexsort((at, item, row))
-    item, at, row = item[order], at[order], row[order]
-    groups = np.append(np.flatnonzero(np.diff(row, prepend=-1) | np.diff(item, prepend=-1)), len(at))
-    for a, b in zip(groups, groups[1:], strict=False):
-        name, size, bag = bags[item[a]]
-        n, low, high = size - SHINGLE + 1, offsets[row[a]], offsets[row[a] + 1]
-        here = at[a:b]
-        begin = np.maximum(np.maximum(here - n + 1, low), np.concatenate([[0], here[:-1] + 1]))
-        starts = ranges(begin, here - begin + 1)
-        base, stops = starts[0], np.minimum(starts + n, high)
-        known = np.isin(hashes[base : stops[-1]], np.fromiter(bag, np.uint64, len(bag)))
-        sums = np.concatenate([[0], np.cumsum(known)])
-        shared = sums[stops - base] - sums[starts - base]
-        most = shared / (stops - starts + n - shared)
-        able = np.flatnonzero(most >= threshold - 1e-9)
-        able = able[np.argsort(-most[able], kind="stable")]
-        yield int(row[a]), name, size, bag, np.stack([starts[able] - low, most[able]], axis=1)
+    return np.repeat(hit, count), owners[ranges(first[near[hit]], count)]
+
+
+def _windows_around(here: np.ndarray, low: int, high: int, hashes: np.ndarray, bag: Counter,
+                    threshold: float) -> np.ndarray:
+    """First shingles of the windows that hold one of the places ``here`` and may match, the likeliest first.
+
+    Each comes with the most that its overlap with the item can be.
+    """
+    n = bag.total()
+    begin = np.maximum(np.maximum(here - n + 1, low), np.concatenate([[0], here[:-1] + 1]))
+    starts = ranges(begin, here - begin + 1)
+    base, stops = starts[0], np.minimum(starts + n, high)
+    known = np.isin(hashes[base : stops[-1]], np.fromiter(bag, np.uint64, len(bag)))
+    sums = np.concatenate([[0], np.cumsum(known)])
+    shared = sums[stops - base] - sums[starts - base]
+    most = shared / (stops - starts + n - shared)
+    able = np.flatnonzero(most >= threshold - 1e-9)
+    able = able[np.argsort(-most[able], kind="stable")]
+    return np.stack([starts[able] - low, most[able]], axis=1)
 
 
 def _overlap(words: Words, start: int, end: int, item: Counter) -> float:
@@ -152,40 +217,40 @@ def _overlap(words: Words, start: int, end: int, item: Counter) -> float:
     return shared / (sum(window.values()) + sum(item.values()) - shared)
 
 
-def _best_windows(texts: pa.Array, index: dict, lookup: tuple, threshold: float) -> dict:
+def _best_windows(texts: pa.Array, items: Items, index: dict, lookup: tuple | None, threshold: float) -> dict:
     """Similarity, first word and length of the best window per text and item, if it reaches the threshold."""
     words = folded_words(texts)
+    hashes, offsets = shingles(words, SHINGLE)
+    at, item = _by_fingerprint(words, index)
+    row = np.searchsorted(words.offsets, at, side="right") - 1
+    # The shingle that starts there, or the last one of the text.
+    place = np.minimum(at - words.offsets[row] + offsets[row], offsets[row + 1] - 1)
+    if lookup:
+        more, owner = _by_shingle(hashes, lookup)
+        place, item = np.append(place, more), np.append(item, owner)
+        at = np.append(at, np.full(len(more), -1))
+        row = np.append(row, np.searchsorted(offsets, more, side="right") - 1)
+    order = np.lexsort((at, place, item, row))
+    at, place, item, row = at[order], place[order], item[order], row[order]
+    groups = np.append(np.flatnonzero(np.diff(row, prepend=-1) | np.diff(item, prepend=-1)), len(at))
     best: dict = {}
-
-    def compare(row: int, start: int, item: int, size: int, bag: Counter) -> float:
-        """Score the window and keep it if it is the best so far; returns the best score."""
-        stop = min(start + size, int(words.offsets[row + 1]))
-        score, first = _overlap(words, start, stop, bag), start - int(words.offsets[row])
-        old = best.get((row, item), (0.0, 0, 0))
-        if score >= threshold and (score, -first) > (old[0], -old[1]):
-            best[row, item] = old = (score, first, stop - start)
-        return old[0]
-
-    votes, row_of = _votes(words, max(index, default=0)), words.rows
-    end = np.repeat(words.offsets[1:], words.counts)
-    for length, (prints, near, items) in index.items():
-        found = _fingerprints(votes, length)
-        blocks = found.view(np.uint16).reshape(-1, BLOCKS)
-        maybe = near[0][blocks[:, 0]]
-        for block in range(1, BLOCKS):
-            maybe |= near[block][blocks[:, block]]
-        at = np.flatnonzero(maybe)
-        at = at[at + length <= end[at]]
-        found = found[at]
-        for i, print_ in enumerate(prints):
-            for start in at[np.bitwise_count(found ^ print_) <= RADIUS].tolist():
-                compare(int(row_of[start]), start, *items[i])
-    for row, item, size, bag, windows in _sharing(words, lookup, threshold):
-        top = best.get((row, item), (0.0,))[0]
-        for first, most in windows.tolist():
-            if most < top - 1e-9:
+    for a, b in zip(groups, groups[1:], strict=False):
+        text, i = int(row[a]), int(item[a])
+        size, bag, begin, end = int(items.sizes[i]), items.bags[i], *words.offsets[text : text + 2].tolist()
+        if size < SHINGLE:  # one shingle, of fewer words than those of the text
+            tries = np.stack([at[a:b] - begin, np.ones(b - a)], axis=1)
+        else:
+            tries = _windows_around(np.unique(place[a:b]), offsets[text], offsets[text + 1], hashes, bag, threshold)
+        top = (0.0, 0, 0)
+        for first, most in tries.tolist():
+            if most < top[0] - 1e-9:
                 break
-            top = compare(row, int(words.offsets[row]) + int(first), item, size, bag)
+            stop = min(begin + int(first) + size, end)
+            score = _overlap(words, begin + int(first), stop, bag)
+            if score >= threshold and (score, -first) > (top[0], -top[1]):
+                top = score, int(first), stop - begin - int(first)
+        if top[2]:
+            best[text, items.ids[i]] = top
     return best
 
 
@@ -211,14 +276,16 @@ def _clean(batches: Iterator[pa.RecordBatch], **search) -> Iterator[pa.RecordBat
         yield batch.filter(pa.array(clean))
 
 
-def _passes(benchmark: DataFrame, threshold: float) -> Iterator[dict]:
+def _passes(benchmark: DataFrame, threshold: float, exact: bool) -> Iterator[dict]:
     """What to search for in each pass over the documents."""
-    items = benchmark.where("item_id is not null").select("item_id", F.coalesce("text", F.lit(""))).toLocalIterator()
-    while part := [tuple(row) for row in islice(items, ITEMS_PER_PASS)]:
-        yield {"index": build_index(part), "lookup": build_lookup(part, threshold), "threshold": threshold}
+    rows = benchmark.where("item_id is not null").select("item_id", F.coalesce("text", F.lit(""))).toLocalIterator()
+    while part := [tuple(row) for row in islice(rows, ITEMS_PER_PASS)]:
+        items, words = read_items(part)
+        yield {"items": items, "index": build_index(words), "lookup": build_lookup(words, threshold) if exact else None,
+               "threshold": threshold}
 
 
-def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8) -> DataFrame:
+def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, exact: bool = False) -> DataFrame:
     """``doc_id``, ``item_id``, ``similarity`` and the words of the best window, per document and item.
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``. A
@@ -228,20 +295,23 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, threshold: fl
     five words is one shingle. Items without id are left out. A repeated row returns its
     matches again. The documents are never shuffled: items go to every task, at most
     ``ITEMS_PER_PASS`` per pass.
+
+    Fingerprints can miss a match whose edits touch every part of an item. With ``exact``,
+    places that hold one of an item's rarest shingles are tried too, which misses none.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, item_id long, similarity double, first_word long, n_words long"
     found = docs.sparkSession.createDataFrame([], schema)
-    for search in _passes(benchmark, threshold):
+    for search in _passes(benchmark, threshold, exact):
         found = found.unionByName(docs.select("doc_id", "text").mapInArrow(partial(_matches, **search), schema))
     return found
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8) -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, exact: bool = False) -> DataFrame:
     """The rows of ``docs``, all columns, without those that hold a benchmark passage.
 
     Every row is judged by its own text, whether its id is missing, repeated or unique.
     """
-    for search in _passes(benchmark, threshold):
+    for search in _passes(benchmark, threshold, exact):
         docs = docs.mapInArrow(partial(_clean, **search), docs.schema)
     return docs

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -81,13 +82,46 @@ def test_long_items_with_one_edited_passage(spark):
 
 
 def test_every_fingerprint_within_the_radius_is_found():
-    index = decontaminate.build_index([(1, " ".join(_text(30)))])
-    prints, near, _ = index[30]
+    _, words = decontaminate.read_items([(i, " ".join(_text(30))) for i in range(50)])
+    prints = decontaminate.build_index(words)[30]
     rng = np.random.default_rng(1)
     for _ in range(300):
         flips = rng.choice(64, decontaminate.RADIUS, replace=False).astype(np.uint64)
-        changed = prints[:1] ^ np.bitwise_or.reduce(np.uint64(1) << flips)
-        assert any(near[b][v] for b, v in enumerate(changed.view(np.uint16)))
+        changed = prints.values[7:8] ^ np.bitwise_or.reduce(np.uint64(1) << flips)
+        assert 7 in prints.within_radius(changed)[1]
+
+
+def test_a_window_meets_few_of_many_items():
+    """Of 10,000 invented items, a window is compared with less than one in 500."""
+    _, words = decontaminate.read_items([(i, " ".join(_text(30))) for i in range(10_000)])
+    prints = decontaminate.build_index(words)[30]
+    values = np.random.default_rng(2).integers(0, 1 << 16, (1000, decontaminate.BLOCKS))
+    met = sum(np.diff(prints.first[b])[values[:, b]].sum() for b in range(decontaminate.BLOCKS))
+    assert 0 < met / 1000 < 10_000 / 500
+
+
+def _similarity(a: list[str], b: list[str]) -> float:
+    left, right = (Counter(tuple(x[i : i + 5]) for i in range(len(x) - 4)) for x in (a, b))
+    return (left & right).total() / (left | right).total()
+
+
+@pytest.mark.parametrize("size", [20, 59, 110, 200, 400])
+def test_fingerprints_find_edited_items(spark, size):
+    """Invented items with as many scattered edits as a match can have: 0.9 found at least, with ``exact`` all."""
+    items, docs = [_text(size) for _ in range(50)], []
+    for i, item in enumerate(items):
+        text, tail = list(item), _text(20)
+        for at in RNG.sample(range(size), size):
+            changed = [*text[:at], *RNG.choice([[], ["x"], ["x", *text[at : at + 1]]]), *text[at + 1 :]]
+            if _similarity(item, (changed + tail)[:size]) >= 0.8:
+                text = changed
+        docs.append((i, " ".join(_text(20) + text + tail)))
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    found = {exact: {(r.doc_id, r.item_id) for r in decontaminate.find_benchmark_passages(
+        table, benchmark, exact=exact).collect()} for exact in (False, True)}
+    assert found[True] == {(i, i) for i in range(50)}
+    assert found[False] <= found[True] and len(found[False]) >= 0.9 * 50
 
 
 def test_languages(spark):

@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.plans.gold import build_star
+from strata.plans.reports import by_product_attributes
 
 
-def monthly_category_revenue(fact: DataFrame) -> DataFrame:
-    """Revenue per (category, month) with a month index counted from year 0."""
-    month = F.trunc("order_date", "month")
-    return (fact.where(F.col("order_date").isNotNull())
-            .groupBy("category_name", month.alias("order_month"))
-            .agg(F.coalesce(F.sum("sales_amount"), F.lit(0)).cast("long").alias("revenue")))
+def monthly_category_revenue(star) -> DataFrame:
+    """Revenue per (category, month of order), combined per product number before products are looked up."""
+    per_number = by_product_attributes(star, ["category_name"], F.trunc("sls_order_dt", "month").alias("order_month"))
+    return (per_number.where(F.col("order_month").isNotNull()).groupBy("category_name", "order_month")
+            .agg(F.coalesce(F.sum("revenue"), F.lit(0)).cast("long").alias("revenue")))
 
 
 def trend_forecast(monthly: DataFrame, horizon: int = 3) -> DataFrame:
@@ -52,5 +52,4 @@ def trend_forecast(monthly: DataFrame, horizon: int = 3) -> DataFrame:
 
 def monthly_revenue_forecast(spark: SparkSession, root: str, horizon: int = 3) -> DataFrame:
     """Revenue forecast per product category for the next ``horizon`` months."""
-    fact = build_star(spark, root).fact(["category_name"], product_keys=False, customer_keys=False)
-    return trend_forecast(monthly_category_revenue(fact), horizon)
+    return trend_forecast(monthly_category_revenue(build_star(spark, root)), horizon)

@@ -50,7 +50,7 @@ def revenue_by_product_number(star, *by: Column) -> DataFrame:
     and are combined inside each task before the shuffle, so the result has one row per
     product number however many lines there are.
     """
-    return (star.customer_lines().groupBy("sls_prd_key")
+    return (star.customer_lines().groupBy("sls_prd_key", *by)
             .agg(F.sum("sls_sales").alias("revenue"), _lines().alias("lines")))
 
 
@@ -395,35 +395,35 @@ def rfm_scores(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -
 def report_customers(spark: SparkSession, root: str) -> DataFrame:
     """Per customer of the dimension: orders, products, lines, quantity, revenue, first and last order.
 
-    Every line of a customer id meets the same dimension rows, so the lines are
-    aggregated per customer id first (combined inside each task before the shuffle) and
-    the small per-id result is then joined to the dimension; the lines themselves never
-    join the customer dimension.
+    Every line counts once under its order and once under its product number. These are
+    combined per customer inside each task before anything is joined: the figures per
+    product number meet the product dimension, whose open versions repeat them as they
+    repeat lines in the fact, and the figures per customer id meet the customer dimension.
     """
     star = build_star(spark, root)
-    lines = fact_products(star)
-    per_id = (lines.where(F.col("sls_cust_id").isNotNull()).groupBy("sls_cust_id").agg(
-        F.countDistinct("sls_ord_num").alias("orders"),
-        F.countDistinct("product_key").alias("products"),
-        _lines().alias("lines"),
-        F.sum(F.col("sls_quantity").cast("long")).alias("total_quantity"),
-        F.sum("sls_sales").alias("revenue"),
-        F.min("sls_order_dt").alias("first_order_date"),
-        F.max("sls_order_dt").alias("last_order_date")))
+    parts = F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(c).alias("part"))
+                      for kind, c in (("order", "sls_ord_num"), ("product", "sls_prd_key"))])
+    combined = (star.sales.where(F.col("sls_cust_id").isNotNull())
+                .select("sls_cust_id", "sls_quantity", "sls_sales", "sls_order_dt", F.inline(parts))
+                .groupBy("sls_cust_id", "kind", "part").agg(
+                    _lines().alias("lines"), F.sum(F.col("sls_quantity").cast("long")).alias("quantity"),
+                    F.sum("sls_sales").alias("revenue"), F.min("sls_order_dt").alias("first"), F.max("sls_order_dt").alias("last"))
+                .withColumn("number", F.when(F.col("kind") == "product", F.col("part"))))
+    paired = lookup(combined, star.dim_product, "number", "product_number", ["product_key"], right_rows=star.product_rows)
+    product = F.col("kind") == "product"
+    per_id = paired.groupBy("sls_cust_id").agg(
+        F.count(F.when(~product, F.col("part"))).alias("orders"),
+        F.count("product_key").alias("products"),
+        *[F.sum(F.when(product, F.col(c))).alias(c) for c in ("lines", "quantity", "revenue")],
+        F.min("first").alias("first_order_date"), F.max("last").alias("last_order_date"))
     joined = star.dim_customer.join(per_id, star.dim_customer["customer_id"] == per_id["sls_cust_id"], "left")
-    zero = F.lit(0).cast("long")
-    return joined.select("customer_key", "customer_number", "country",
-                         F.coalesce("orders", zero).alias("orders"), F.coalesce("products", zero).alias("products"),
-                         F.coalesce("lines", zero).alias("lines"),
-                         F.coalesce("total_quantity", zero).cast("long").alias("total_quantity"),
-                         F.coalesce("revenue", zero).cast("long").alias("revenue"),
-                         "first_order_date", "last_order_date")
-
-
-def fact_products(star) -> DataFrame:
-    """Cleaned sales lines with the product surrogate key, repeated as the fact repeats them."""
-    return lookup(star.sales, star.dim_product, "sls_prd_key", "product_number", ["product_key"],
-                  right_rows=star.product_rows)
+
+    def known(column: str, name: str) -> Column:
+        return F.coalesce(F.col(column), F.lit(0)).cast("long").alias(name)
+
+    return joined.select("customer_key", "customer_number", "country", known("orders", "orders"),
+                         known("products", "products"), known("lines", "lines"), known("quantity", "total_quantity"),
+                         known("revenue", "revenue"), "first_order_date", "last_order_date")
 
 
 def report_sales_monthly(spark: SparkSession, root: str) -> DataFrame:

@@ -16,14 +16,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.suffixes import equal_strings
 from strata.llm.words import BYTE_VALUES, flat, ranges, slices, sliding_minimum, span_hashes
 from strata.operators.staging import Staging
 
-_CHAIN = 24
+_CHAIN = 20
 _AT_ONCE = 1 << 20
 _RUNS_PER_BUCKET = 1 << 14
 #: Different runs of one chain up to which they are sorted together.
@@ -52,8 +52,8 @@ def _windows() -> Column:
     return (F.col("place").bitwiseAND(F.lit(_LONGEST - 1)) + 1).cast("int")
 
 
-def _runs(batches: Iterator[pa.RecordBatch], size: int, whole: bool) -> Iterator[pa.RecordBatch]:
-    """Runs of windows with one least chain; only the chains unless ``whole``."""
+def _runs(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Runs of windows with one least chain."""
     chain = min(_CHAIN, size)
     for batch in slices(batches, "text"):
         data, offsets = flat(batch["text"])
@@ -75,11 +75,10 @@ def _runs(batches: Iterator[pa.RecordBatch], size: int, whole: bool) -> Iterator
                 since = np.arange(len(at)) - begin[np.cumsum(new) - 1]
                 begin = np.flatnonzero(since % _LONGEST == 0)
             row, first, windows = row[begin], at[begin], np.diff(begin, append=len(at))
-            found = {"chain": least[begin].view(np.int64)}
-            if whole:
-                found |= {"doc": doc[row], "run": span_hashes(part, first, first + windows + size - 1).view(np.int64),
-                          "place": _place(mark[row], first + start - offsets[row], windows)}
-            yield pa.record_batch(found)
+            yield pa.record_batch({
+                "chain": least[begin].view(np.int64), "doc": doc[row],
+                "run": span_hashes(part, first, first + windows + size - 1).view(np.int64),
+                "place": _place(mark[row], first + start - offsets[row], windows)})
 
 
 def _listed(batch: pa.RecordBatch) -> tuple[np.ndarray, pa.StructArray, np.ndarray, np.ndarray]:
@@ -197,16 +196,18 @@ def remove_earlier_strings(docs: DataFrame, size: int = 50) -> DataFrame:
                        F.pmod(F.xxhash64(text), F.lit(1 << 27)).alias("mark"), text.alias("text"))
     staging = Staging(docs.sparkSession)
 
-    shared = (rows.mapInArrow(partial(_runs, size=size, whole=False), "chain long")
-              .groupBy("chain").count().where("count > 1").select("chain"))
-    runs = staging.keep(rows.mapInArrow(partial(_runs, size=size, whole=True),
-                                        "chain long, doc long, run long, place long").join(shared, "chain"))
+    found = rows.mapInArrow(partial(_runs, size=size), "chain long, doc long, run long, place long")
+    # Counted where they meet, so that each run travels once.
+    runs = staging.keep(found.withColumn("times", F.count("*").over(Window.partitionBy("chain")))
+                        .where("times > 1").drop("times"))
     copies, mixed = _first_copies(staging, runs)
     crowded = mixed.where(F.col("count") > CROWDED).select("chain")
     if not crowded.isEmpty():
         single = _with_text(rows, runs.join(crowded, "chain")).mapInArrow(
             partial(_single_windows, size=size), "chain long, run long, doc long, place long")
+        before = runs, copies, mixed
         runs = staging.keep(runs.join(crowded, "chain", "left_anti").unionByName(single))
+        staging.drop(*before)
         copies, mixed = _first_copies(staging, runs)
 
     buckets = (mixed.agg(F.sum("count")).first()[0] or 0) // _RUNS_PER_BUCKET + 1
@@ -218,11 +219,15 @@ def remove_earlier_strings(docs: DataFrame, size: int = 50) -> DataFrame:
     alone = copies.join(mixed, "chain", "left_anti").select(
         *_RUN, F.col("doc").alias("owner"), F.array().cast(spans).alias("parts"))
     own = F.array(F.struct(F.lit(0).alias("first"), _windows().alias("windows")))
-    covered = (runs.join(sorted_runs.unionByName(alone), _RUN)
-               .select("doc", _mark(), _first().alias("at"),
-                       F.inline(F.when(F.col("doc") > F.col("owner"), own).otherwise(F.col("parts"))))
-               .groupBy(*_ROW).agg(F.collect_set(F.struct((F.col("at") + F.col("first")).alias("first"), "windows"))
-                                   .alias("runs")))
+    # Each step is written by itself, so that the texts shuffled for one are gone when the next one starts.
+    owners = staging.keep(sorted_runs.unionByName(alone))
+    staging.drop(copies, mixed)
+    covered = staging.keep(
+        runs.join(owners, _RUN)
+        .select("doc", _mark(), _first().alias("at"),
+                F.inline(F.when(F.col("doc") > F.col("owner"), own).otherwise(F.col("parts"))))
+        .groupBy(*_ROW).agg(F.collect_set(F.struct((F.col("at") + F.col("first")).alias("first"), "windows")).alias("runs")))
+    staging.drop(runs, owners)
     kind = docs.schema["doc_id"].dataType.simpleString()
     return rows.join(covered, _ROW, "left").mapInArrow(
         partial(_kept, size=size), f"doc_id {kind}, kept binary, n_bytes long, n_removed long, n_spans long")

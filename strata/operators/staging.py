@@ -8,11 +8,44 @@ row-wise checkpoint.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.session import ensure_checkpoint_dir
 
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_lock = Lock()
+_writing: dict[int, tuple[int, str | None]] = {}
+
+
+@contextmanager
+def _shuffles_deleted(spark: SparkSession) -> Iterator[None]:
+    """Queries delete their shuffle files as they end, not when the driver next collects garbage.
+
+    Threads may write side by side; the last one to end restores the session's setting.
+    """
+    session = id(spark)
+    with _lock:
+        writers, own = _writing.get(session, (0, None))
+        if not writers:
+            own = spark.conf.get(_CLEANUP, None)
+            spark.conf.set(_CLEANUP, "true")
+        _writing[session] = writers + 1, own
+    try:
+        yield
+    finally:
+        with _lock:
+            writers, own = _writing.pop(session)
+            if writers > 1:
+                _writing[session] = writers - 1, own
+            elif own is None:
+                spark.conf.unset(_CLEANUP)
+            else:
+                spark.conf.set(_CLEANUP, own)
+
 
 class Staging:
     """Tables that one job writes and reads again, in a folder of its own."""
@@ -25,7 +58,8 @@ class Staging:
     def keep(self, df: DataFrame) -> DataFrame:
         """Write ``df`` in full and return it as read from the written table."""
         path = f"{self._root}/{uuid.uuid4().hex}"
-        df.write.parquet(path)
+        with _shuffles_deleted(self._spark):
+            df.write.parquet(path)
         out = self._spark.read.schema(df.schema).parquet(path)
         self._made[id(out)] = path
         return out

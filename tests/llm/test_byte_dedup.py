@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from strata.llm import byte_dedup
 from strata.llm.suffixes import equal_strings
+from strata.session import ensure_checkpoint_dir
 
 
 @pytest.mark.parametrize("size", [5, 12, 13, 50, 64])
@@ -83,3 +85,12 @@ def test_many_equal_rows_without_ids_and_no_rows(spark):
     assert got.where("doc_id is null and n_removed = n_bytes and n_spans = 1").count() == 3000
     assert got.where("doc_id = 1 and n_removed = 0").count() == 1
     assert byte_dedup.remove_earlier_strings(table.limit(0)).count() == 0
+
+
+def test_used_up_tables_are_deleted(spark, texts):
+    """Only the table that the result is read from stays on disk."""
+    folder = Path(ensure_checkpoint_dir(spark).removeprefix("file:"))
+    before = set(folder.glob("staged-*/*"))
+    got = byte_dedup.remove_earlier_strings(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert len(set(folder.glob("staged-*/*")) - before) == 1
+    assert got.count() == len(texts)

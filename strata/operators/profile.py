@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -107,25 +108,20 @@ def _unpivot(agg_row: DataFrame, plan, columns: Sequence[str]) -> DataFrame:
 
 
 def _distinct_key(c: Column, t: T.DataType) -> Column:
-    """A text form of a value that is equal exactly when the values are equal."""
-    if isinstance(t, (T.FloatType, T.DoubleType)):
-        c = F.when(c == 0, F.lit(0.0)).otherwise(c.cast("double"))
-    return c.cast("string")
+    """A value to group by that is equal exactly when the values are equal."""
+    return c.cast("string") if isinstance(t, (T.ArrayType, T.MapType, T.StructType)) else c
 
 
 def distinct_counts(df: DataFrame) -> DataFrame:
     """Exact distinct non-NULL values per column, as rows (column_name, distinct_count).
 
-    The table is unpivoted to (column, value) pairs and counted with two hash
-    aggregations; the first is applied inside each task before the shuffle, so repeated
-    values never travel. This avoids the row expansion and sort-based aggregation that
-    several ``count(DISTINCT ...)`` in one aggregate would plan.
+    Each column is read and counted by itself with hash aggregations, so a task holds
+    the different values of one column of its part of the table, never those of all columns.
     """
-    pairs = F.array(*[F.struct(F.lit(f.name).alias("k"), _distinct_key(F.col(f"`{f.name}`"), f.dataType).alias("v"))
-                      for f in df.schema.fields])
-    values = df.select(F.inline(pairs)).where(F.col("v").isNotNull()).distinct()
-    counts = values.groupBy("k").agg(F.count(F.lit(1)).cast("long").alias("distinct_count"))
-    return counts.withColumnRenamed("k", "column_name")
+    counts = [df.select(_distinct_key(F.col(f"`{f.name}`"), f.dataType).alias("v")).where("v is not null").distinct()
+              .agg(F.count("*").alias("distinct_count")).select(F.lit(f.name).alias("column_name"), "distinct_count")
+              for f in df.schema.fields]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def summary_stats(df: DataFrame) -> DataFrame:

@@ -456,7 +456,10 @@ def order_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def basket_size_distribution(spark: SparkSession, root: str) -> DataFrame:
     """How many orders have each number of distinct products, and their share of all orders."""
-    orders = order_totals(spark, root)
+    sales = silver_sales(spark, root)
+    # Hardly any line repeats an order's product: lines meet by order, a million a task, before they are combined.
+    parts = max(sales.count() >> 20, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    orders = order_totals_from(sales.repartition(parts, "sls_ord_num"))
     dist = orders.groupBy("distinct_products").agg(F.count(F.lit(1)).alias("orders"))
     # Every order has exactly one basket size, so the total is the sum over sizes.
     all_orders = F.sum("orders").over(Window.partitionBy())

@@ -26,7 +26,7 @@ PROFILE = 300
 TRAINING_TEXTS = 2_000
 UNKNOWN = "und"
 _GRAM = np.uint64((1 << 44) - 1)
-_AT_ONCE = 1 << 20
+_AT_ONCE = 1 << 18
 
 
 @lru_cache(1)

@@ -47,13 +47,13 @@ def _buckets(rows: DataFrame, node: str, name: str) -> DataFrame:
     return rows.groupBy(node).agg(F.slice(F.array_sort(F.collect_set("bucket")), 1, _LISTED).alias(name))
 
 
-def _common(members: DataFrame, items: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _common(staging: Staging, members: DataFrame, items: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``size`` of each node's bag, and how much of it, ``common``, occurs in other nodes too.
 
     ``parts`` splits ``common`` by the items' low bits, so two bags share no more than the
     sum of the smaller entries.
     """
-    bags = items(members.select("node").distinct())
+    bags = staging.keep_together(items(members.select("node").distinct()))
     known = bags.groupBy("item").agg((F.count("*") > 1).cast("long").alias("other"))
     part = F.pmod("item", F.lit(_PARTS)).cast("int").alias("part")
     by_part = bags.join(known, "item").groupBy("node", part).agg(
@@ -79,8 +79,8 @@ def _relabelled(staging: Staging, labels: DataFrame | None, found: DataFrame) ->
         F.coalesce("src_label", "src").alias("src"), F.coalesce("dst_label", "dst").alias("dst"))
     merged = component_labels(joined)[0].withColumnsRenamed({"node": "old", "label": "new"})
     known = labels.unionByName(merged.select(F.col("old").alias("node"), F.col("old").alias("label"))).distinct()
-    return staging.keep(known.join(merged, F.col("label") == F.col("old"), "left")
-                        .select("node", F.coalesce("new", "label").alias("label")).distinct())
+    return staging.keep_together(known.join(merged, F.col("label") == F.col("old"), "left")
+                                 .select("node", F.coalesce("new", "label").alias("label")).distinct())
 
 
 def link_members(members: DataFrame, alike: Callable[[DataFrame], DataFrame],
@@ -95,9 +95,9 @@ def link_members(members: DataFrame, alike: Callable[[DataFrame], DataFrame],
     ratio = (1 + threshold) / threshold
     staging = Staging(members.sparkSession)
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    shared = staging.keep(members.join(sizes, "bucket"))
+    shared = staging.keep_together(members.join(sizes, "bucket"))
     central = shared.groupBy("node").agg(F.sum("size").alias("central"))
-    left = staging.keep(shared.join(central, "node").select(
+    left = staging.keep_together(shared.join(central, "node").select(
         "bucket", "node", "central", F.col("node").alias("label"), F.lit(0).cast("long").alias("size"),
         F.lit(0).cast("long").alias("common"), F.lit(None).cast("array<int>").alias("parts")))
     staging.drop(shared)
@@ -108,6 +108,7 @@ def link_members(members: DataFrame, alike: Callable[[DataFrame], DataFrame],
             chosen = left.groupBy("bucket").agg(first).select("bucket", "lead.*")
         else:
             order = Window.partitionBy("bucket").orderBy(F.desc("central"), "node")
+            few = staging.is_small(left)
             left = left.withColumn("leads", F.row_number().over(order) <= pivots)
             chosen = left.where("leads").select("bucket", *_LED)
         chosen = chosen.withColumnsRenamed({c: f"pivot_{c}" for c in _LED}).withColumnRenamed("pivot_node", "pivot")
@@ -122,9 +123,12 @@ def link_members(members: DataFrame, alike: Callable[[DataFrame], DataFrame],
             possible &= (~F.col("leads") | (F.col("node") < F.col("pivot")))
             possible &= F.col("size") + F.col("pivot_size") <= ratio * _shared_at_most("parts", "pivot_parts") + 1e-6
             possible &= F.coalesce(earliest, "bucket") >= F.col("bucket")
+            if few:  # many comparisons of few rows: every core takes a share of each bucket
+                cores = members.sparkSession.sparkContext.defaultParallelism
+                sides = sides[0].repartition(2 * cores), F.broadcast(sides[1])
         pairs = (sides[0].join(sides[1], "bucket").where(possible)
                  .select(F.least("node", "pivot").alias("src"), F.greatest("node", "pivot").alias("dst")).distinct())
-        found = staging.keep(alike(pairs).select("src", "dst"))
+        found = staging.keep_together(alike(pairs).select("src", "dst"))
         rest = left.join(chosen.select("bucket", F.col("pivot").alias("node")), ["bucket", "node"], "left_anti")
         if not found.isEmpty():
             labels = _relabelled(staging, labels, found)
@@ -132,7 +136,8 @@ def link_members(members: DataFrame, alike: Callable[[DataFrame], DataFrame],
                     .withColumn("label", F.coalesce("label", "own")))
         rest = rest.select("bucket", "central", *_LED)
         if pivots == 1:  # bags are only measured for the few members that the first pass leaves apart
-            apart = staging.keep(_still_apart(rest, ratio))
-            rest = apart.drop("size", "common", "parts").join(_common(apart, items), "node")
-        left, pivots = staging.keep(_still_apart(rest, ratio).select("bucket", "central", *_LED)), pivots * _GROWTH
+            apart = staging.keep_together(_still_apart(rest, ratio))
+            rest = apart.drop("size", "common", "parts").join(_common(staging, apart, items), "node")
+        left = staging.keep_together(_still_apart(rest, ratio).select("bucket", "central", *_LED))
+        pivots *= _GROWTH
     return labels

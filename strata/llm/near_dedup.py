@@ -141,9 +141,10 @@ def _copy() -> Column:
 
 
 def _linked_texts(docs: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame, DataFrame | None]:
-    """Rows as ``doc_id`` and ``copy``, a digest of the text; distinct texts; labels of linked ones.
+    """Rows as ``doc_id`` and ``copy``, a digest of the text; distinct texts; those linked to others.
 
-    Texts have ``copy``, ``node`` and ``first_id``, the smallest id; labels are None without links.
+    Texts have ``copy`` and ``first_id``, the smallest id, and linked ones the ``label`` of
+    their class; None if there are no links.
     """
     staging = Staging(docs.sparkSession)
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), _copy().alias("copy"))
@@ -156,7 +157,7 @@ def _linked_texts(docs: DataFrame, threshold: float) -> tuple[DataFrame, DataFra
     members = texts.select(F.explode("bands").alias("bucket"), "node")
 
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    members = staging.keep(members.join(shared, "bucket"))
+    members = staging.keep_together(members.join(shared, "bucket"))
     involved = texts.drop("bands").join(members.select("node").distinct(), "node")
     wording = staging.keep(
         rows.join(involved.withColumnRenamed("copy", "same"),
@@ -174,7 +175,10 @@ def _linked_texts(docs: DataFrame, threshold: float) -> tuple[DataFrame, DataFra
 
     labels = link_members(members, alike, items, threshold)
     staging.drop(members, wording)
-    return rows.select("doc_id", "copy"), texts.select("copy", "node", "first_id"), labels
+    named = texts.select("copy", "first_id")
+    linked = None if labels is None else staging.keep_together(
+        texts.join(labels, "node").select("copy", "first_id", "label"))
+    return rows.select("doc_id", "copy"), named, linked
 
 
 def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -187,15 +191,13 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
     Repeated rows return as often as they came. Rows without id keep a NULL id, and a
     class of such rows alone has a NULL class id.
     """
-    rows, named, labels = _linked_texts(docs, threshold)
-    if labels is None:
-        classes = named.select("copy", F.col("first_id").alias("class_id"))
-    else:
-        labelled = named.join(labels, "node")
-        firsts = labelled.groupBy("label").agg(F.min("first_id").alias("class_id"))
-        classes = (named.join(labels, "node", "left").join(firsts, "label", "left")
-                   .select("copy", F.coalesce("class_id", "first_id").alias("class_id")))
-    return rows.join(classes, "copy").select("doc_id", "class_id")
+    rows, named, linked = _linked_texts(docs, threshold)
+    found = rows.join(named, "copy")
+    if linked is None:
+        return found.select("doc_id", F.col("first_id").alias("class_id"))
+    firsts = linked.groupBy("label").agg(F.min("first_id").alias("class_id"))
+    classes = linked.join(firsts, "label").select("copy", "class_id")
+    return found.join(classes, "copy", "left").select("doc_id", F.coalesce("class_id", "first_id").alias("class_id"))
 
 
 def keep_one_per_class(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -204,12 +206,11 @@ def keep_one_per_class(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     Classes are those of ``near_duplicate_classes``. Rows without id come after all others,
     so one stays only if its class has no id at all. Of rows with the same id and text any one stays.
     """
-    _, named, labels = _linked_texts(docs, threshold)
+    _, _, linked = _linked_texts(docs, threshold)
     order = Window.partitionBy("copy").orderBy(F.col("row.doc_id").asc_nulls_last())
     kept = (docs.select(F.struct("*").alias("row"), _copy().alias("copy"))
             .withColumn("place", F.row_number().over(order)).where("place = 1"))
-    if labels is not None:
-        linked = named.join(labels, "node")
+    if linked is not None:
         first = F.min(F.struct(F.col("first_id").isNull(), "first_id", "copy"))["copy"]
         others = linked.join(linked.groupBy("label").agg(first.alias("copy")), "copy", "left_anti")
         kept = kept.join(others.select("copy"), "copy", "left_anti")

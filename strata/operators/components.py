@@ -20,10 +20,10 @@ def component_labels(edges: DataFrame) -> tuple[DataFrame, int]:
     ``edges`` has long columns ``src`` and ``dst``. Also returns the number of rounds.
     """
     staging = Staging(edges.sparkSession)
-    kept = staging.keep(edges.where(F.col("src") != F.col("dst"))
+    kept = staging.keep_together(edges.where(F.col("src") != F.col("dst"))
                         .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct())
     ends = F.explode(F.array("src", "dst")).alias("node")
-    labels = staging.keep(kept.select(ends).distinct().select("node", F.col("node").alias("label")))
+    labels = staging.keep_together(kept.select(ends).distinct().select("node", F.col("node").alias("label")))
     rounds = 0
     while True:
         rounds += 1
@@ -32,17 +32,17 @@ def component_labels(edges: DataFrame) -> tuple[DataFrame, int]:
                 .where(F.col("a") != F.col("b")))
         low, high = F.least("a", "b"), F.greatest("a", "b")
         loser = F.when(F.col("a") > F.col("b"), F.col("src")).otherwise(F.col("dst"))
-        offers = staging.keep(seen.select(F.explode(F.array(high, loser)).alias("node"), low.alias("label"))
+        offers = staging.keep_together(seen.select(F.explode(F.array(high, loser)).alias("node"), low.alias("label"))
                               .groupBy("node").agg(F.min("label").alias("label")))
         if offers.isEmpty():
             staging.drop(kept, offers)
             return labels, rounds
         hooked = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
         jumped = labels
-        parent = staging.keep(hooked)
+        parent = staging.keep_together(hooked)
         for _ in range(2):
             up = parent.select(F.col("node").alias("label"), F.col("label").alias("top"))
-            jumped = staging.keep(parent.join(up, "label").select("node", F.col("top").alias("label")))
+            jumped = staging.keep_together(parent.join(up, "label").select("node", F.col("top").alias("label")))
             staging.drop(parent)
             parent = jumped
         staging.drop(labels, offers)

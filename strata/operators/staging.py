@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.session import ensure_checkpoint_dir
 
+#: Tables of so many bytes, a million pairs of ids or less, are not worth a shuffle.
+FEW_BYTES = 8 << 20
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _lock = Lock()
 _writing: dict[int, tuple[int, str | None]] = {}
@@ -55,6 +57,12 @@ class Staging:
         self._root = f"{ensure_checkpoint_dir(spark).rstrip('/')}/staged-{uuid.uuid4().hex}"
         self._made: dict[int, str] = {}
 
+    def _stored(self, path: str) -> tuple:
+        """The file system and Hadoop path of a staged table."""
+        context = self._spark.sparkContext
+        found = context._jvm.org.apache.hadoop.fs.Path(path)
+        return found.getFileSystem(context._jsc.hadoopConfiguration()), found
+
     def keep(self, df: DataFrame) -> DataFrame:
         """Write ``df`` in full and return it as read from the written table."""
         path = f"{self._root}/{uuid.uuid4().hex}"
@@ -64,10 +72,25 @@ class Staging:
         self._made[id(out)] = path
         return out
 
+    def keep_together(self, df: DataFrame) -> DataFrame:
+        """As ``keep``, but a table of at most ``FEW_BYTES`` is read as one partition.
+
+        Joins and aggregates of such tables need no shuffle; larger ones stay distributed.
+        """
+        out = self.keep(df)
+        if not self.is_small(out):
+            return out
+        one = out.coalesce(1)
+        self._made[id(one)] = self._made.pop(id(out))
+        return one
+
+    def is_small(self, df: DataFrame) -> bool:
+        """Whether a staged table has at most ``FEW_BYTES``."""
+        files, path = self._stored(self._made[id(df)])
+        return files.getContentSummary(path).getLength() <= FEW_BYTES
+
     def drop(self, *frames: DataFrame) -> None:
         """Delete staged tables that nothing will read any more."""
-        jvm = self._spark.sparkContext._jvm
-        conf = self._spark.sparkContext._jsc.hadoopConfiguration()
         for df in frames:
-            path = jvm.org.apache.hadoop.fs.Path(self._made.pop(id(df)))
-            path.getFileSystem(conf).delete(path, True)
+            files, path = self._stored(self._made.pop(id(df)))
+            files.delete(path, True)

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.llm import linking, line_dedup, near_dedup, spotsigs, substring_dedup
+from strata.operators import components, staging
 
 SCHEMA = "doc_id long, text string, n_words long, row_a string, copy string, node string, label string, later string"
 
@@ -179,6 +180,25 @@ def test_linking_loses_no_pair_over_many_passes(spark, monkeypatch):
     assert {r.node: r.label for r in got.collect()} == {i: x for i, x in label.items() if i not in alone}
 
 
+def test_few_links_are_joined_without_a_shuffle(spark, monkeypatch):
+    """Rounds over a small graph are not dealt out over all partitions, those over a large one are."""
+    def shuffles(labels):
+        return labels.groupBy("label").count()._jdf.queryExecution().executedPlan().toString().count("Exchange")
+
+    edges = spark.createDataFrame([(i, i + 1) for i in range(20)], "src long, dst long")
+    few = components.component_labels(edges)[0]
+    monkeypatch.setattr(staging, "FEW_BYTES", 0)
+    many = components.component_labels(edges)[0]
+    assert sorted(few.collect()) == sorted(many.collect()) == [(i, 0) for i in range(21)]
+    assert shuffles(few) == 0 < shuffles(many)
+
+
+def test_near_duplicates_of_large_tables_are_the_same(docs, monkeypatch):
+    few = near_dedup.near_duplicate_classes(docs).collect()
+    monkeypatch.setattr(staging, "FEW_BYTES", 0)
+    assert sorted(near_dedup.near_duplicate_classes(docs).collect()) == sorted(few)
+
+
 def test_passages_of_many_equal_rows_without_ids(spark):
     text = " ".join(f"word{i}" for i in range(400))
     table = spark.createDataFrame([(None, text)] * 5000, "doc_id long, text string").repartition(8)

@@ -158,6 +158,7 @@ def identify_language(docs: DataFrame, profiles: Profiles) -> DataFrame:
     def place(texts: pa.Array) -> pa.Array:
         return _placed(texts, profiles)
 
-    placed = F.arrow_udf(place, "lang_pred string, lang_score double")(F.col("text"))
+    # A filter on the result would place each text a second time if Spark could repeat the function.
+    placed = F.arrow_udf(place, "lang_pred string, lang_score double").asNondeterministic()(F.col("text"))
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("lang_pred", "lang_score")]
     return docs.select(*kept, placed.alias("__placed")).select(*kept, "__placed.*")

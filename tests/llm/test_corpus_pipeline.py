@@ -39,3 +39,10 @@ def test_run(spark, sf0001):
     packed = corpus_pipeline.run(spark, sf0001)
     assert packed.groupBy("sequence_id").sum("length").where("`sum(length)` > 1024").count() == 0
     assert packed.count() > 0
+
+
+def test_the_language_of_a_text_is_identified_once(spark):
+    docs = spark.createDataFrame([(1, "the cat sat on the mat", "en", 22)], "doc_id long, text string, lang string, n_chars long")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert kept._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert [tuple(r) for r in kept.collect()] == [(1, "the cat sat on the mat", "en", 22)]

@@ -29,14 +29,15 @@ _PARTS = 64
 _LED = ["node", "label", "size", "common", "parts"]
 
 
-def _still_apart(members: DataFrame, ratio: float) -> DataFrame:
+def _still_apart(staging: Staging, members: DataFrame, ratio: float) -> DataFrame:
     """Members that may still find a partner of another class in their group.
 
     Two bags are similar only if their sizes together are at most ``ratio`` times what
     either shares with other bags; the smallest bag of a group is the easiest partner.
     """
     groups = members.groupBy("bucket").agg(F.min("size").alias("least"))
-    able = members.join(groups, "bucket").where(F.col("size") + F.col("least") <= ratio * F.col("common") + 1e-6)
+    able = staging.keep_together(
+        members.join(groups, "bucket").where(F.col("size") + F.col("least") <= ratio * F.col("common") + 1e-6))
     mixed = (able.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"))
              .where("low < high").select("bucket"))
     return able.join(mixed, "bucket").drop("least")
@@ -136,8 +137,8 @@ def link_members(members: DataFrame, alike: Callable[[DataFrame], DataFrame],
                     .withColumn("label", F.coalesce("label", "own")))
         rest = rest.select("bucket", "central", *_LED)
         if pivots == 1:  # bags are only measured for the few members that the first pass leaves apart
-            apart = staging.keep_together(_still_apart(rest, ratio))
+            apart = staging.keep_together(_still_apart(staging, rest, ratio))
             rest = apart.drop("size", "common", "parts").join(_common(staging, apart, items), "node")
-        left = staging.keep_together(_still_apart(rest, ratio).select("bucket", "central", *_LED))
+        left = staging.keep_together(_still_apart(staging, rest, ratio).select("bucket", "central", *_LED))
         pivots *= _GROWTH
     return labels
